@@ -124,7 +124,7 @@ def validate_feed_items(items: DataFrame) -> DataFrame:
     """Item versions that cannot be loaded as they are: cve_id, feed_name, last_modified, reason."""
     rows = I.distinct_rows(items, ["nodes_json"])
     missing = rows.where(F.col("nodes_json").isNull()).select("cve_id", "feed_name", "last_modified", F.lit("nodes_missing").alias("reason"))
-    m = trees.leaf_matches(trees.reached_nodes(rows.where(F.col("nodes_json").isNotNull()), I.ROW_KEY), I.ROW_KEY)
+    m = trees.leaf_matches(rows.where(F.col("nodes_json").isNotNull()), I.ROW_KEY)
     no_uri = m.where(~F.col("uri_ok")).select("cve_id", "feed_name", "last_modified", F.lit("match_without_uri").alias("reason"))
     short = m.where(F.col("uri_ok") & (F.size(plain_tokens(F.col("uri"))) < NAME_TOKENS)).select(
         "cve_id", "feed_name", "last_modified", F.lit("short_name").alias("reason")

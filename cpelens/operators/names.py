@@ -110,21 +110,21 @@ def feed_quarantine(items: DataFrame) -> DataFrame:
 
     Reasons: ``nodes_missing`` (null nodes), ``match_without_uri`` (a reached match
     without a string ``cpe23Uri``; the whole item is rejected) and ``short_name``
-    (a name under thirteen tokens; only that name is rejected).
+    (a name under thirteen tokens; only that name is rejected). One pass: each row
+    yields its own quarantine records.
     """
-    yearly = I.yearly_items(items, ["nodes_json"])
-    missing = yearly.where(F.col("nodes_json").isNull()).select(
-        "cve_id", "feed_name", F.lit("nodes_missing").alias("reason"), F.lit(None).cast("string").alias("value")
+    yearly = trees.with_matches(I.yearly_items(items, ["nodes_json"]))
+    record = "struct<reason:string,value:string>"
+    short = F.transform(
+        F.filter("_m", lambda x: F.size(plain_tokens(x["uri"])) < NAME_TOKENS),
+        lambda x: F.struct(F.lit("short_name").alias("reason"), x["uri"].alias("value")),
     )
-    present = yearly.where(F.col("nodes_json").isNotNull())
-    bad = trees.bad_items(present, I.ROW_KEY).select(
-        "cve_id", "feed_name", F.lit("match_without_uri").alias("reason"), F.lit(None).cast("string").alias("value")
+    records = (
+        F.when(F.col("nodes_json").isNull(), F.array(F.struct(F.lit("nodes_missing").alias("reason"), F.lit(None).cast("string").alias("value"))))
+        .when(F.exists("_m", lambda x: ~x["uri_ok"]), F.array(F.struct(F.lit("match_without_uri").alias("reason"), F.lit(None).cast("string").alias("value"))))
+        .otherwise(short.cast(f"array<{record}>"))
     )
-    uris = trees.item_matches(present, I.ROW_KEY)
-    short = uris.where(F.size(plain_tokens(F.col("uri"))) < NAME_TOKENS).select(
-        "cve_id", "feed_name", F.lit("short_name").alias("reason"), F.col("uri").alias("value")
-    )
-    return missing.unionByName(bad).unionByName(short)
+    return yearly.select("cve_id", "feed_name", F.inline(records))
 
 
 #: Item columns the current-mention views carry along with each name.

@@ -5,10 +5,19 @@ non-empty ``children`` array stands for its children ("children win": its own
 ``cpe_match`` is ignored); any other node is a leaf, and the ``cpe23Uri`` of each
 element of its ``cpe_match`` array is a platform name.
 
-Trees can nest to any depth, which a fixed Spark struct schema cannot express. The
-walk therefore parses the text once into a VARIANT and descends with a recursive
-CTE: each step explodes the ``children`` arrays of the previous step's nodes. All of
-it runs in the JVM; no Python touches the rows.
+Trees nest to any depth, which a fixed struct schema cannot express. The text is
+parsed once into a VARIANT, and the walk runs inside the row as a fold
+(``aggregate``) over tree levels: each step replaces the frontier by the children
+of its followed nodes and keeps the nodes it leaves behind. The number of steps is
+bounded per row by the text itself: every level below the roots needs one
+``children`` key, and such a key appears in the text either literally or with at
+least one ``\\u`` escape, so ``1 + count('"children"') + count('\\u')`` steps always
+reach the bottom (steps after the frontier empties are no-ops).
+
+Because an item's whole tree stays in its row, per-item decisions (an item with
+one bad match loads nothing) need no regrouping shuffle, and everything runs in
+the JVM. ``reached_nodes_recursive`` expresses the same walk as a recursive CTE
+(one row per node, one job per level); it serves as an independent check.
 """
 
 from __future__ import annotations
@@ -18,9 +27,7 @@ from pyspark.sql import functions as F
 
 from cpelens.session import prepare
 
-
-def _quote(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+_NODE = "array<struct<r:int,d:int,n:variant>>"
 
 
 def children(node: Column) -> Column:
@@ -38,58 +45,73 @@ def followed(node: Column) -> Column:
     return F.coalesce(F.array_size(children(node)), F.lit(0)) > 0
 
 
-def reached_nodes(items: DataFrame, keys: list[str], tree: str = "nodes_json") -> DataFrame:
-    """One row per node the walk reaches.
+def roots(tree: Column) -> Column:
+    """Root nodes of a tree text; empty when null, not valid JSON or not an array."""
+    return F.coalesce(F.try_variant_get(F.try_parse_json(tree), "$", "array<variant>"), F.array().cast("array<variant>"))
 
-    Columns: ``keys``, ``root_pos`` (0-based position of the root), ``depth`` (roots
-    are 1), ``node`` (variant) and ``is_leaf``. Items whose tree is null, not valid
-    JSON or not an array reach no nodes.
-    """
-    prepare(items.sparkSession)
-    k = ", ".join(_quote(c) for c in keys)
-    source = items.select(*keys, F.try_variant_get(F.try_parse_json(F.col(tree)), "$", "array<variant>").alias("_roots"))
-    walked = items.sparkSession.sql(
-        f"""
-        WITH RECURSIVE walk AS (
-          SELECT {k}, r.root_pos AS root_pos, 1 AS depth, r.node AS node
-          FROM {{source}} LATERAL VIEW posexplode(_roots) r AS root_pos, node
-          UNION ALL
-          SELECT {k}, root_pos, depth + 1 AS depth, c.child AS node
-          FROM walk LATERAL VIEW explode(try_variant_get(node, '$.children', 'array<variant>')) c AS child
+
+def _occurrences(text: Column, needle: str) -> Column:
+    return F.floor((F.length(text) - F.length(F.replace(text, F.lit(needle), F.lit("")))) / len(needle))
+
+
+def depth_bound(tree: Column) -> Column:
+    """An upper bound on the depth of the tree in ``tree`` (see the module docs)."""
+    return (F.lit(1) + _occurrences(tree, '"children"') + _occurrences(tree, "\\u")).cast("int")
+
+
+def tree_nodes(tree: Column) -> Column:
+    """Every node the walk reaches, as array<struct<r: root position, d: depth, n: node>>."""
+    start = F.transform(roots(tree), lambda n, i: F.struct(i.alias("r"), F.lit(1).alias("d"), n.alias("n")))
+    init = F.struct(start.alias("f"), F.array().cast(_NODE).alias("a"))
+
+    def step(state, _level):
+        below = F.flatten(
+            F.transform(
+                F.filter(state["f"], lambda x: followed(x["n"])),
+                lambda x: F.transform(children(x["n"]), lambda c: F.struct(x["r"].alias("r"), (x["d"] + 1).alias("d"), c.alias("n"))),
+            )
+        )
+        grown = F.struct(below.alias("f"), F.concat(state["a"], state["f"]).alias("a"))
+        return F.when(F.size(state["f"]) == 0, state).otherwise(grown)
+
+    return F.aggregate(F.sequence(F.lit(1), depth_bound(tree)), init, step, lambda s: s["a"])
+
+
+def _uri_ok(m: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(F.try_variant_get(m, "$.cpe23Uri", "variant")) == F.lit("STRING"), F.lit(False))
+
+
+def tree_matches(nodes: Column) -> Column:
+    """The ``cpe_match`` elements of the leaves among ``nodes``, with their fields."""
+
+    def fields(x, m, j):
+        uri_ok = _uri_ok(m)
+        uri_text = F.try_variant_get(m, "$.cpe23Uri", "string")
+        return F.struct(
+            x["r"].alias("root_pos"),
+            x["d"].alias("depth"),
+            j.alias("match_pos"),
+            F.when(uri_ok, uri_text).alias("uri"),
+            uri_text.alias("uri_text"),
+            uri_ok.alias("uri_ok"),
+            F.try_variant_get(m, "$.vulnerable", "boolean").alias("vulnerable"),
+            F.try_variant_get(m, "$.versionStartIncluding", "string").alias("start_including"),
+            F.try_variant_get(m, "$.versionStartExcluding", "string").alias("start_excluding"),
+            F.try_variant_get(m, "$.versionEndIncluding", "string").alias("end_including"),
+            F.try_variant_get(m, "$.versionEndExcluding", "string").alias("end_excluding"),
         )
-        SELECT {k}, root_pos, depth, node FROM walk
-        """,
-        source=source,
-    )
-    return walked.withColumn("is_leaf", ~followed(F.col("node")))
 
+    leaves = F.filter(nodes, lambda x: ~followed(x["n"]))
+    per_leaf = F.transform(leaves, lambda x: F.transform(F.coalesce(matches(x["n"]), F.array().cast("array<variant>")), lambda m, j: fields(x, m, j)))
+    return F.flatten(per_leaf)
 
-def leaf_matches(nodes: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per element of the ``cpe_match`` array of every reached leaf.
 
-    Columns: ``keys``, ``root_pos``, ``depth``, ``match_pos``, ``uri`` (the name when
-    ``cpe23Uri`` is a JSON string, else null), ``uri_text`` (``cpe23Uri`` as text,
-    numbers included), ``uri_ok`` (``cpe23Uri`` is a string), ``vulnerable`` and the
-    four version bounds as text.
-    """
-    leaves = nodes.where("is_leaf").select(*keys, "root_pos", "depth", F.posexplode(matches(F.col("node"))).alias("match_pos", "m"))
-    raw_uri = F.try_variant_get(F.col("m"), "$.cpe23Uri", "variant")
-    uri_ok = F.coalesce(F.schema_of_variant(raw_uri) == F.lit("STRING"), F.lit(False))
-    uri_text = F.try_variant_get(F.col("m"), "$.cpe23Uri", "string")
-    return leaves.select(
-        *keys,
-        "root_pos",
-        "depth",
-        "match_pos",
-        F.when(uri_ok, uri_text).alias("uri"),
-        uri_text.alias("uri_text"),
-        uri_ok.alias("uri_ok"),
-        F.try_variant_get(F.col("m"), "$.vulnerable", "boolean").alias("vulnerable"),
-        F.try_variant_get(F.col("m"), "$.versionStartIncluding", "string").alias("start_including"),
-        F.try_variant_get(F.col("m"), "$.versionStartExcluding", "string").alias("start_excluding"),
-        F.try_variant_get(F.col("m"), "$.versionEndIncluding", "string").alias("end_including"),
-        F.try_variant_get(F.col("m"), "$.versionEndExcluding", "string").alias("end_excluding"),
-    )
+def reached_nodes(items: DataFrame, keys: list[str], tree: str = "nodes_json") -> DataFrame:
+    """One row per reached node: ``keys``, root_pos, depth (roots are 1), node, is_leaf."""
+    prepare(items.sparkSession)
+    out = items.select(*keys, F.inline(tree_nodes(F.col(tree))))
+    out = out.select(*keys, F.col("r").alias("root_pos"), F.col("d").alias("depth"), F.col("n").alias("node"))
+    return out.withColumn("is_leaf", ~followed(F.col("node")))
 
 
 MATCH_FIELDS = [
@@ -97,6 +119,8 @@ MATCH_FIELDS = [
     "depth",
     "match_pos",
     "uri",
+    "uri_text",
+    "uri_ok",
     "vulnerable",
     "start_including",
     "start_excluding",
@@ -105,24 +129,55 @@ MATCH_FIELDS = [
 ]
 
 
+def with_matches(items: DataFrame, tree: str = "nodes_json", name: str = "_m") -> DataFrame:
+    """Add the array of reached matches of each item as column ``name``."""
+    return items.withColumn(name, tree_matches(tree_nodes(F.col(tree))))
+
+
+def leaf_matches(items: DataFrame, keys: list[str], tree: str = "nodes_json") -> DataFrame:
+    """One row per reached match of every item (no item is dropped): keys and match fields.
+
+    ``uri`` is the name when ``cpe23Uri`` is a JSON string (else null), ``uri_text``
+    is ``cpe23Uri`` as text (numbers included), ``uri_ok`` says it is a string.
+    """
+    prepare(items.sparkSession)
+    return with_matches(items.select(*keys, tree), tree).select(*keys, F.inline("_m"))
+
+
 def item_matches(items: DataFrame, keys: list[str], tree: str = "nodes_json") -> DataFrame:
     """Reached matches of the items that load whole.
 
     An item loads only when every match the walk reaches carries a string
-    ``cpe23Uri``; one bad match drops all of the item's names. The matches of an
-    item are regrouped by its key (a hash aggregate whose groups are bounded by the
-    size of one item), checked, and unnested again. Items without any reached match
-    vanish here as they yield no names.
+    ``cpe23Uri``; one bad match drops all of the item's names. The test runs on the
+    item's own row, so no shuffle is involved.
     """
-    m = leaf_matches(reached_nodes(items, keys, tree), keys)
-    per_item = m.groupBy(*keys).agg(
-        F.bool_and("uri_ok").alias("_ok"),
-        F.collect_list(F.struct(*MATCH_FIELDS)).alias("_m"),
-    )
-    return per_item.where("_ok").select(*keys, F.inline("_m"))
+    prepare(items.sparkSession)
+    m = with_matches(items.select(*keys, tree), tree)
+    return m.where(F.forall("_m", lambda x: x["uri_ok"])).select(*keys, F.inline("_m"))
 
 
 def bad_items(items: DataFrame, keys: list[str], tree: str = "nodes_json") -> DataFrame:
-    """Keys of items with a reached match lacking a string ``cpe23Uri`` (distinct)."""
-    m = leaf_matches(reached_nodes(items, keys, tree), keys)
-    return m.where(~F.col("uri_ok")).select(*keys).distinct()
+    """Keys of items with a reached match lacking a string ``cpe23Uri``."""
+    m = with_matches(items.select(*keys, tree), tree)
+    return m.where(F.exists("_m", lambda x: ~x["uri_ok"])).select(*keys)
+
+
+def reached_nodes_recursive(items: DataFrame, keys: list[str], tree: str = "nodes_json") -> DataFrame:
+    """The same walk as ``reached_nodes``, as a recursive CTE: one row per node, one step per level."""
+    prepare(items.sparkSession)
+    k = ", ".join("`" + c.replace("`", "``") + "`" for c in keys)
+    source = items.select(*keys, roots(F.col(tree)).alias("_roots"))
+    walked = items.sparkSession.sql(
+        f"""
+        WITH RECURSIVE walk AS (
+          SELECT {k}, r.root_pos AS root_pos, 1 AS depth, r.node AS node
+          FROM {{source}} LATERAL VIEW posexplode(_roots) r AS root_pos, node
+          UNION ALL
+          SELECT {k}, root_pos, depth + 1 AS depth, c.child AS node
+          FROM walk LATERAL VIEW explode(try_variant_get(node, '$.children', 'array<variant>')) c AS child
+        )
+        SELECT {k}, root_pos, depth, node FROM walk
+        """,
+        source=source,
+    )
+    return walked.withColumn("is_leaf", ~followed(F.col("node")))

@@ -299,7 +299,7 @@ def cves_naming_deprecated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def version_range_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = I.latest_items(_items(spark, data_dir), ["cve_id", "nodes_json"]).where(F.col("nodes_json").isNotNull())
-    return M.version_range_criteria(trees.leaf_matches(trees.reached_nodes(latest, ["cve_id"]), ["cve_id"]))
+    return M.version_range_criteria(trees.leaf_matches(latest, ["cve_id"]))
 
 
 # ---------------------------------------------------------------- feed names
