@@ -358,3 +358,51 @@ def feed_item_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_")]
+
+
+# ---------------------------------------------------------------- estimates, graphs, fuzzy matching
+
+
+def approx_distinct_products_per_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cpelens.operators import approx as A
+
+    return A.distinct_products_per_vendor(N.feed_triples(_items(spark, data_dir)))
+
+
+def approx_mention_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cpelens.operators import approx as A
+
+    per = N.feed_triples(_items(spark, data_dir)).groupBy(*TRIPLE).agg(F.count(F.lit(1)).alias("mentions"))
+    return A.mention_quantiles(per)
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cpelens.operators import approx as A
+
+    per = N.feed_triples(_items(spark, data_dir)).groupBy(*TRIPLE).agg(F.count(F.lit(1)).alias("mentions"))
+    return A.top_products(per)
+
+
+def approx_product_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cpelens.operators import approx as A
+
+    return A.product_overlap(N.dictionary_triples(_dictionary(spark, data_dir)), N.feed_triples(_items(spark, data_dir)))
+
+
+def deprecation_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cpelens.operators import graphs as G
+
+    return G.deprecation_chains(_dictionary(spark, data_dir))
+
+
+def product_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cpelens.operators import graphs as G
+
+    return G.product_components(N.current_mentions(_items(spark, data_dir), []))
+
+
+def fuzzy_product_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cpelens.operators import fuzzy as Z
+
+    d, c = _catalogs(spark, data_dir)
+    return Z.nearest_products(R.absent_from(c, d), d)
