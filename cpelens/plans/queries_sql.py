@@ -14,7 +14,7 @@ _SPLIT = """t[3] AS part, t[4] AS vendor, t[5] AS product, t[6] AS version, t[7]
        t[8] AS edition, t[9] AS language, t[10] AS sw_edition, t[12] AS target_sw, t[11] AS target_hw, t[13] AS other"""
 
 
-def _walk(items_cte: str) -> str:
+def walk_ctes(items_cte: str) -> str:
     """CTEs walking the trees of ``items_cte`` (needs iid and nodes_json) to good matches ``gm``."""
     return f"""
 walk AS (
@@ -47,7 +47,7 @@ yi AS MATERIALIZED (
   FROM (SELECT DISTINCT * FROM cve_items WHERE feed_name <> 'nvdcve-1.1-modified.json') d
   WHERE nodes_json IS NOT NULL
 ),
-{_walk("yi")},
+{walk_ctes("yi")},
 ft AS (SELECT yi.cve_id, yi.feed_name, string_split(gm.uri, ':') AS t FROM gm JOIN yi USING (iid)),
 cve_names AS (SELECT cve_id, feed_name, {_SPLIT} FROM ft WHERE len(t) >= 13),
 dict_catalog AS (SELECT DISTINCT part, vendor, product FROM dict_names),
@@ -64,7 +64,7 @@ li AS MATERIALIZED (
   ) x
 ),
 lin AS (SELECT * FROM li WHERE nodes_json IS NOT NULL),
-{_walk("lin")},
+{walk_ctes("lin")},
 mt AS (SELECT li.*, gm.uri AS name, gm.vulnerable, string_split(gm.uri, ':') AS t FROM gm JOIN li USING (iid)),
 mentions AS (
   SELECT cve_id, published, last_modified, cvss3_severity, cvss3_base_score, cwe_ids, name,
