@@ -58,13 +58,14 @@ def with_row_hash(items: DataFrame) -> DataFrame:
 def distinct_rows(items: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Distinct delivered rows, keyed by ``ROW_KEY`` and carrying ``keep`` columns.
 
-    Rows compare on their identity columns and a hash of all other columns, so the
-    shuffle groups by a few short values instead of the full item text; rows that
-    are exact repeats collapse into one.
+    Rows compare on their identity columns and a hash of all other columns, so only
+    the columns a job needs travel through the shuffle; rows that are exact repeats
+    collapse into one. The kept columns are part of the grouping key (they are fixed
+    by the row hash), which makes this a key-only hash aggregate with map-side
+    combining rather than a sort.
     """
     keep = [c for c in (keep or ["nodes_json"]) if c not in ROW_KEY]
-    hashed = with_row_hash(items)
-    return hashed.groupBy(*ROW_KEY).agg(*[F.any_value(c).alias(c) for c in keep])
+    return with_row_hash(items).select(*ROW_KEY, *keep).distinct()
 
 
 def yearly_items(items: DataFrame, keep: list[str] | None = None) -> DataFrame:

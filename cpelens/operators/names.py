@@ -10,7 +10,7 @@ thirteen tokens go to a quarantine instead of the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cpelens.functions.names import (
@@ -82,15 +82,46 @@ def dictionary_triples(dictionary: DataFrame) -> DataFrame:
     return values.where(F.size(t) >= NAME_TOKENS).select(*triple_columns(t))
 
 
+def walked_yearly(items: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Distinct yearly rows with their reached matches.
+
+    The walk runs before the deduplicating shuffle, in the scan stage, so it is
+    spread over the input splits, and the shuffle carries the compact match arrays
+    instead of the tree text. The deduplication is an aggregate with map-side
+    combining, so even a very large group of copies of one row is reduced in each
+    task before the shuffle. Columns: ``ROW_KEY``, ``keep``, ``_null`` (nodes
+    missing) and ``_m`` (the reached matches).
+    """
+    keep = [c for c in (keep or []) if c not in I.ROW_KEY]
+    yearly = I.with_row_hash(items.where(F.col("feed_name") != F.lit(I.MODIFIED_FEED)))
+    walked = trees.with_matches(yearly.select(*I.ROW_KEY, *keep, "nodes_json"))
+    return walked.select(*I.ROW_KEY, *keep, F.col("nodes_json").isNull().alias("_null"), "_m").distinct()
+
+
+def loadable(walked: DataFrame) -> Column:
+    """Rows whose names load: nodes present and every reached match has a string uri."""
+    return ~F.col("_null") & F.forall("_m", lambda x: x["uri_ok"])
+
+
+def loadable_matches() -> Column:
+    """``_m`` when the row loads, else no matches.
+
+    The test sits inside the generator's argument rather than in a filter: a
+    filter on the walked matches would be pushed below the projection computing
+    them, with the walk substituted into it, and the walk would run twice.
+    """
+    return F.when(loadable(None), F.col("_m")).otherwise(F.array().cast(trees.MATCH_TYPE))
+
+
 def feed_uris(items: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Feed names before splitting: one row per reached match of a loadable yearly item.
 
     Columns: the item key (``ROW_KEY``), ``keep`` columns and the match fields of
-    ``trees.item_matches`` (``uri`` and friends).
+    ``trees.tree_matches`` (``uri`` and friends).
     """
-    yearly = I.yearly_items(items, ["nodes_json"] + [c for c in (keep or []) if c not in I.ROW_KEY])
-    yearly = yearly.where(F.col("nodes_json").isNotNull())
-    return trees.item_matches(yearly, I.ROW_KEY + [c for c in (keep or []) if c not in I.ROW_KEY])
+    keep = [c for c in (keep or []) if c not in I.ROW_KEY]
+    w = walked_yearly(items, keep)
+    return w.select(*I.ROW_KEY, *keep, F.inline(loadable_matches()))
 
 
 def feed_names(items: DataFrame, dialect: str = "compat", keep: list[str] | None = None) -> DataFrame:
@@ -113,18 +144,19 @@ def feed_quarantine(items: DataFrame) -> DataFrame:
     (a name under thirteen tokens; only that name is rejected). One pass: each row
     yields its own quarantine records.
     """
-    yearly = trees.with_matches(I.yearly_items(items, ["nodes_json"]))
+    w = walked_yearly(items)
     record = "struct<reason:string,value:string>"
+    none = F.lit(None).cast("string").alias("value")
     short = F.transform(
         F.filter("_m", lambda x: F.size(plain_tokens(x["uri"])) < NAME_TOKENS),
         lambda x: F.struct(F.lit("short_name").alias("reason"), x["uri"].alias("value")),
     )
     records = (
-        F.when(F.col("nodes_json").isNull(), F.array(F.struct(F.lit("nodes_missing").alias("reason"), F.lit(None).cast("string").alias("value"))))
-        .when(F.exists("_m", lambda x: ~x["uri_ok"]), F.array(F.struct(F.lit("match_without_uri").alias("reason"), F.lit(None).cast("string").alias("value"))))
+        F.when(F.col("_null"), F.array(F.struct(F.lit("nodes_missing").alias("reason"), none)))
+        .when(F.exists("_m", lambda x: ~x["uri_ok"]), F.array(F.struct(F.lit("match_without_uri").alias("reason"), none)))
         .otherwise(short.cast(f"array<{record}>"))
     )
-    return yearly.select("cve_id", "feed_name", F.inline(records))
+    return w.select("cve_id", "feed_name", F.inline(records))
 
 
 #: Item columns the current-mention views carry along with each name.
@@ -142,12 +174,17 @@ MENTION_ITEM_COLUMNS = [
 def current_matches(items: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Reached matches of the current version of every vulnerability.
 
-    Items with null nodes, or with a reached match lacking a string ``cpe23Uri``,
-    yield nothing. Columns: cve_id, ``carry`` item columns and the match fields.
+    Every delivered row is walked in the scan stage (spread over the input
+    splits); the newest version per id is then chosen with its matches. Items with
+    null nodes, or with a reached match lacking a string ``cpe23Uri``, yield
+    nothing. Columns: cve_id, ``carry`` item columns and the match fields.
     """
     carry = list(carry if carry is not None else ["published"])
-    latest = I.latest_items(items, ["cve_id", "nodes_json"] + carry).where(F.col("nodes_json").isNotNull())
-    return trees.item_matches(latest, ["cve_id"] + carry)
+    payload = [c for c in carry if c not in ("last_modified", "ingested_at")]
+    base = items.select("cve_id", "last_modified", "ingested_at", "nodes_json", *payload)
+    walked = trees.with_matches(base).withColumn("_null", F.col("nodes_json").isNull()).drop("nodes_json")
+    latest = I.latest_items(walked, ["cve_id", "last_modified", "ingested_at", *payload, "_null", "_m"])
+    return latest.select("cve_id", *carry, F.inline(loadable_matches()))
 
 
 def current_mentions(items: DataFrame, carry: list[str] | None = None) -> DataFrame:

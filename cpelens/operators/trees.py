@@ -114,6 +114,12 @@ def reached_nodes(items: DataFrame, keys: list[str], tree: str = "nodes_json") -
     return out.withColumn("is_leaf", ~followed(F.col("node")))
 
 
+#: Type of the array of reached matches.
+MATCH_TYPE = (
+    "array<struct<root_pos:int,depth:int,match_pos:int,uri:string,uri_text:string,uri_ok:boolean,vulnerable:boolean,"
+    "start_including:string,start_excluding:string,end_including:string,end_excluding:string>>"
+)
+
 MATCH_FIELDS = [
     "root_pos",
     "depth",
@@ -129,9 +135,26 @@ MATCH_FIELDS = [
 ]
 
 
+_BUILT: dict[tuple[int, str], Column] = {}
+
+
+def walk(tree: str = "nodes_json") -> Column:
+    """The reached matches of the tree in column ``tree`` (an unresolved expression).
+
+    The expression is large, and building it costs many calls into the JVM, so it
+    is built once per Spark context and column name and reused by every query.
+    """
+    from pyspark import SparkContext
+
+    key = (id(SparkContext._active_spark_context), tree)
+    if key not in _BUILT:
+        _BUILT[key] = tree_matches(tree_nodes(F.col(tree)))
+    return _BUILT[key]
+
+
 def with_matches(items: DataFrame, tree: str = "nodes_json", name: str = "_m") -> DataFrame:
     """Add the array of reached matches of each item as column ``name``."""
-    return items.withColumn(name, tree_matches(tree_nodes(F.col(tree))))
+    return items.withColumn(name, walk(tree))
 
 
 def leaf_matches(items: DataFrame, keys: list[str], tree: str = "nodes_json") -> DataFrame:
@@ -153,13 +176,16 @@ def item_matches(items: DataFrame, keys: list[str], tree: str = "nodes_json") ->
     """
     prepare(items.sparkSession)
     m = with_matches(items.select(*keys, tree), tree)
-    return m.where(F.forall("_m", lambda x: x["uri_ok"])).select(*keys, F.inline("_m"))
+    # The test is inside the generator's argument: a filter would be pushed below
+    # the projection with the walk substituted into it, running the walk twice.
+    whole = F.when(F.forall("_m", lambda x: x["uri_ok"]), F.col("_m")).otherwise(F.array().cast(MATCH_TYPE))
+    return m.select(*keys, F.inline(whole))
 
 
 def bad_items(items: DataFrame, keys: list[str], tree: str = "nodes_json") -> DataFrame:
     """Keys of items with a reached match lacking a string ``cpe23Uri``."""
-    m = with_matches(items.select(*keys, tree), tree)
-    return m.where(F.exists("_m", lambda x: ~x["uri_ok"])).select(*keys)
+    m = items.select(*keys, F.exists(walk(tree), lambda x: ~x["uri_ok"]).alias("_bad"))
+    return m.where("_bad").select(*keys)
 
 
 def reached_nodes_recursive(items: DataFrame, keys: list[str], tree: str = "nodes_json") -> DataFrame:
