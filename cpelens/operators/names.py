@@ -113,20 +113,21 @@ def loadable_matches() -> Column:
     return F.when(loadable(None), F.col("_m")).otherwise(F.array().cast(trees.MATCH_TYPE))
 
 
-def feed_uris(items: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def feed_uris(items: DataFrame, keep: list[str] | None = None, walked: DataFrame | None = None) -> DataFrame:
     """Feed names before splitting: one row per reached match of a loadable yearly item.
 
     Columns: the item key (``ROW_KEY``), ``keep`` columns and the match fields of
-    ``trees.tree_matches`` (``uri`` and friends).
+    ``trees.tree_matches`` (``uri`` and friends). ``walked`` may pass the output of
+    ``walked_yearly`` computed once for several uses.
     """
     keep = [c for c in (keep or []) if c not in I.ROW_KEY]
-    w = walked_yearly(items, keep)
+    w = walked if walked is not None else walked_yearly(items, keep)
     return w.select(*I.ROW_KEY, *keep, F.inline(loadable_matches()))
 
 
-def feed_names(items: DataFrame, dialect: str = "compat", keep: list[str] | None = None) -> DataFrame:
+def feed_names(items: DataFrame, dialect: str = "compat", keep: list[str] | None = None, walked: DataFrame | None = None) -> DataFrame:
     """The feed names table: one row per feed name, repeats kept."""
-    return cpe_columns(feed_uris(items, keep), "uri", dialect, keep)
+    return cpe_columns(feed_uris(items, keep, walked), "uri", dialect, keep)
 
 
 def feed_triples(items: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -136,7 +137,7 @@ def feed_triples(items: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return uris.where(F.size(t) >= NAME_TOKENS).select(*(keep or []), *triple_columns(t))
 
 
-def feed_quarantine(items: DataFrame) -> DataFrame:
+def feed_quarantine(items: DataFrame, walked: DataFrame | None = None) -> DataFrame:
     """Yearly items and names that are not loaded: cve_id, feed_name, reason, value.
 
     Reasons: ``nodes_missing`` (null nodes), ``match_without_uri`` (a reached match
@@ -144,7 +145,7 @@ def feed_quarantine(items: DataFrame) -> DataFrame:
     (a name under thirteen tokens; only that name is rejected). One pass: each row
     yields its own quarantine records.
     """
-    w = walked_yearly(items)
+    w = walked if walked is not None else walked_yearly(items)
     record = "struct<reason:string,value:string>"
     none = F.lit(None).cast("string").alias("value")
     short = F.transform(

@@ -20,6 +20,7 @@ from cpelens.operators import items as I
 from cpelens.operators import names as N
 from cpelens.operators import reconcile as R
 from cpelens.schemas import NAME_COLUMNS, TRIPLE
+from cpelens.session import shared_dir
 from cpelens.sinks import tables as S
 from cpelens.sources import tables as T
 
@@ -57,12 +58,24 @@ def ingest_dictionary(spark: SparkSession, data_dir: str, root: str) -> DataFram
     return T.read_table(spark, root, "dict_names")
 
 
+def load_feed_names(spark: SparkSession, items: DataFrame, root: str) -> None:
+    """Write ``cve_names`` and its quarantine from one walk of the yearly items.
+
+    The walked rows (keys and compact match arrays) are checkpointed to the shared
+    checkpoint folder once; both tables are derived from that copy, so the trees
+    are parsed a single time and a lost executor recomputes from the copy.
+    """
+    shared_dir(spark)
+    walked = N.walked_yearly(items).checkpoint(eager=True)
+    S.replace_table(N.feed_names(items, walked=walked).select(*NAME_COLUMNS), root, "cve_names")
+    S.replace_table(N.feed_quarantine(items, walked=walked), root, "cve_names_quarantine")
+
+
 def ingest_feeds(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """Load the feed names table and its quarantine under ``root``."""
     items = T.read_items_table(spark, data_dir)
     check_yearly_feeds(items)
-    S.replace_table(N.feed_names(items).select(*NAME_COLUMNS), root, "cve_names")
-    S.replace_table(N.feed_quarantine(items), root, "cve_names_quarantine")
+    load_feed_names(spark, items, root)
     return T.read_table(spark, root, "cve_names")
 
 
@@ -78,8 +91,7 @@ def ingest(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     check_yearly_feeds(items)
     S.replace_table(N.dictionary_names(dictionary), root, "dict_names")
     S.replace_table(N.dictionary_quarantine(dictionary), root, "dict_names_quarantine")
-    S.replace_table(N.feed_names(items).select(*NAME_COLUMNS), root, "cve_names")
-    S.replace_table(N.feed_quarantine(items), root, "cve_names_quarantine")
+    load_feed_names(spark, items, root)
     d = T.read_table(spark, root, "dict_names").select(F.lit("dict").alias("source"), *NAME_COLUMNS)
     c = T.read_table(spark, root, "cve_names").select(F.lit("cve").alias("source"), *NAME_COLUMNS)
     return d.unionByName(c)
