@@ -180,3 +180,69 @@ def version_coverage(dict_names: DataFrame, cve_names: DataFrame) -> DataFrame:
 
 
 __all__ = ["I"]
+
+
+def vendor_name_clusters(dict_names: DataFrame, cve_names: DataFrame) -> DataFrame:
+    """Vendor spellings grouped by a key that ignores case, escapes and company suffixes.
+
+    The key lower-cases the spelling, drops the backslash of every escape and then
+    one trailing company suffix. One row per spelling in a key shared by two or
+    more spellings: cluster_key, vendor, in_dict, in_cve, dict_names, cve_names and
+    spellings (the cluster's size).
+    """
+    d = dict_names.groupBy("vendor").agg(F.count(F.lit(1)).alias("dict_names"))
+    c = cve_names.groupBy("vendor").agg(F.count(F.lit(1)).alias("cve_names"))
+    s = d.join(c, "vendor", "full_outer")
+    suffix = "(" + "|".join(COMPANY_SUFFIXES) + ")$"
+    key = F.regexp_replace(F.regexp_replace(F.lower("vendor"), r"\\(.)", "$1"), suffix, "")
+    s = s.select(
+        key.alias("cluster_key"),
+        "vendor",
+        F.col("dict_names").isNotNull().alias("in_dict"),
+        F.col("cve_names").isNotNull().alias("in_cve"),
+        F.coalesce("dict_names", F.lit(0)).alias("dict_names"),
+        F.coalesce("cve_names", F.lit(0)).alias("cve_names"),
+    )
+    sizes = s.groupBy("cluster_key").agg(F.count(F.lit(1)).alias("spellings")).where("spellings >= 2")
+    return s.join(sizes, "cluster_key")
+
+
+def platform_pairs(latest_walked: DataFrame) -> DataFrame:
+    """Pairs of a vulnerable triple and a platform triple under one AND root.
+
+    ``latest_walked`` holds one row per current item with ``_roots`` (root
+    operators by position) and ``_m`` (its reached matches, already limited to
+    loadable items). The pairs are formed inside each item's row, from the
+    distinct triples of each AND root, so no join or shuffle builds them; only
+    the resulting (pair, cve_id) rows are deduplicated and counted.
+    """
+    from cpelens.functions.names import NAME_TOKENS, plain_tokens
+
+    def triple(uri):
+        t = plain_tokens(uri)
+        return F.struct(F.get(t, 2).alias("part"), F.get(t, 3).alias("vendor"), F.get(t, 4).alias("product"))
+
+    def side(r, flag):
+        chosen = F.filter(
+            "_m",
+            lambda m: (m["root_pos"] == r) & (m["vulnerable"] == F.lit(flag)) & (F.size(plain_tokens(m["uri"])) >= NAME_TOKENS),
+        )
+        return F.array_distinct(F.transform(chosen, lambda m: triple(m["uri"])))
+
+    positions = F.filter(F.sequence(F.lit(0), F.size("_roots") - 1), lambda r: F.get(F.col("_roots"), r) == F.lit("AND"))
+    per_root = F.transform(
+        positions,
+        lambda r: F.flatten(F.transform(side(r, True), lambda a: F.transform(side(r, False), lambda b: F.struct(a.alias("a"), b.alias("b"))))),
+    )
+    pairs = latest_walked.where(F.size("_roots") > 0).select("cve_id", F.explode(F.flatten(per_root)).alias("p"))
+    flat = pairs.select(
+        "cve_id",
+        F.col("p.a.part").alias("product_part"),
+        F.col("p.a.vendor").alias("product_vendor"),
+        F.col("p.a.product").alias("product"),
+        F.col("p.b.part").alias("platform_part"),
+        F.col("p.b.vendor").alias("platform_vendor"),
+        F.col("p.b.product").alias("platform"),
+    )
+    keys = ["product_part", "product_vendor", "product", "platform_part", "platform_vendor", "platform"]
+    return distinct_per(flat, keys)

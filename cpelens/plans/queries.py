@@ -406,3 +406,19 @@ def fuzzy_product_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
     d, c = _catalogs(spark, data_dir)
     return Z.nearest_products(R.absent_from(c, d), d)
+
+
+def vendor_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendor spellings of both sources that differ only by case, escapes or a company suffix."""
+    return M.vendor_name_clusters(N.dictionary_triples(_dictionary(spark, data_dir)), N.feed_triples(_items(spark, data_dir)))
+
+
+def platform_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vulnerable products paired with the platforms they need, from AND roots of current items."""
+    items = _items(spark, data_dir)
+    base = items.select("cve_id", "last_modified", "ingested_at", "nodes_json")
+    ops = F.transform(trees.roots(F.col("nodes_json")), lambda r: F.try_variant_get(r, "$.operator", "string"))
+    walked = trees.with_matches(base).select("cve_id", "last_modified", "ingested_at", F.col("nodes_json").isNull().alias("_null"), ops.alias("_roots"), "_m")
+    latest = I.latest_items(walked, ["cve_id", "last_modified", "ingested_at", "_null", "_roots", "_m"])
+    loadable = latest.select("cve_id", "_roots", N.loadable_matches().alias("_m"))
+    return M.platform_pairs(loadable)

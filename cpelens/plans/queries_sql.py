@@ -264,3 +264,42 @@ BY_QUERY = {
     "duplicate_dictionary_names": DUPLICATE_DICTIONARY_NAMES,
     "legacy_only_items": LEGACY_ONLY_ITEMS,
 }
+
+PLATFORM_PAIRS = f"""
+WITH RECURSIVE
+li AS MATERIALIZED (
+  SELECT row_number() OVER () AS iid, * FROM (
+    SELECT * FROM cve_items
+    QUALIFY row_number() OVER (PARTITION BY cve_id ORDER BY last_modified DESC, ingested_at DESC) = 1
+  ) x WHERE nodes_json IS NOT NULL
+),
+roots AS (
+  SELECT iid, cve_id, r.i - 1 AS root_pos, r.node
+  FROM li, LATERAL (SELECT unnest(json_extract(nodes_json, '$[*]')) AS node, generate_subscripts(json_extract(nodes_json, '$[*]'), 1) AS i) r
+  WHERE json_type(nodes_json) = 'ARRAY'
+),
+walk AS (
+  SELECT iid, cve_id, root_pos, node FROM roots
+  UNION ALL
+  SELECT iid, cve_id, root_pos, unnest(CASE WHEN json_type(node, '$.children') = 'ARRAY' THEN json_extract(node, '$.children[*]') ELSE []::JSON[] END) FROM walk
+),
+lm AS (
+  SELECT iid, cve_id, root_pos, unnest(CASE WHEN json_type(node, '$.cpe_match') = 'ARRAY' THEN json_extract(node, '$.cpe_match[*]') ELSE []::JSON[] END) AS m
+  FROM walk WHERE NOT (coalesce(json_type(node, '$.children'), '') = 'ARRAY' AND json_array_length(node, '$.children') > 0)
+),
+bad AS (SELECT DISTINCT iid FROM lm WHERE coalesce(json_type(m, '$.cpe23Uri'), '') <> 'VARCHAR'),
+am AS (
+  SELECT lm.cve_id, lm.root_pos, string_split(json_extract_string(m, '$.cpe23Uri'), ':') AS t,
+         TRY_CAST(json_extract(m, '$.vulnerable') AS BOOLEAN) AS vul
+  FROM lm JOIN roots r ON lm.iid = r.iid AND lm.root_pos = r.root_pos
+  WHERE lm.iid NOT IN (SELECT iid FROM bad) AND json_extract_string(r.node, '$.operator') = 'AND'
+),
+v AS (SELECT DISTINCT cve_id, root_pos, t[3] AS p, t[4] AS ve, t[5] AS pr FROM am WHERE len(t) >= 13 AND vul),
+p AS (SELECT DISTINCT cve_id, root_pos, t[3] AS p, t[4] AS ve, t[5] AS pr FROM am WHERE len(t) >= 13 AND NOT vul)
+SELECT v.p AS product_part, v.ve AS product_vendor, v.pr AS product, p.p AS platform_part, p.ve AS platform_vendor, p.pr AS platform,
+       count(DISTINCT v.cve_id) AS cves
+FROM v JOIN p ON v.cve_id = p.cve_id AND v.root_pos = p.root_pos
+GROUP BY 1, 2, 3, 4, 5, 6
+"""
+
+BY_QUERY["platform_pairs"] = PLATFORM_PAIRS
