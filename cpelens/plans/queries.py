@@ -422,3 +422,113 @@ def platform_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = I.latest_items(walked, ["cve_id", "last_modified", "ingested_at", "_null", "_roots", "_m"])
     loadable = latest.select("cve_id", "_roots", N.loadable_matches().alias("_m"))
     return M.platform_pairs(loadable)
+
+
+# ---------------------------------------------------------------- single operators as queries
+#
+# Each building block of the jobs above, run on its own over the input tables.
+
+
+def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored table read back by column: the product column of the loaded dictionary names."""
+    root = warehouse_for(spark, data_dir, "table_scan")
+    jobs.ingest_dictionary(spark, data_dir, root)
+    return T.read_table(spark, root, "dict_names", ["part", "vendor", "product"])
+
+
+def config_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per root configuration node of the distinct yearly items (node as JSON text)."""
+    rows = I.yearly_items(_items(spark, data_dir)).where(F.col("nodes_json").isNotNull())
+    roots = rows.select("feed_name", "cve_id", F.posexplode(trees.roots(F.col("nodes_json"))).alias("root_pos", "node"))
+    return roots.select("feed_name", "cve_id", F.col("root_pos").cast("int"), F.to_json("node").alias("node"))
+
+
+def leaf_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reached leaf of the distinct yearly items, at any depth (leaf as JSON text)."""
+    rows = I.yearly_items(_items(spark, data_dir)).where(F.col("nodes_json").isNotNull())
+    nodes = trees.reached_nodes(rows, ["feed_name", "cve_id", "row_hash"])
+    return nodes.where("is_leaf").select("feed_name", "cve_id", "root_pos", "depth", F.to_json("node").alias("leaf"))
+
+
+def match_uris(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cpe23Uri of every match in a reached leaf of a loadable yearly item, repeats kept."""
+    return N.feed_uris(_items(spark, data_dir)).select("feed_name", "cve_id", "uri")
+
+
+def cpe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed names split into the eleven name-table columns."""
+    return N.feed_names(_items(spark, data_dir)).select(*NAME_COLUMNS)
+
+
+def feed_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bag union of the 21 yearly feeds, named one by one (each must have delivered rows)."""
+    items = _items(spark, data_dir)
+    jobs.check_yearly_feeds(items)
+    names = [I.yearly_feed_name(y) for y in I.FEED_YEARS]
+    return I.distinct_rows(items.where(F.col("feed_name").isin(*names)), ["nodes_json"]).drop("row_hash")
+
+
+def count_by_part(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed catalog triples per platform class (the group_by_part report's rows)."""
+    return C.count_by(C.catalog(N.feed_triples(_items(spark, data_dir))), ["part"])
+
+
+def count_by_part_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed catalog triples per platform class and vendor."""
+    return C.count_by(C.catalog(N.feed_triples(_items(spark, data_dir))), ["part", "vendor"])
+
+
+def order_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class counts of the feed catalog, largest first, ties by part."""
+    return C.order_by_count(count_by_part(spark, data_dir), ["part"])
+
+
+def product_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole feed catalog, ascending by part, vendor and product."""
+    return C.product_listing(C.catalog(N.feed_triples(_items(spark, data_dir))))
+
+
+def catalog_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of each catalog: name, count."""
+    d, c = _catalogs(spark, data_dir)
+    return C.catalog_sizes(dict_catalog=d, cve_catalog=c)
+
+
+def coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the six membership listings: name, count."""
+    d, c = _catalogs(spark, data_dir)
+    counts = R.membership_counts(_dict_names(spark, data_dir).select("product"), _cve_names(spark, data_dir).select("product"), d, c)
+    return counts.where(~F.col("name").endswith("_size"))
+
+
+def empty_like(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An empty catalog table created from a projection of the name table (LIMIT 0), stored and read back."""
+    root = warehouse_for(spark, data_dir, "empty_like")
+    S.replace_table(S.empty_like(N.dictionary_triples(_dictionary(spark, data_dir)), TRIPLE), root, "dict_catalog")
+    return T.read_table(spark, root, "dict_catalog")
+
+
+def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop-and-load of the dictionary catalog, twice: the second load replaces the first."""
+    root = warehouse_for(spark, data_dir, "replace_table")
+    cat = C.catalog(N.dictionary_triples(_dictionary(spark, data_dir)))
+    S.replace_table(cat, root, "dict_catalog")
+    S.replace_table(cat, root, "dict_catalog")
+    return T.read_table(spark, root, "dict_catalog")
+
+
+def insert_select(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create an empty catalog table, then append the distinct triples to it by column name."""
+    root = warehouse_for(spark, data_dir, "insert_select")
+    triples = N.dictionary_triples(_dictionary(spark, data_dir))
+    S.replace_table(S.empty_like(triples, TRIPLE), root, "dict_catalog")
+    S.append_table(C.catalog(triples).select("product", "vendor", "part"), root, "dict_catalog", TRIPLE)
+    return T.read_table(spark, root, "dict_catalog")
+
+
+def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordered product listing written as a report file and read back: one row per line."""
+    root = warehouse_for(spark, data_dir, "write_report")
+    cat = C.catalog(N.feed_triples(_items(spark, data_dir)))
+    path = S.write_report(cat, f"{root}/part_vendor_product.csv", TRIPLE, [F.col(c) for c in TRIPLE])
+    return S.read_report(spark, path)

@@ -303,3 +303,22 @@ GROUP BY 1, 2, 3, 4, 5, 6
 """
 
 BY_QUERY["platform_pairs"] = PLATFORM_PAIRS
+
+BY_QUERY.update(
+    {
+        "match_uris": NAME_TABLES + "SELECT yi.feed_name, yi.cve_id, gm.uri FROM gm JOIN yi USING (iid)",
+        "cpe_columns": INGEST_FEEDS,
+        "count_by_part": NAME_TABLES + "SELECT part, count(*) AS count FROM cve_catalog GROUP BY part",
+        "count_by_part_vendor": NAME_TABLES + "SELECT part, vendor, count(*) AS count FROM cve_catalog GROUP BY part, vendor",
+        "order_by_count": NAME_TABLES + "SELECT part, count(*) AS count FROM cve_catalog GROUP BY part",
+        "product_listing": CVE_CATALOG,
+        "catalog_sizes": NAME_TABLES
+        + "SELECT 'dict_catalog' AS name, count(*) AS count FROM dict_catalog UNION ALL SELECT 'cve_catalog', count(*) FROM cve_catalog",
+        "replace_table": DICT_CATALOG,
+        "insert_select": DICT_CATALOG,
+        "write_report": NAME_TABLES + "SELECT part || ',' || vendor || ',' || product AS line FROM cve_catalog",
+        "table_scan": NAME_TABLES + "SELECT part, vendor, product FROM dict_names",
+        "feed_union": """SELECT cve_id, feed_name, published, last_modified, ingested_at, nodes_json
+FROM (SELECT DISTINCT * FROM cve_items WHERE feed_name <> 'nvdcve-1.1-modified.json')""",
+    }
+)
