@@ -7,7 +7,7 @@ holding a large share of all names is reduced to its distinct triples locally.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cpelens.schemas import TRIPLE
@@ -64,8 +64,6 @@ def top_ranked(df: DataFrame, value: str, key: str, k: int) -> DataFrame:
     sort in one task.
     """
     top = df.orderBy(F.col(value).desc(), F.col(key).asc()).limit(k)
-    # Rank among at most k rows: a tiny single-partition window.
-    from pyspark.sql import Window
-
+    # Rank among at most k rows: a single-partition window over k rows.
     w = Window.orderBy(F.col(value).desc(), F.col(key).asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), key, value)

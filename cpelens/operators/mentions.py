@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cpelens.operators import items as I
 from cpelens.operators.catalogs import top_ranked
 from cpelens.schemas import TRIPLE
 
@@ -179,8 +178,6 @@ def version_coverage(dict_names: DataFrame, cve_names: DataFrame) -> DataFrame:
     return out.select(*TRIPLE, F.coalesce("cve_versions", F.lit(0)).alias("cve_versions"), F.coalesce("unlisted", F.lit(0)).alias("unlisted"))
 
 
-__all__ = ["I"]
-
 
 def vendor_name_clusters(dict_names: DataFrame, cve_names: DataFrame) -> DataFrame:
     """Vendor spellings grouped by a key that ignores case, escapes and company suffixes.

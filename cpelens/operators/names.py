@@ -37,9 +37,9 @@ def cpe_columns(df: DataFrame, col: str = "uri", dialect: str = "compat", keep:
     """
     keep = keep or []
     if dialect == "compat":
-        tokens, positions, ok = plain_tokens(F.col(col)), PLAIN_POSITIONS, None
+        tokens, positions = plain_tokens(F.col(col)), PLAIN_POSITIONS
     elif dialect == "spec":
-        tokens, positions, ok = spec_tokens(F.col(col)), SPEC_POSITIONS, None
+        tokens, positions = spec_tokens(F.col(col)), SPEC_POSITIONS
     else:
         raise ValueError(f"unknown dialect {dialect!r}")
     staged = df.select(*keep, tokens.alias("_t"))

@@ -532,3 +532,32 @@ def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
     cat = C.catalog(N.feed_triples(_items(spark, data_dir)))
     path = S.write_report(cat, f"{root}/part_vendor_product.csv", TRIPLE, [F.col(c) for c in TRIPLE])
     return S.read_report(spark, path)
+
+
+# ---------------------------------------------------------------- learned classifiers
+
+
+def part_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out evaluation of a platform-class classifier trained on dictionary names."""
+    from cpelens.functions.names import NAME_TOKENS, plain_tokens, triple_columns
+    from cpelens.operators import models
+
+    d = _dictionary(spark, data_dir)
+    title = F.get(F.filter("titles", lambda t: t["lang"] == F.lit("en-US")), 0)["text"]
+    values = d.select(title.alias("title"), F.explode("cpe23_attrs").alias("a")).select("title", plain_tokens(F.col("a.value")).alias("t"))
+    names = values.where(F.size("t") >= NAME_TOKENS).select("title", *triple_columns(F.col("t")))
+    _, scores = models.part_classifier(names)
+    return scores
+
+
+def severity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted severity of current vulnerabilities that carry no score."""
+    from cpelens.operators import models
+
+    items = _items(spark, data_dir)
+    latest = I.latest_items(items, ["cve_id", "cvss3_severity", "description"])
+    platforms = N.current_mentions(items, []).groupBy("cve_id").agg(
+        F.concat_ws(" ", F.collect_set(F.concat_ws(" ", "vendor", "product"))).alias("platforms")
+    )
+    predictions, _ = models.severity_classifier(latest.join(platforms, "cve_id", "left_outer"))
+    return predictions

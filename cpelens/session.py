@@ -22,6 +22,10 @@ def build_session(master: str = "local[*]", app_name: str = "cpelens", **conf: s
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        # Broadcast only what adaptive execution has measured at run time to be small;
+        # plan-time estimates can be far off for derived tables.
+        .config("spark.sql.autoBroadcastJoinThreshold", "-1")
+        .config("spark.sql.adaptive.autoBroadcastJoinThreshold", "32MB")
         .config("spark.ui.enabled", "false")
     )
     for key, value in conf.items():

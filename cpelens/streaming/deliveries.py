@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cpelens.functions.names import NAME_TOKENS, plain_tokens, triple_columns, token
-from cpelens.operators import items as I
 from cpelens.operators import trees
 from cpelens.schemas import TRIPLE
 from cpelens.streaming import state as ST
@@ -178,5 +177,3 @@ def stream_weekly_published_counts(stream: DataFrame, root: str, checkpoint: str
     spark = stream.sparkSession
     return ST.read_state(spark, weeks, "week_start timestamp, cve_id string").groupBy("week_start").agg(F.count(F.lit(1)).alias("cves"))
 
-
-__all__ = ["I"]

@@ -1,14 +1,9 @@
-import datetime as dt
-
-from pyspark.sql import functions as F
-
 from cpelens.operators.fuzzy import nearest_products
 from cpelens.operators.graphs import connected_components, deprecation_chains
 from cpelens.schemas import CPE_DICTIONARY
 
 
 def brute(probes, catalog, tau=3):
-    import itertools
 
     def lev(a, b):
         prev = list(range(len(b) + 1))
