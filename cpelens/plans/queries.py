@@ -252,7 +252,7 @@ def latest_cve_items(spark: SparkSession, data_dir: str) -> DataFrame:
     from cpelens.sinks.upsert import upsert_latest
 
     root = warehouse_for(spark, data_dir, "latest_cve_items")
-    return upsert_latest(spark, _items(spark, data_dir), root, "latest_cve_items", reset=True)
+    return upsert_latest(spark, _items(spark, data_dir), root, "latest_cve_items")
 
 
 def cve_names_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -322,3 +322,164 @@ BY_QUERY.update(
 FROM (SELECT DISTINCT * FROM cve_items WHERE feed_name <> 'nvdcve-1.1-modified.json')""",
     }
 )
+
+_DICT_VALUES = """
+dv2 AS (SELECT item_no, generate_subscripts(cpe23_attrs, 1) AS attr_pos, unnest(cpe23_attrs) AS a FROM cpe_dictionary),
+dt2 AS (SELECT item_no, attr_pos, a.value AS value, coalesce(string_split(a.value, ':'), []) AS t FROM dv2)
+"""
+
+VALIDATE_DICTIONARY = f"""
+WITH {_DICT_VALUES}
+SELECT item_no, CAST(attr_pos AS INTEGER) AS attr_pos, reason, value FROM (
+  SELECT item_no, attr_pos, value, 'too_few_tokens' AS reason FROM dt2 WHERE len(t) < 13
+  UNION ALL SELECT item_no, attr_pos, value, 'bad_prefix' FROM dt2 WHERE NOT coalesce(t[1] = 'cpe' AND t[2] = '2.3', false)
+  UNION ALL SELECT item_no, attr_pos, value, 'bad_part' FROM dt2 WHERE NOT coalesce(t[3] IN ('a', 'o', 'h'), false)
+  UNION ALL SELECT item_no, attr_pos, value, 'empty_token' FROM dt2 WHERE list_contains(t[1:13], '')
+)
+"""
+
+LEGACY_NAME_MISMATCH = """
+WITH d AS (
+  SELECT item_no, item_name, list_filter(cpe23_attrs, lambda a: a.name = 'name')[1].value AS cpe23_name FROM cpe_dictionary
+), s AS (
+  SELECT *, string_split(item_name, ':') AS l, string_split(cpe23_name, ':') AS n FROM d
+  WHERE item_name IS NOT NULL AND cpe23_name IS NOT NULL
+), f AS (
+  SELECT item_no, item_name, cpe23_name,
+    [CASE WHEN lower(regexp_replace(coalesce(l[2], ''), '^/', '')) <> lower(coalesce(n[3], '')) THEN 'part' END,
+     CASE WHEN lower(coalesce(l[3], '')) <> lower(coalesce(n[4], '')) THEN 'vendor' END,
+     CASE WHEN lower(coalesce(l[4], '')) <> lower(coalesce(n[5], '')) THEN 'product' END,
+     CASE WHEN lower(coalesce(l[5], '')) <> lower(coalesce(n[6], '')) THEN 'version' END] AS m
+  FROM s
+)
+SELECT item_no, item_name, cpe23_name, list_filter(m, lambda x: x IS NOT NULL) AS mismatched FROM f
+WHERE len(list_filter(m, lambda x: x IS NOT NULL)) > 0
+"""
+
+DEPRECATED_ENTRIES = """
+WITH d AS (
+  SELECT item_no, list_filter(cpe23_attrs, lambda a: a.name = 'name')[1].value AS name, deprecation_date, deprecated_by
+  FROM cpe_dictionary WHERE deprecated
+), names AS (SELECT DISTINCT unnest(cpe23_attrs).value AS v FROM cpe_dictionary),
+r AS (
+  SELECT item_no, CAST(generate_subscripts(deprecated_by, 1) AS INTEGER) AS position, name, deprecation_date, unnest(deprecated_by) AS replacement
+  FROM d WHERE len(deprecated_by) > 0
+  UNION ALL
+  SELECT item_no, NULL, name, deprecation_date, NULL FROM d WHERE deprecated_by IS NULL OR len(deprecated_by) = 0
+)
+SELECT item_no, position, name, deprecation_date, replacement,
+  CASE WHEN replacement IS NULL THEN NULL ELSE replacement IN (SELECT v FROM names WHERE v IS NOT NULL) END AS replacement_found
+FROM r
+"""
+
+CVES_NAMING_DEPRECATED = MENTIONS + """,
+dn AS (
+  SELECT list_filter(cpe23_attrs, lambda a: a.name = 'name')[1].value AS name, deprecated_by FROM cpe_dictionary WHERE deprecated
+), rep AS (
+  SELECT name, list_sort(list_distinct(flatten(list(coalesce(deprecated_by, []))))) AS replacements FROM dn WHERE name IS NOT NULL GROUP BY name
+)
+SELECT DISTINCT m.cve_id, m.name, rep.replacements FROM mentions m JOIN rep ON m.name = rep.name
+"""
+
+CASE_VARIANT_PRODUCTS = NAME_TABLES + """,
+s AS (
+  SELECT vendor, product, bool_or(src = 'd') AS in_dict, bool_or(src = 'c') AS in_cve FROM (
+    SELECT DISTINCT vendor, product, 'd' AS src FROM dict_catalog UNION ALL SELECT DISTINCT vendor, product, 'c' FROM cve_catalog
+  ) GROUP BY vendor, product
+), k AS (SELECT lower(vendor) AS vendor_key, lower(product) AS product_key, * FROM s)
+SELECT vendor_key, product_key, vendor, product, in_dict, in_cve FROM k
+WHERE (vendor_key, product_key) IN (SELECT (vendor_key, product_key) FROM k GROUP BY 1 HAVING count(*) >= 2)
+"""
+
+VENDOR_ALIAS_CANDIDATES = NAME_TABLES + """,
+missing AS (SELECT vendor, count(*) AS mentions FROM cve_names WHERE vendor NOT IN (SELECT vendor FROM dict_names) GROUP BY vendor),
+suffixes AS (SELECT unnest(['_inc', '_corp', '_co', '_ltd', '_llc', '_gmbh']) AS s)
+SELECT DISTINCT m.vendor, d.vendor AS dict_vendor, m.mentions
+FROM missing m, suffixes x, (SELECT DISTINCT vendor FROM dict_names) d
+WHERE m.vendor = d.vendor || x.s
+"""
+
+VERSION_RANGE_CRITERIA = """
+WITH RECURSIVE
+li AS MATERIALIZED (
+  SELECT * FROM cve_items
+  QUALIFY row_number() OVER (PARTITION BY cve_id ORDER BY last_modified DESC, ingested_at DESC) = 1
+),
+walk AS (
+  SELECT cve_id, unnest(CASE WHEN json_type(nodes_json) = 'ARRAY' THEN json_extract(nodes_json, '$[*]') ELSE []::JSON[] END) AS node
+  FROM li WHERE nodes_json IS NOT NULL
+  UNION ALL
+  SELECT cve_id, unnest(CASE WHEN json_type(node, '$.children') = 'ARRAY' THEN json_extract(node, '$.children[*]') ELSE []::JSON[] END) FROM walk
+),
+lm AS (
+  SELECT cve_id, unnest(CASE WHEN json_type(node, '$.cpe_match') = 'ARRAY' THEN json_extract(node, '$.cpe_match[*]') ELSE []::JSON[] END) AS m
+  FROM walk WHERE NOT (coalesce(json_type(node, '$.children'), '') = 'ARRAY' AND json_array_length(node, '$.children') > 0)
+)
+SELECT cve_id, json_extract_string(m, '$.cpe23Uri') AS name,
+  json_extract_string(m, '$.versionStartIncluding') AS start_including, json_extract_string(m, '$.versionStartExcluding') AS start_excluding,
+  json_extract_string(m, '$.versionEndIncluding') AS end_including, json_extract_string(m, '$.versionEndExcluding') AS end_excluding
+FROM lm
+WHERE json_extract(m, '$.versionStartIncluding') IS NOT NULL OR json_extract(m, '$.versionStartExcluding') IS NOT NULL
+   OR json_extract(m, '$.versionEndIncluding') IS NOT NULL OR json_extract(m, '$.versionEndExcluding') IS NOT NULL
+"""
+
+NODE_TREE_PROFILE = """
+WITH RECURSIVE
+r AS MATERIALIZED (SELECT row_number() OVER () AS iid, feed_name, nodes_json FROM (SELECT DISTINCT * FROM cve_items) WHERE nodes_json IS NOT NULL),
+walk AS (
+  SELECT iid, 1 AS depth, unnest(CASE WHEN json_type(nodes_json) = 'ARRAY' THEN json_extract(nodes_json, '$[*]') ELSE []::JSON[] END) AS node FROM r
+  UNION ALL
+  SELECT iid, depth + 1, unnest(CASE WHEN json_type(node, '$.children') = 'ARRAY' THEN json_extract(node, '$.children[*]') ELSE []::JSON[] END) FROM walk
+),
+n AS (
+  SELECT r.feed_name, w.depth, w.node,
+    NOT (coalesce(json_type(w.node, '$.children'), '') = 'ARRAY' AND json_array_length(w.node, '$.children') > 0) AS leaf
+  FROM walk w JOIN r USING (iid)
+),
+per AS (
+  SELECT feed_name, count(*) FILTER (WHERE depth = 1) AS roots, count(*) AS nodes, count(*) FILTER (WHERE leaf) AS leaves,
+    CAST(max(depth) AS INTEGER) AS max_depth,
+    count(*) FILTER (WHERE depth = 1 AND json_extract_string(node, '$.operator') = 'AND') AS and_roots,
+    CAST(coalesce(sum(CASE WHEN leaf AND json_type(node, '$.cpe_match') = 'ARRAY' THEN json_array_length(node, '$.cpe_match') ELSE 0 END), 0) AS BIGINT) AS matches
+  FROM n GROUP BY feed_name
+)
+SELECT i.feed_name, i.items, coalesce(per.roots, 0) AS roots, coalesce(per.nodes, 0) AS nodes, coalesce(per.leaves, 0) AS leaves,
+  per.max_depth, coalesce(per.and_roots, 0) AS and_roots, coalesce(per.matches, 0) AS matches
+FROM (SELECT feed_name, count(*) AS items FROM r GROUP BY feed_name) i LEFT JOIN per USING (feed_name)
+"""
+
+VALIDATE_FEED_ITEMS = """
+WITH RECURSIVE
+r AS MATERIALIZED (SELECT row_number() OVER () AS iid, * FROM (SELECT DISTINCT * FROM cve_items)),
+walk AS (
+  SELECT iid, unnest(CASE WHEN json_type(nodes_json) = 'ARRAY' THEN json_extract(nodes_json, '$[*]') ELSE []::JSON[] END) AS node
+  FROM r WHERE nodes_json IS NOT NULL
+  UNION ALL
+  SELECT iid, unnest(CASE WHEN json_type(node, '$.children') = 'ARRAY' THEN json_extract(node, '$.children[*]') ELSE []::JSON[] END) FROM walk
+),
+lm AS (
+  SELECT iid, unnest(CASE WHEN json_type(node, '$.cpe_match') = 'ARRAY' THEN json_extract(node, '$.cpe_match[*]') ELSE []::JSON[] END) AS m
+  FROM walk WHERE NOT (coalesce(json_type(node, '$.children'), '') = 'ARRAY' AND json_array_length(node, '$.children') > 0)
+),
+reasons AS (
+  SELECT iid, 'nodes_missing' AS reason FROM r WHERE nodes_json IS NULL
+  UNION ALL SELECT iid, 'match_without_uri' FROM lm WHERE coalesce(json_type(m, '$.cpe23Uri'), '') <> 'VARCHAR'
+  UNION ALL SELECT iid, 'short_name' FROM lm
+    WHERE json_type(m, '$.cpe23Uri') = 'VARCHAR' AND len(string_split(json_extract_string(m, '$.cpe23Uri'), ':')) < 13
+)
+SELECT DISTINCT r.cve_id, r.feed_name, r.last_modified, reasons.reason FROM reasons JOIN r USING (iid)
+"""
+
+BY_QUERY.update(
+    {
+        "validate_dictionary": VALIDATE_DICTIONARY,
+        "legacy_name_mismatch": LEGACY_NAME_MISMATCH,
+        "deprecated_entries": DEPRECATED_ENTRIES,
+        "cves_naming_deprecated": CVES_NAMING_DEPRECATED,
+        "case_variant_products": CASE_VARIANT_PRODUCTS,
+        "vendor_alias_candidates": VENDOR_ALIAS_CANDIDATES,
+        "version_range_criteria": VERSION_RANGE_CRITERIA,
+        "node_tree_profile": NODE_TREE_PROFILE,
+        "validate_feed_items": VALIDATE_FEED_ITEMS,
+    }
+)
