@@ -139,18 +139,22 @@ def reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cve_names_not_in_dict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed name rows whose product no dictionary name has (product compared alone)."""
     return R.absent_from(_cve_names(spark, data_dir), _dict_names(spark, data_dir))
 
 
 def dict_names_not_in_cve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dictionary name rows whose product no feed name has."""
     return R.absent_from(_dict_names(spark, data_dir), _cve_names(spark, data_dir))
 
 
 def cve_names_in_dict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed name rows whose product some dictionary name has, under any vendor."""
     return R.present_in(_cve_names(spark, data_dir), _dict_names(spark, data_dir))
 
 
 def dict_names_in_cve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dictionary name rows whose product some feed name has."""
     return R.present_in(_dict_names(spark, data_dir), _cve_names(spark, data_dir))
 
 
@@ -159,25 +163,30 @@ def _catalogs(spark, data_dir):
 
 
 def cve_catalog_not_in_dict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed catalog triples whose product is missing from the dictionary catalog."""
     d, c = _catalogs(spark, data_dir)
     return R.absent_from(c, d)
 
 
 def dict_catalog_not_in_cve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dictionary catalog triples whose product is missing from the feed catalog."""
     d, c = _catalogs(spark, data_dir)
     return R.absent_from(d, c)
 
 
 def triple_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every triple of either catalog, with which catalogs hold that exact triple."""
     d, c = _catalogs(spark, data_dir)
     return R.triple_reconciliation(d, c)
 
 
 def product_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product of either source, its name counts on each side and where it is present."""
     return R.product_reconciliation(_dict_names(spark, data_dir).select("product"), _cve_names(spark, data_dir).select("product"))
 
 
 def vendor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed vendor: its (part, product) pairs and the share the dictionary lists exactly."""
     d, c = _catalogs(spark, data_dir)
     return R.vendor_coverage(d, c)
 
@@ -225,22 +234,27 @@ def escape_affected_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dictionary names failing the basic shape checks, one row per failed check."""
     return D.validate_dictionary(_dictionary(spark, data_dir))
 
 
 def duplicate_dictionary_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names listed more than once, with the entries holding them."""
     return D.duplicate_names(_dictionary(spark, data_dir))
 
 
 def legacy_only_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dictionary entries without any 2.3 name."""
     return D.legacy_only_items(_dictionary(spark, data_dir))
 
 
 def legacy_name_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries whose legacy name disagrees with their 2.3 name, and in which fields."""
     return D.legacy_name_mismatch(_dictionary(spark, data_dir))
 
 
 def deprecated_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deprecated entries with each replacement and whether the dictionary has it."""
     return D.deprecated_entries(_dictionary(spark, data_dir))
 
 
@@ -256,48 +270,59 @@ def latest_cve_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cve_names_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Platform mentions of current versions with id, publication date and vulnerable flag."""
     return M.with_ids(N.current_mentions(_items(spark, data_dir)))
 
 
 def product_cve_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per triple: distinct current vulnerabilities, first publication and latest change."""
     return M.product_cve_counts(N.current_mentions(_items(spark, data_dir), ["published", "last_modified"]))
 
 
 def new_products_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Triples by the year a current vulnerability first named them."""
     return M.new_products_by_year(M.product_cve_counts(N.current_mentions(_items(spark, data_dir), ["published", "last_modified"])))
 
 
 def top_vendors_by_cves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 vendors named by the most distinct current vulnerabilities."""
     return M.top_vendors_by_cves(N.current_mentions(_items(spark, data_dir), []))
 
 
 def severity_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct current vulnerabilities per vendor and severity."""
     return M.severity_by_vendor(N.current_mentions(_items(spark, data_dir), ["cvss3_severity"]))
 
 
 def vendor_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vendor: vulnerabilities, scored ones, mean and largest score."""
     return M.vendor_score_stats(N.current_mentions(_items(spark, data_dir), ["cvss3_base_score"]))
 
 
 def weakness_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct current vulnerabilities per vendor and weakness id."""
     return M.weakness_by_vendor(N.current_mentions(_items(spark, data_dir), ["cwe_ids"]))
 
 
 def vulnerable_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Triples that some current vulnerability marks as vulnerable."""
     return M.vulnerable_products(N.current_mentions(_items(spark, data_dir), []))
 
 
 def cves_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per publication year: current vulnerabilities, those naming platforms, scored, rejected."""
     items = _items(spark, data_dir)
     latest = I.latest_items(items, ["cve_id", "published", "cvss3_base_score", "description"])
     return M.cves_per_year(latest, N.current_mentions(items, []))
 
 
 def cves_naming_deprecated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current vulnerabilities naming a deprecated name, with its replacements."""
     return M.cves_naming_deprecated(N.current_mentions(_items(spark, data_dir), []), D.deprecated_names(_dictionary(spark, data_dir)))
 
 
 def version_range_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches of current vulnerabilities that carry version range bounds."""
     latest = I.latest_items(_items(spark, data_dir), ["cve_id", "nodes_json"]).where(F.col("nodes_json").isNotNull())
     return M.version_range_criteria(trees.leaf_matches(latest, ["cve_id"]))
 
@@ -306,31 +331,38 @@ def version_range_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cve_product_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed triple: mentions (repeats counted) and distinct vulnerabilities."""
     return M.product_mentions(N.feed_triples(_items(spark, data_dir), keep=["cve_id"]))
 
 
 def products_per_feed_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per yearly feed file: names, distinct triples and distinct vendors."""
     return M.products_per_feed_year(N.feed_triples(_items(spark, data_dir), keep=["feed_name"]))
 
 
 def top_vendors_by_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vendors with the most distinct products in the feed catalog."""
     return M.top_vendors_by_products(C.catalog(N.feed_triples(_items(spark, data_dir))))
 
 
 def vendors_not_in_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed vendors no dictionary name has, with mentions and products."""
     return M.vendors_not_in_dictionary(N.feed_triples(_items(spark, data_dir)), N.dictionary_triples(_dictionary(spark, data_dir)))
 
 
 def vendor_alias_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed vendors missing from the dictionary that extend a dictionary vendor by a company suffix."""
     return M.vendor_alias_candidates(N.feed_triples(_items(spark, data_dir)), N.dictionary_triples(_dictionary(spark, data_dir)))
 
 
 def case_variant_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendor and product spellings that differ only in letter case across both sources."""
     d, c = _catalogs(spark, data_dir)
     return M.case_variant_products(d, c)
 
 
 def version_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per triple on both sides: feed versions and those the dictionary does not list."""
     return M.version_coverage(_dict_names(spark, data_dir), _cve_names(spark, data_dir))
 
 
@@ -338,22 +370,27 @@ def version_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed file: listed, delivered rows, distinct ids, complete."""
     return FE.feed_completeness(T.read_feed_files_table(spark, data_dir), _items(spark, data_dir))
 
 
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Structural gaps the tree walk meets, per yearly feed file and kind."""
     return FE.feed_gaps(_items(spark, data_dir), T.read_feed_files_table(spark, data_dir))
 
 
 def node_tree_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shape of the configuration trees per feed file."""
     return FE.node_tree_profile(_items(spark, data_dir))
 
 
 def validate_feed_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item versions that cannot be loaded as they are, with the reason."""
     return FE.validate_feed_items(_items(spark, data_dir))
 
 
 def feed_item_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names added or removed between consecutive versions of each vulnerability."""
     return FE.feed_item_changes(_items(spark, data_dir))
 
 
@@ -364,12 +401,14 @@ __all__ = [n for n in dir() if not n.startswith("_")]
 
 
 def approx_distinct_products_per_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HLL++ estimate of distinct products per feed vendor."""
     from cpelens.operators import approx as A
 
     return A.distinct_products_per_vendor(N.feed_triples(_items(spark, data_dir)))
 
 
 def approx_mention_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of mentions per triple, per class."""
     from cpelens.operators import approx as A
 
     per = N.feed_triples(_items(spark, data_dir)).groupBy(*TRIPLE).agg(F.count(F.lit(1)).alias("mentions"))
@@ -377,6 +416,7 @@ def approx_mention_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 most mentioned feed triples with their mention counts."""
     from cpelens.operators import approx as A
 
     per = N.feed_triples(_items(spark, data_dir)).groupBy(*TRIPLE).agg(F.count(F.lit(1)).alias("mentions"))
@@ -384,24 +424,28 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_product_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Theta-sketch estimate of the Jaccard similarity of the two product sets."""
     from cpelens.operators import approx as A
 
     return A.product_overlap(N.dictionary_triples(_dictionary(spark, data_dir)), N.feed_triples(_items(spark, data_dir)))
 
 
 def deprecation_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each deprecated name resolved to the current names its replacement links reach."""
     from cpelens.operators import graphs as G
 
     return G.deprecation_chains(_dictionary(spark, data_dir))
 
 
 def product_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Triples clustered through vulnerabilities that name them together."""
     from cpelens.operators import graphs as G
 
     return G.product_components(N.current_mentions(_items(spark, data_dir), []))
 
 
 def fuzzy_product_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest dictionary product (edit distance at most 3, same part and vendor) for feed products the dictionary lacks."""
     from cpelens.operators import fuzzy as Z
 
     d, c = _catalogs(spark, data_dir)
