@@ -151,3 +151,53 @@ def append_feed_year(spark: SparkSession, items: DataFrame, root: str, year: int
     one = items.where(F.col("feed_name") == F.lit(I.yearly_feed_name(year)))
     rows = N.feed_names(one).withColumn("feed_year", F.lit(year).cast("int"))
     S.replace_partitions(rows, root, "cve_names", NAME_COLUMNS + ["feed_year"], ["feed_year"])
+
+
+def feed_items_from_files(items: DataFrame) -> DataFrame:
+    """Feed items read from JSON files, shaped like the ``cve_items`` table.
+
+    ``items`` is the output of ``sources.feeds.read_feed`` (feed_name, item text).
+    The configuration nodes stay raw JSON text, so the same tree walk applies.
+    """
+    from cpelens.operators.items import ITEM_COLUMNS
+    from cpelens.schemas import CVE_ITEMS
+
+    j = F.col("item")
+    cols = {
+        "cve_id": F.get_json_object(j, "$.cve.CVE_data_meta.ID"),
+        "feed_name": F.col("feed_name"),
+        "published": F.to_timestamp(F.get_json_object(j, "$.publishedDate")),
+        "last_modified": F.to_timestamp(F.get_json_object(j, "$.lastModifiedDate")),
+        "nodes_json": F.get_json_object(j, "$.configurations.nodes"),
+    }
+    types = {f.name: f.dataType for f in CVE_ITEMS.fields}
+    return items.select(*[cols.get(c, F.lit(None)).cast(types[c]).alias(c) for c in ITEM_COLUMNS])
+
+
+def ingest_files(spark: SparkSession, dictionary_paths: list[str], feed_dir: str, root: str, years=I.FEED_YEARS, on_error: str = "fail") -> DataFrame:
+    """The load command from raw files: zipped/gzipped/plain XML dictionary and zipped yearly feeds.
+
+    Every input is checked (dictionary documents complete, every yearly feed file
+    present) before either table is written; names are split and quarantined as
+    in ``ingest``. Returns the written rows with a ``source`` column.
+    """
+    from cpelens.sources.dictionary_xml import read_dictionary
+    from cpelens.sources.feeds import feed_archive, read_feed
+
+    uris = read_dictionary(spark, dictionary_paths, on_error=on_error)
+    uris = uris.checkpoint(eager=True)  # parsed once; also proves the documents are whole
+    paths = [feed_archive(feed_dir, y) for y in years]
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    missing = [p for p in paths if not jvm.org.apache.hadoop.fs.Path(p).getFileSystem(conf).exists(jvm.org.apache.hadoop.fs.Path(p))]
+    if missing:
+        raise InputError(f"missing feed files: {', '.join(missing)}")
+    raw, _ = read_feed(spark, paths)
+    items = feed_items_from_files(raw)
+    S.replace_table(N.cpe_columns(uris, "uri"), root, "dict_names")
+    short = uris.where(F.coalesce(F.size(F.split("uri", ":", -1)) < 13, F.lit(True)))
+    S.replace_table(short.select(F.lit(None).cast("long").alias("item_no"), F.col("uri").alias("value"), F.lit("short_name").alias("reason")), root, "dict_names_quarantine")
+    load_feed_names(spark, items, root)
+    d = T.read_table(spark, root, "dict_names").select(F.lit("dict").alias("source"), *NAME_COLUMNS)
+    c = T.read_table(spark, root, "cve_names").select(F.lit("cve").alias("source"), *NAME_COLUMNS)
+    return d.unionByName(c)
