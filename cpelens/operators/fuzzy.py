@@ -76,3 +76,45 @@ def nearest_products(probes: DataFrame, catalog: DataFrame, tau: int = MAX_DISTA
     return out.select("part", "vendor", "product", "dict_product", F.col("distance").cast("int"))
 
 
+
+
+def normalized(df: DataFrame, suffixes: list[str]) -> DataFrame:
+    """Add vendor and product keys: lower-cased, escapes dropped, one company suffix cut from the vendor."""
+    suffix = "(" + "|".join(suffixes) + ")$"
+
+    def plain(c):
+        return F.regexp_replace(F.lower(c), r"\\(.)", "$1")
+
+    return df.withColumn("_vkey", F.regexp_replace(plain(F.col("vendor")), suffix, "")).withColumn("_pkey", plain(F.col("product")))
+
+
+def match_products(cve_catalog: DataFrame, dict_catalog: DataFrame, suffixes: list[str], tau: int = 2) -> DataFrame:
+    """Map feed triples missing from the dictionary to the dictionary entries they denote.
+
+    Both sides are normalised (case, escapes, company suffix of the vendor); the
+    candidate join of ``nearest_products`` then runs on the normalised forms, and
+    the matches are mapped back to the original spellings. ``reason`` says what
+    separates the spellings: 'case_or_escape' (only case or escapes), 'vendor_suffix'
+    (also a company suffix) or 'spelling' (edit distance 1 to ``tau`` on the
+    normalised product). Every probe with its nearest normalised candidates is kept.
+    """
+    probes = normalized(cve_catalog.join(dict_catalog, ["part", "vendor", "product"], "left_anti"), suffixes)
+    cat = normalized(dict_catalog, suffixes)
+    p_keys = probes.select("part", F.col("_vkey").alias("vendor"), F.col("_pkey").alias("product")).distinct()
+    c_keys = cat.select("part", F.col("_vkey").alias("vendor"), F.col("_pkey").alias("product")).distinct()
+    exact = p_keys.join(c_keys, ["part", "vendor", "product"], "left_semi").select(
+        "part", "vendor", "product", F.col("product").alias("dict_product"), F.lit(0).alias("distance")
+    )
+    near = nearest_products(p_keys.join(c_keys, ["part", "vendor", "product"], "left_anti"), c_keys, tau)
+    keys = exact.unionByName(near).withColumnRenamed("vendor", "_vkey").withColumnRenamed("product", "_pkey")
+    left = probes.select("part", "vendor", "product", "_vkey", "_pkey")
+    right = cat.select("part", F.col("vendor").alias("dict_vendor"), F.col("product").alias("dict_name"), "_vkey", F.col("_pkey").alias("dict_product"))
+    out = left.join(keys, ["part", "_vkey", "_pkey"]).join(right, ["part", "_vkey", "dict_product"])
+    reason = (
+        F.when(F.col("distance") > 0, "spelling")
+        .when(F.lower(F.regexp_replace("vendor", r"\\(.)", "$1")) == F.lower(F.regexp_replace("dict_vendor", r"\\(.)", "$1")), "case_or_escape")
+        .otherwise("vendor_suffix")
+    )
+    return out.select(
+        "part", "vendor", "product", "dict_vendor", F.col("dict_name").alias("dict_product"), F.col("distance").cast("int"), reason.alias("reason")
+    )

@@ -605,3 +605,15 @@ def severity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     predictions, _ = models.severity_classifier(latest.join(platforms, "cve_id", "left_outer"))
     return predictions
+
+
+def product_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dictionary entries that feed triples missing from the dictionary most likely denote.
+
+    Matches survive vendor company suffixes, letter case, escapes and up to two
+    spelling edits in the product; each row says which of these separates the names.
+    """
+    from cpelens.operators import fuzzy as Z
+
+    d, c = _catalogs(spark, data_dir)
+    return Z.match_products(c, d, M.COMPANY_SUFFIXES)

@@ -68,3 +68,23 @@ def test_components_join_through_shared_groups(spark):
     df = spark.createDataFrame(edges, "g string, v string")
     got = {r["v"]: (r["label"]["v"], r["size"]) for r in connected_components(df, "g", ["v"]).collect()}
     assert got == {"a": ("a", 5), "b": ("a", 5), "c": ("a", 5), "e": ("a", 5), "f": ("a", 5), "d": ("d", 1)}
+
+
+def test_product_matcher_names_the_variant(spark):
+    from cpelens.operators.fuzzy import match_products
+    from cpelens.operators.mentions import COMPANY_SUFFIXES
+
+    # Made-up spellings: a suffixed vendor, a capitalised vendor, an escape, a typo, a stranger.
+    schema = "part string, vendor string, product string"
+    d = spark.createDataFrame([("a", "acme", "widget"), ("a", "acme", "gadget"), ("a", "b&c", "dialer")], schema)
+    c = spark.createDataFrame(
+        [("a", "acme_inc", "widget"), ("a", "Acme", "gadget"), ("a", "b\\&c", "dialer"), ("a", "acme", "widgte"), ("a", "acme", "zzzzzz"), ("a", "acme", "widget")],
+        schema,
+    )
+    got = {(r["vendor"], r["product"]): (r["dict_vendor"], r["dict_product"], r["distance"], r["reason"]) for r in match_products(c, d, COMPANY_SUFFIXES).collect()}
+    assert got == {
+        ("acme_inc", "widget"): ("acme", "widget", 0, "vendor_suffix"),
+        ("Acme", "gadget"): ("acme", "gadget", 0, "case_or_escape"),
+        ("b\\&c", "dialer"): ("b&c", "dialer", 0, "case_or_escape"),
+        ("acme", "widgte"): ("acme", "widget", 2, "spelling"),
+    }
