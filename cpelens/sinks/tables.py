@@ -63,15 +63,21 @@ def report_lines(df: DataFrame, columns: list[str]) -> DataFrame:
 def write_report(df: DataFrame, path: str, columns: list[str], order: list, single_file: bool = True) -> str:
     """Write ordered comma-joined lines ending in a newline, replacing earlier output.
 
-    ``order`` holds the sort expressions. With ``single_file`` the lines go to one
-    part file (a report is one file); the sort then runs in the one task writing
-    it, which suits reports bounded by catalog size. Otherwise the output is
-    range-partitioned, and its part files in name order hold the lines in order.
+    ``order`` holds the sort expressions. The sort always runs in parallel: rows are
+    range-partitioned and each partition sorted. With ``single_file`` (a report is
+    one file) the sorted partitions are checkpointed to the shared checkpoint
+    folder and concatenated in partition order by ``coalesce(1)``, so the one
+    writing task only streams lines. Otherwise each range partition writes its own
+    part file, and the part files in name order hold the lines in order.
     """
+    from cpelens.session import shared_dir
+
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     if single_file:
-        ordered = df.repartition(1).sortWithinPartitions(*order)
-    else:
-        ordered = df.orderBy(*order)
+        shared_dir(spark)
+        ordered = ordered.checkpoint(eager=True).coalesce(1)
     report_lines(ordered, columns).write.mode("overwrite").option("lineSep", "\n").text(path)
     return path
 
