@@ -122,13 +122,10 @@ def summarize(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     Returns one row per report line: report, line_no (1-based), line.
     """
     _, cve_catalog = rebuild_catalogs(spark, root)
-    frames = report_frames(cve_catalog)
     out = None
-    for report, (rows, columns, order) in frames.items():
-        S.write_report(rows, f"{out_dir.rstrip('/')}/{report}", columns, order, single_file=True)
-        numbered = S.number_rows(rows, order).select(
-            F.lit(report).alias("report"), F.col("line_no").cast("bigint").alias("line_no"), F.concat_ws(",", *[F.col(c).cast("string") for c in columns]).alias("line")
-        )
+    for report, (rows, columns, order) in report_frames(cve_catalog).items():
+        numbered = S.write_numbered_report(rows, f"{out_dir.rstrip('/')}/{report}", columns, order)
+        numbered = numbered.select(F.lit(report).alias("report"), "line_no", "line")
         out = numbered if out is None else out.unionByName(numbered)
     return out
 

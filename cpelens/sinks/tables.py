@@ -105,3 +105,21 @@ def number_rows(df: DataFrame, order: list[str], partitions: int | None = None,
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
     out = ids.join(F.broadcast(offsets), "_pid")
     return out.withColumn(name, F.col("_off") + F.col("_local") + 1).drop("_mid", "_pid", "_local", "_off")
+
+
+def write_numbered_report(df: DataFrame, path: str, columns: list[str], order: list) -> DataFrame:
+    """Write a report as one file and return its lines with 1-based numbers.
+
+    One range partitioning serves both: rows are numbered on the sorted range
+    partitions (see ``number_rows``), the numbered rows are checkpointed to the
+    shared checkpoint folder, and the file is streamed from that copy by a single
+    writing task in partition order. Returns line_no, line from the checkpoint.
+    """
+    from cpelens.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    text = F.concat_ws(",", *[F.col(c).cast("string") for c in columns])
+    numbered = number_rows(df, order).select(F.col("line_no").cast("bigint").alias("line_no"), text.alias("line"))
+    numbered = numbered.checkpoint(eager=True)
+    numbered.coalesce(1).select(F.col("line").alias("value")).write.mode("overwrite").option("lineSep", "\n").text(path)
+    return numbered
