@@ -49,16 +49,20 @@ def check_dictionary(dictionary: DataFrame) -> None:
     dictionary.select("item_no").limit(1).collect()
 
 
-def ingest_dictionary(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    """Load the dictionary names table and its quarantine under ``root``."""
+def ingest_dictionary(spark: SparkSession, data_dir: str, root: str, dialect: str = "compat") -> DataFrame:
+    """Load the dictionary names table and its quarantine under ``root``.
+
+    ``dialect="compat"`` splits names as the stored tables always have (every ':',
+    targets swapped); ``dialect="spec"`` honours escapes and the standard order.
+    """
     dictionary = T.read_dictionary_table(spark, data_dir)
     check_dictionary(dictionary)
-    S.replace_table(N.dictionary_names(dictionary), root, "dict_names")
+    S.replace_table(N.dictionary_names(dictionary, dialect), root, "dict_names")
     S.replace_table(N.dictionary_quarantine(dictionary), root, "dict_names_quarantine")
     return T.read_table(spark, root, "dict_names")
 
 
-def load_feed_names(spark: SparkSession, items: DataFrame, root: str) -> None:
+def load_feed_names(spark: SparkSession, items: DataFrame, root: str, dialect: str = "compat") -> None:
     """Write ``cve_names`` and its quarantine from one walk of the yearly items.
 
     The walked rows (keys and compact match arrays) are checkpointed to the shared
@@ -67,31 +71,32 @@ def load_feed_names(spark: SparkSession, items: DataFrame, root: str) -> None:
     """
     shared_dir(spark)
     walked = N.walked_yearly(items).checkpoint(eager=True)
-    S.replace_table(N.feed_names(items, walked=walked).select(*NAME_COLUMNS), root, "cve_names")
+    S.replace_table(N.feed_names(items, dialect, walked=walked).select(*NAME_COLUMNS), root, "cve_names")
     S.replace_table(N.feed_quarantine(items, walked=walked), root, "cve_names_quarantine")
 
 
-def ingest_feeds(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    """Load the feed names table and its quarantine under ``root``."""
+def ingest_feeds(spark: SparkSession, data_dir: str, root: str, dialect: str = "compat") -> DataFrame:
+    """Load the feed names table and its quarantine under ``root`` (``dialect`` as for the dictionary)."""
     items = T.read_items_table(spark, data_dir)
     check_yearly_feeds(items)
-    load_feed_names(spark, items, root)
+    load_feed_names(spark, items, root, dialect)
     return T.read_table(spark, root, "cve_names")
 
 
-def ingest(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+def ingest(spark: SparkSession, data_dir: str, root: str, dialect: str = "compat") -> DataFrame:
     """Check both inputs, then load both name tables, dictionary first.
 
     Returns the written rows with a ``source`` column ('dict' or 'cve').
+    ``dialect`` chooses the name split (see ``ingest_dictionary``).
     """
     dictionary = T.read_dictionary_table(spark, data_dir)
     items = T.read_items_table(spark, data_dir)
     T.read_feed_files_table(spark, data_dir).select("feed_name").limit(1).collect()
     check_dictionary(dictionary)
     check_yearly_feeds(items)
-    S.replace_table(N.dictionary_names(dictionary), root, "dict_names")
+    S.replace_table(N.dictionary_names(dictionary, dialect), root, "dict_names")
     S.replace_table(N.dictionary_quarantine(dictionary), root, "dict_names_quarantine")
-    load_feed_names(spark, items, root)
+    load_feed_names(spark, items, root, dialect)
     d = T.read_table(spark, root, "dict_names").select(F.lit("dict").alias("source"), *NAME_COLUMNS)
     c = T.read_table(spark, root, "cve_names").select(F.lit("cve").alias("source"), *NAME_COLUMNS)
     return d.unionByName(c)
@@ -171,7 +176,15 @@ def feed_items_from_files(items: DataFrame) -> DataFrame:
     return items.select(*[cols.get(c, F.lit(None)).cast(types[c]).alias(c) for c in ITEM_COLUMNS])
 
 
-def ingest_files(spark: SparkSession, dictionary_paths: list[str], feed_dir: str, root: str, years=I.FEED_YEARS, on_error: str = "fail") -> DataFrame:
+def ingest_files(
+    spark: SparkSession,
+    dictionary_paths: list[str],
+    feed_dir: str,
+    root: str,
+    years=I.FEED_YEARS,
+    on_error: str = "fail",
+    dialect: str = "compat",
+) -> DataFrame:
     """The load command from raw files: zipped/gzipped/plain XML dictionary and zipped yearly feeds.
 
     Every input is checked (dictionary documents complete, every yearly feed file
@@ -191,10 +204,10 @@ def ingest_files(spark: SparkSession, dictionary_paths: list[str], feed_dir: str
         raise InputError(f"missing feed files: {', '.join(missing)}")
     raw, _ = read_feed(spark, paths)
     items = feed_items_from_files(raw)
-    S.replace_table(N.cpe_columns(uris, "uri"), root, "dict_names")
+    S.replace_table(N.cpe_columns(uris, "uri", dialect), root, "dict_names")
     short = uris.where(F.coalesce(F.size(F.split("uri", ":", -1)) < 13, F.lit(True)))
     S.replace_table(short.select(F.lit(None).cast("long").alias("item_no"), F.col("uri").alias("value"), F.lit("short_name").alias("reason")), root, "dict_names_quarantine")
-    load_feed_names(spark, items, root)
+    load_feed_names(spark, items, root, dialect)
     d = T.read_table(spark, root, "dict_names").select(F.lit("dict").alias("source"), *NAME_COLUMNS)
     c = T.read_table(spark, root, "cve_names").select(F.lit("cve").alias("source"), *NAME_COLUMNS)
     return d.unionByName(c)

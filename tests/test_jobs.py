@@ -74,3 +74,12 @@ def test_append_feed_year_is_idempotent(spark, tables):
     got = T.read_table(spark, root, "cve_names")
     assert got.where("feed_year = 2002").count() == 5
     assert got.count() == 5 + 3 + 2
+
+
+def test_spec_dialect_keeps_escaped_colons(spark, tables):
+    root = tempfile.mkdtemp(prefix="run-")
+    jobs.ingest(spark, tables, root, dialect="spec")
+    products = {r["product"] for r in T.read_table(spark, root, "dict_names").collect()}
+    assert "foo\\:bar" in products and "foo\\" not in products
+    widget = T.read_table(spark, root, "dict_names").where("product = 'widget' AND version = '1.0'").collect()[0]
+    assert (widget["target_sw"], widget["target_hw"]) == ("linux", "x64")
