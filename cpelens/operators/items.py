@@ -77,12 +77,12 @@ def latest_items(items: DataFrame, columns: list[str] | None = None) -> DataFram
     """One row per ``cve_id``: the version with the largest last_modified, then ingested_at.
 
     Arrival order does not matter, and exact repeats collapse. Versions that tie on
-    both timestamps are ordered by a hash of their content, so reruns keep the same
-    row. ``max_by`` is a declarative aggregate, so each task keeps only the newest
-    version per id before the shuffle.
+    both timestamps are ordered by their own columns in table order (largest wins,
+    a null below any value), so the kept row depends on content alone and reruns
+    keep the same one. ``max_by`` is a declarative aggregate, so each task keeps
+    only the newest version per id before the shuffle.
     """
     columns = columns or ITEM_COLUMNS
     payload = [c for c in columns if c != "cve_id"]
-    tie = F.xxhash64(*[F.col(c) for c in payload])
-    newest = F.max_by(F.struct(*payload), F.struct("last_modified", "ingested_at", tie))
+    newest = F.max_by(F.struct(*payload), F.struct("last_modified", "ingested_at", F.struct(*payload)))
     return items.groupBy("cve_id").agg(newest.alias("_v")).select("cve_id", *[F.col(f"_v.{c}").alias(c) for c in payload])

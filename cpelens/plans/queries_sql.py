@@ -203,7 +203,12 @@ LATEST_CVE_ITEMS = """
 SELECT DISTINCT cve_id, feed_name, published, last_modified, ingested_at, assigner, description, cwe_ids,
   cvss3_base_score, cvss3_severity, cvss2_base_score, nodes_json
 FROM cve_items
-QUALIFY row_number() OVER (PARTITION BY cve_id ORDER BY last_modified DESC, ingested_at DESC) = 1
+QUALIFY row_number() OVER (
+  PARTITION BY cve_id
+  ORDER BY last_modified DESC, ingested_at DESC, feed_name DESC NULLS LAST, published DESC NULLS LAST,
+    assigner DESC NULLS LAST, description DESC NULLS LAST, cwe_ids DESC NULLS LAST, cvss3_base_score DESC NULLS LAST,
+    cvss3_severity DESC NULLS LAST, cvss2_base_score DESC NULLS LAST, nodes_json DESC NULLS LAST
+) = 1
 """
 
 FEED_COMPLETENESS = """

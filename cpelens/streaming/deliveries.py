@@ -22,7 +22,8 @@ LATEST_COLUMNS = ["cve_id", "feed_name", "published", "last_modified", "ingested
 
 
 def _newest(df: DataFrame, payload: list[str]) -> DataFrame:
-    v = F.max_by(F.struct(*payload), F.struct("last_modified", "ingested_at"))
+    """Newest version per cve_id; ties on both timestamps go to the largest payload."""
+    v = F.max_by(F.struct(*payload), F.struct("last_modified", "ingested_at", F.struct(*payload)))
     return df.groupBy("cve_id").agg(v.alias("_v")).select("cve_id", *[F.col(f"_v.{c}").alias(c) for c in payload])
 
 
