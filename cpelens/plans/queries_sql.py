@@ -488,3 +488,49 @@ BY_QUERY.update(
         "validate_feed_items": VALIDATE_FEED_ITEMS,
     }
 )
+
+FEED_GAPS = """
+WITH RECURSIVE
+y AS MATERIALIZED (
+  SELECT row_number() OVER () AS iid, feed_name, nodes_json
+  FROM (SELECT DISTINCT * FROM cve_items WHERE feed_name <> 'nvdcve-1.1-modified.json')
+),
+roots AS (
+  SELECT iid, r.i AS root_pos, r.node
+  FROM y, LATERAL (SELECT unnest(json_extract(nodes_json, '$[*]')) AS node, generate_subscripts(json_extract(nodes_json, '$[*]'), 1) AS i) r
+  WHERE nodes_json IS NOT NULL AND json_type(nodes_json) = 'ARRAY'
+),
+walk AS (
+  SELECT iid, root_pos, node FROM roots
+  UNION ALL
+  SELECT iid, root_pos, unnest(CASE WHEN json_type(node, '$.children') = 'ARRAY' THEN json_extract(node, '$.children[*]') ELSE []::JSON[] END) FROM walk
+),
+facts AS (
+  SELECT iid, root_pos, node,
+    coalesce(json_type(node, '$.children'), '') = 'ARRAY' AS ch_arr,
+    coalesce(json_type(node, '$.children'), '') = 'ARRAY' AND json_array_length(node, '$.children') > 0 AS followed,
+    coalesce(json_type(node, '$.cpe_match'), '') = 'ARRAY' AS m_arr
+  FROM walk
+),
+lm AS (
+  SELECT iid, root_pos, unnest(CASE WHEN m_arr THEN json_extract(node, '$.cpe_match[*]') ELSE []::JSON[] END) AS m
+  FROM facts WHERE NOT followed
+),
+per_root AS (
+  SELECT r.iid, r.root_pos, count(lm.m) FILTER (WHERE json_type(lm.m, '$.cpe23Uri') = 'VARCHAR') AS good
+  FROM roots r LEFT JOIN lm ON r.iid = lm.iid AND r.root_pos = lm.root_pos GROUP BY 1, 2
+),
+k AS (
+  SELECT feed_name, 'item_without_nodes' AS kind, count(*) AS c FROM y WHERE nodes_json IS NULL GROUP BY 1
+  UNION ALL SELECT y.feed_name, 'children_not_array', count(*) FROM facts JOIN y USING (iid) WHERE NOT ch_arr GROUP BY 1
+  UNION ALL SELECT y.feed_name, 'cpe_match_not_array', count(*) FROM facts JOIN y USING (iid) WHERE NOT followed AND NOT m_arr GROUP BY 1
+  UNION ALL SELECT y.feed_name, 'match_without_uri', count(*) FROM lm JOIN y USING (iid)
+    WHERE coalesce(json_type(m, '$.cpe23Uri'), '') <> 'VARCHAR' GROUP BY 1
+  UNION ALL SELECT y.feed_name, 'root_without_names', count(*) FROM per_root JOIN y USING (iid) WHERE good = 0 GROUP BY 1
+  UNION ALL SELECT DISTINCT feed_name, 'feed_without_items', 1 FROM feed_files
+    WHERE kind = 'yearly' AND feed_name NOT IN (SELECT feed_name FROM y)
+)
+SELECT feed_name, kind, CAST(c AS BIGINT) AS count FROM k WHERE c > 0
+"""
+
+BY_QUERY["feed_gaps"] = FEED_GAPS
