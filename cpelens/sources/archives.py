@@ -33,6 +33,15 @@ def staging_folder(spark: SparkSession) -> str:
     return f"{shared_dir(spark).rstrip('/')}/staged-{uuid.uuid4().hex}"
 
 
+def as_uri(path: str) -> str:
+    """A filesystem URI for ``path``: ``file:/x`` and plain paths become ``file:///x``."""
+    if "://" in path:
+        return path
+    if path.startswith("file:"):
+        path = path[len("file:") :]
+    return "file://" + os.path.abspath(path)
+
+
 def _extract(batches, stage_dir: str):
     import shutil
     import zipfile
@@ -41,7 +50,8 @@ def _extract(batches, stage_dir: str):
     import pandas as pd
     from pyarrow import fs as pafs
 
-    filesystem, root = pafs.FileSystem.from_uri(stage_dir if "://" in stage_dir else "file://" + os.path.abspath(stage_dir))
+    stage_dir = as_uri(stage_dir)
+    filesystem, root = pafs.FileSystem.from_uri(stage_dir)
     for batch in batches:
         out = []
         for path, content in zip(batch["path"], batch["content"]):
@@ -53,8 +63,8 @@ def _extract(batches, stage_dir: str):
                 filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
                 with archive.open(member) as src, filesystem.open_output_stream(target) as dst:
                     shutil.copyfileobj(src, dst, 1 << 20)
-            scheme = stage_dir.split("://", 1)[0] + "://" if "://" in stage_dir else "file://"
-            out.append((path, member, scheme + target if not target.startswith(scheme) else target))
+            scheme = stage_dir.split("://", 1)[0] + "://"
+            out.append((path, member, target if target.startswith(scheme) else scheme + target))
         yield pd.DataFrame(out, columns=["archive", "member", "path"])
 
 
