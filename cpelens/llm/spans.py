@@ -35,5 +35,6 @@ def written(spans: Column) -> Column:
 def summary(spans: Column, kinds: tuple[str, ...]) -> list[Column]:
     """Matches of the base patterns by kind, a digest of them, and all spans as text."""
     base = F.filter(spans, lambda s: s["base"])
-    counts = [F.size(F.filter(base, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    named = F.transform(base, lambda s: s["kind"])
+    counts = [(F.size(named) - F.size(F.array_remove(named, kind))).cast("long").alias(f"n_{kind}") for kind in kinds]
     return [*counts, F.sha2(written(base), 256).alias("base_sha256"), written(spans).alias("spans")]
