@@ -30,6 +30,8 @@ BITS = 64
 SEED = 42
 #: Shingles hashed at a time, so that one very long text needs little memory.
 BLOCK = 1 << 16
+#: Groups of candidates up to this size are compared member by member.
+SMALL = 8
 
 
 def _bit_counts(hashes: np.ndarray) -> np.ndarray:
@@ -165,22 +167,31 @@ def probe_masks(marks: DataFrame, distance: int, layouts: tuple[int, ...] = (2,
 def links(marks: DataFrame, distance: int) -> DataFrame:
     """Links ``(a, b)`` that join all distinct fingerprints within ``distance`` bits, directly or over others.
 
-    Candidates share a masked value with another fingerprint. Each candidate then lists
-    the patterns that half the distance can reach; two candidates are within the distance
-    exactly if they meet in one. A pattern is reached by at most as many fingerprints as
-    it has such neighbours, so its group is small, whatever the data.
+    Candidates share a masked value with another fingerprint. Most such groups have two or
+    three members that met by chance, which are compared as they are. The members of larger
+    groups each list the patterns that half the distance can reach; two of them are within
+    the distance exactly if they meet in one. A pattern is reached by at most as many
+    fingerprints as it has such neighbours, so its group is small, whatever the data.
     """
     masks = probe_masks(marks, distance)
     probes = F.array(*[F.struct(F.lit(k).alias("mask"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("value")) for k, m in enumerate(masks)])
     probed = marks.select("fingerprint", F.explode(probes).alias("key")).select("fingerprint", "key.*")
     shared = probed.groupBy("mask", "value").agg(F.count("*").alias("n")).where("n > 1")
-    candidates = probed.join(shared, ["mask", "value"], "left_semi").select("fingerprint").distinct()
+    candidates = stored(probed.join(shared, ["mask", "value"]))
+
+    near = lambda a, b: (a < b) & (F.bit_count(a.bitwiseXOR(b)) <= distance)
+    pairs = F.flatten(F.transform("found", lambda a: F.transform(F.filter("found", lambda b: near(a, b)), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    few = candidates.where(F.col("n") <= SMALL).groupBy("mask", "value").agg(F.collect_list("fingerprint").alias("found"))
+    compared = few.select(F.explode(pairs).alias("link")).select("link.*")
 
     flips = [_signed(_bits(c)) for r in range(distance // 2 + 1) for c in combinations(range(BITS), r)]
     clear = [_signed(1 << bit) for bit in range(BITS)] if distance % 2 else [0]
-    met = candidates.select("fingerprint", F.explode(F.lit(flips)).alias("flip")).select("fingerprint", F.explode(F.lit(clear)).alias("clear"), F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("met"))
+    spread = int(marks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    many = candidates.where(F.col("n") > SMALL).select("fingerprint").distinct().repartition(spread, "fingerprint")
+    met = many.select("fingerprint", F.explode(F.lit(flips)).alias("flip")).select("fingerprint", F.explode(F.lit(clear)).alias("clear"), F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("met"))
     met = met.groupBy("clear", F.col("met").bitwiseAND(F.bitwise_not("clear")).alias("met")).agg(F.collect_set("fingerprint").alias("found"))
-    return met.where(F.size("found") > 1).select(F.array_min("found").alias("a"), F.explode("found").alias("b")).where("a != b").distinct()
+    reached = met.where(F.size("found") > 1).select(F.array_min("found").alias("a"), F.explode("found").alias("b")).where("a != b")
+    return compared.union(reached).distinct()
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = 3, distance: int = 2) -> DataFrame:
