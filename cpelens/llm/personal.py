@@ -119,7 +119,8 @@ def examples(text: str, spans: list[Span]) -> Iterator[tuple[str, list[int]]]:
 def train(labelled: DataFrame, sample: int = SAMPLE, steps: int = 250) -> Tagger | None:
     """A tagger trained on texts with labelled spans; none if there are no spans to learn from.
 
-    At most ``sample`` windows, chosen by hash over the whole table, come to the driver.
+    Windows from the whole table are dealt to ``sample`` buckets by hash, and one of each
+    bucket comes to the driver, so what it receives stays the same for any table.
     """
 
     def of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +130,8 @@ def train(labelled: DataFrame, sample: int = SAMPLE, steps: int = 250) -> Tagger
             yield pa.record_batch([pa.array([w[0] for w in windows], pa.string()), pa.array([w[1] for w in windows], pa.list_(pa.int32()))], ["text", "tags"])
 
     windows = in_batches(labelled.select("text", "spans"), of, "text string, tags array<int>")
-    rows = windows.orderBy(F.xxhash64("text"), "text").limit(sample).collect()
+    draw = F.xxhash64("text")
+    rows = windows.groupBy(F.pmod(draw, F.lit(sample))).agg(F.min(F.struct(draw.alias("draw"), "text", "tags")).alias("w")).orderBy("w.draw").select("w.*").collect()
     if not any(any(r["tags"]) for r in rows):
         return None
     chars = np.stack([encode(r["text"], WIDTH) for r in rows])
