@@ -13,7 +13,7 @@ Both are aggregations with map-side partial combining, so an id delivered many t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: File name of the daily modified feed; every other feed file is a yearly one.
@@ -50,9 +50,19 @@ ROW_KEY = ["cve_id", "feed_name", "published", "last_modified", "ingested_at", "
 _HASHED = [c for c in ITEM_COLUMNS if c not in ROW_KEY]
 
 
+def row_digest(columns: list[str] = ITEM_COLUMNS) -> Column:
+    """A 64-bit hash by which rows differ if any column does.
+
+    Hashing skips nulls, also within arrays, so each column's own null flag goes in
+    with it, and an array goes in as JSON text.
+    """
+    values = [F.to_json(c, {"ignoreNullFields": "false"}) if c == "cwe_ids" else F.col(c) for c in columns]
+    return F.xxhash64(*[part for v in values for part in (v.isNull(), v)])
+
+
 def with_row_hash(items: DataFrame) -> DataFrame:
     """Add ``row_hash``, a 64-bit hash over the non-identity columns of a row."""
-    return items.withColumn("row_hash", F.xxhash64(*[F.col(c) for c in _HASHED]))
+    return items.withColumn("row_hash", row_digest(_HASHED))
 
 
 def distinct_rows(items: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -77,12 +87,13 @@ def latest_items(items: DataFrame, columns: list[str] | None = None) -> DataFram
     """One row per ``cve_id``: the version with the largest last_modified, then ingested_at.
 
     Arrival order does not matter, and exact repeats collapse. Versions that tie on
-    both timestamps are ordered by their own columns in table order (largest wins,
-    a null below any value), so the kept row depends on content alone and reruns
-    keep the same one. ``max_by`` is a declarative aggregate, so each task keeps
+    both timestamps are ordered by a digest of the whole row, so the kept row depends
+    on content alone, and every query keeps the same one, whatever columns it asks for.
+    ``items`` that lack some item columns bring that digest as ``_digest``. ``max_by`` is a declarative aggregate, so each task keeps
     only the newest version per id before the shuffle.
     """
     columns = columns or ITEM_COLUMNS
     payload = [c for c in columns if c != "cve_id"]
-    newest = F.max_by(F.struct(*payload), F.struct("last_modified", "ingested_at", F.struct(*payload)))
+    digest = F.col("_digest") if "_digest" in items.columns else row_digest()
+    newest = F.max_by(F.struct(*payload), F.struct("last_modified", "ingested_at", digest))
     return items.groupBy("cve_id").agg(newest.alias("_v")).select("cve_id", *[F.col(f"_v.{c}").alias(c) for c in payload])

@@ -82,20 +82,23 @@ def dictionary_triples(dictionary: DataFrame) -> DataFrame:
     return values.where(F.size(t) >= NAME_TOKENS).select(*triple_columns(t))
 
 
-def walked_yearly(items: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def walked_yearly(items: DataFrame, keep: list[str] | None = None, distinct: bool = True) -> DataFrame:
     """Distinct yearly rows with their reached matches.
 
     The walk runs before the deduplicating shuffle, in the scan stage, so it is
     spread over the input splits, and the shuffle carries the compact match arrays
     instead of the tree text. The deduplication is an aggregate with map-side
     combining, so even a very large group of copies of one row is reduced in each
-    task before the shuffle. Columns: ``ROW_KEY``, ``keep``, ``_null`` (nodes
-    missing) and ``_m`` (the reached matches).
+    task before the shuffle; ``distinct=False`` keeps repeated rows. Columns:
+    ``ROW_KEY``, ``keep``, ``_null`` (nodes missing), ``_bad`` (nodes that are no JSON
+    array) and ``_m`` (the reached matches).
     """
     keep = [c for c in (keep or []) if c not in I.ROW_KEY]
     yearly = I.with_row_hash(items.where(F.col("feed_name") != F.lit(I.MODIFIED_FEED)))
     walked = trees.with_matches(yearly.select(*I.ROW_KEY, *keep, "nodes_json"))
-    return walked.select(*I.ROW_KEY, *keep, F.col("nodes_json").isNull().alias("_null"), "_m").distinct()
+    bad = F.when(F.size("_m") == 0, trees.unreadable(F.col("nodes_json"))).otherwise(F.lit(False))
+    rows = walked.select(*I.ROW_KEY, *keep, F.col("nodes_json").isNull().alias("_null"), bad.alias("_bad"), "_m")
+    return rows.distinct() if distinct else rows
 
 
 def loadable(walked: DataFrame) -> Column:
@@ -140,7 +143,8 @@ def feed_triples(items: DataFrame, keep: list[str] | None = None) -> DataFrame:
 def feed_quarantine(items: DataFrame, walked: DataFrame | None = None) -> DataFrame:
     """Yearly items and names that are not loaded: cve_id, feed_name, reason, value.
 
-    Reasons: ``nodes_missing`` (null nodes), ``match_without_uri`` (a reached match
+    Reasons: ``nodes_missing`` (null nodes), ``nodes_unreadable`` (nodes that are
+    broken JSON, nested too deep, or no array), ``match_without_uri`` (a reached match
     without a string ``cpe23Uri``; the whole item is rejected) and ``short_name``
     (a name under thirteen tokens; only that name is rejected). One pass: each row
     yields its own quarantine records.
@@ -154,6 +158,7 @@ def feed_quarantine(items: DataFrame, walked: DataFrame | None = None) -> DataFr
     )
     records = (
         F.when(F.col("_null"), F.array(F.struct(F.lit("nodes_missing").alias("reason"), none)))
+        .when(F.col("_bad"), F.array(F.struct(F.lit("nodes_unreadable").alias("reason"), none)))
         .when(F.exists("_m", lambda x: ~x["uri_ok"]), F.array(F.struct(F.lit("match_without_uri").alias("reason"), none)))
         .otherwise(short.cast(f"array<{record}>"))
     )
@@ -182,7 +187,7 @@ def current_matches(items: DataFrame, carry: list[str] | None = None) -> DataFra
     """
     carry = list(carry if carry is not None else ["published"])
     payload = [c for c in carry if c not in ("last_modified", "ingested_at")]
-    base = items.select("cve_id", "last_modified", "ingested_at", "nodes_json", *payload)
+    base = items.select("cve_id", "last_modified", "ingested_at", "nodes_json", *payload, I.row_digest().alias("_digest"))
     walked = trees.with_matches(base).withColumn("_null", F.col("nodes_json").isNull()).drop("nodes_json")
     latest = I.latest_items(walked, ["cve_id", "last_modified", "ingested_at", *payload, "_null", "_m"])
     return latest.select("cve_id", *carry, F.inline(loadable_matches()))

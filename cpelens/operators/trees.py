@@ -50,6 +50,11 @@ def roots(tree: Column) -> Column:
     return F.coalesce(F.try_variant_get(F.try_parse_json(tree), "$", "array<variant>"), F.array().cast("array<variant>"))
 
 
+def unreadable(tree: Column) -> Column:
+    """Whether a tree text is there but holds no JSON array that can be parsed."""
+    return tree.isNotNull() & F.try_variant_get(F.try_parse_json(tree), "$", "array<variant>").isNull()
+
+
 def _occurrences(text: Column, needle: str) -> Column:
     return F.floor((F.length(text) - F.length(F.replace(text, F.lit(needle), F.lit("")))) / len(needle))
 

@@ -62,7 +62,7 @@ def ingest_dictionary(spark: SparkSession, data_dir: str, root: str, dialect: st
     return T.read_table(spark, root, "dict_names")
 
 
-def load_feed_names(spark: SparkSession, items: DataFrame, root: str, dialect: str = "compat") -> None:
+def load_feed_names(spark: SparkSession, items: DataFrame, root: str, dialect: str = "compat", distinct: bool = True) -> None:
     """Write ``cve_names`` and its quarantine from one walk of the yearly items.
 
     The walked rows (keys and compact match arrays) are checkpointed to the shared
@@ -70,7 +70,7 @@ def load_feed_names(spark: SparkSession, items: DataFrame, root: str, dialect: s
     are parsed a single time and a lost executor recomputes from the copy.
     """
     shared_dir(spark)
-    walked = N.walked_yearly(items).checkpoint(eager=True)
+    walked = N.walked_yearly(items, distinct=distinct).checkpoint(eager=True)
     S.replace_table(N.feed_names(items, dialect, walked=walked).select(*NAME_COLUMNS), root, "cve_names")
     S.replace_table(N.feed_quarantine(items, walked=walked), root, "cve_names_quarantine")
 
@@ -151,8 +151,8 @@ def append_feed_year(spark: SparkSession, items: DataFrame, root: str, year: int
     year loaded again (after a stop) replaces its rows instead of adding to them.
     """
     one = items.where(F.col("feed_name") == F.lit(I.yearly_feed_name(year)))
-    rows = N.feed_names(one).withColumn("feed_year", F.lit(year).cast("int"))
-    S.replace_partitions(rows, root, "cve_names", NAME_COLUMNS + ["feed_year"], ["feed_year"])
+    rows = N.feed_names(one)
+    S.replace_partition(rows.select(*NAME_COLUMNS), root, "cve_names", f"feed_year={year}")
 
 
 def feed_items_from_files(items: DataFrame) -> DataFrame:
@@ -163,13 +163,14 @@ def feed_items_from_files(items: DataFrame) -> DataFrame:
     """
     from cpelens.operators.items import ITEM_COLUMNS
     from cpelens.schemas import CVE_ITEMS
+    from cpelens.sources.feeds import feed_time
 
     j = F.col("item")
     cols = {
         "cve_id": F.get_json_object(j, "$.cve.CVE_data_meta.ID"),
         "feed_name": F.col("feed_name"),
-        "published": F.to_timestamp(F.get_json_object(j, "$.publishedDate")),
-        "last_modified": F.to_timestamp(F.get_json_object(j, "$.lastModifiedDate")),
+        "published": feed_time(F.get_json_object(j, "$.publishedDate")),
+        "last_modified": feed_time(F.get_json_object(j, "$.lastModifiedDate")),
         "nodes_json": F.get_json_object(j, "$.configurations.nodes"),
     }
     types = {f.name: f.dataType for f in CVE_ITEMS.fields}
@@ -188,7 +189,8 @@ def ingest_files(
     """The load command from raw files: zipped/gzipped/plain XML dictionary and zipped yearly feeds.
 
     Every input is checked (dictionary documents complete, every yearly feed file
-    present) before either table is written; names are split and quarantined as
+    present, every item readable) before either table is written; items that a file
+    repeats are loaded each time; names are split and quarantined as
     in ``ingest``. Returns the written rows with a ``source`` column.
     """
     from cpelens.sources.dictionary_xml import read_dictionary
@@ -203,11 +205,11 @@ def ingest_files(
     if missing:
         raise InputError(f"missing feed files: {', '.join(missing)}")
     raw, _ = read_feed(spark, paths)
-    items = feed_items_from_files(raw)
+    items = feed_items_from_files(raw).checkpoint(eager=True)
     S.replace_table(N.cpe_columns(uris, "uri", dialect), root, "dict_names")
     short = uris.where(F.coalesce(F.size(F.split("uri", ":", -1)) < 13, F.lit(True)))
     S.replace_table(short.select(F.lit(None).cast("long").alias("item_no"), F.col("uri").alias("value"), F.lit("short_name").alias("reason")), root, "dict_names_quarantine")
-    load_feed_names(spark, items, root, dialect)
+    load_feed_names(spark, items, root, dialect, distinct=False)
     d = T.read_table(spark, root, "dict_names").select(F.lit("dict").alias("source"), *NAME_COLUMNS)
     c = T.read_table(spark, root, "cve_names").select(F.lit("cve").alias("source"), *NAME_COLUMNS)
     return d.unionByName(c)

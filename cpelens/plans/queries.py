@@ -460,9 +460,9 @@ def vendor_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def platform_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vulnerable products paired with the platforms they need, from AND roots of current items."""
     items = _items(spark, data_dir)
-    base = items.select("cve_id", "last_modified", "ingested_at", "nodes_json")
+    base = items.select("cve_id", "last_modified", "ingested_at", "nodes_json", I.row_digest().alias("_digest"))
     ops = F.transform(trees.roots(F.col("nodes_json")), lambda r: F.try_variant_get(r, "$.operator", "string"))
-    walked = trees.with_matches(base).select("cve_id", "last_modified", "ingested_at", F.col("nodes_json").isNull().alias("_null"), ops.alias("_roots"), "_m")
+    walked = trees.with_matches(base).select("cve_id", "last_modified", "ingested_at", F.col("nodes_json").isNull().alias("_null"), ops.alias("_roots"), "_m", "_digest")
     latest = I.latest_items(walked, ["cve_id", "last_modified", "ingested_at", "_null", "_roots", "_m"])
     loadable = latest.select("cve_id", "_roots", N.loadable_matches().alias("_m"))
     return M.platform_pairs(loadable)

@@ -46,6 +46,8 @@ def prepare(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
     spark.conf.set("spark.sql.cteRecursionLevelLimit", "1000")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # A key repeated in a JSON object is read as other parsers do: the last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -73,9 +75,10 @@ def shared_dir(spark: SparkSession) -> str:
 def warehouse_for(spark: SparkSession, data_dir: str, job: str) -> str:
     """Deterministic output folder for one job over one input folder.
 
-    Reruns of a job over the same input land in the same folder, so their writes
-    replace the earlier ones instead of piling up.
+    Reruns of a job over the same input land in the same folder, also from a later
+    session, so their writes replace the earlier ones instead of piling up. The folder
+    lies under ``spark.checkpoint.dir`` itself, not under the session's own part of it.
     """
     digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    base = shared_dir(spark).rstrip("/")
+    base = (spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)).rstrip("/")
     return f"{base}/cpelens-warehouse/{digest}/{job}"

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cpelens.session import shared_dir
+
 
 def table_location(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
@@ -32,22 +34,14 @@ def append_table(df: DataFrame, root: str, name: str, columns: list[str]) -> str
     return path
 
 
-def replace_partitions(df: DataFrame, root: str, name: str, columns: list[str], partition_by: list[str]) -> str:
-    """Load rows by column name, replacing only the partitions they fall in.
+def replace_partition(df: DataFrame, root: str, name: str, partition: str) -> str:
+    """Load rows as one partition (such as ``feed_year=2010``) in place of its earlier rows.
 
-    Reloading a partition (say one feed year after a restart) replaces that
-    partition's rows and leaves the others alone, so loads can be repeated and
-    resumed in any order without duplicating rows.
+    Loads can be repeated and resumed in any order without duplicating rows, and a
+    load without rows leaves the partition empty.
     """
-    path = table_location(root, name)
-    (
-        df.select(*columns)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-    return path
+    df.write.mode("overwrite").parquet(f"{table_location(root, name)}/{partition}")
+    return table_location(root, name)
 
 
 def empty_like(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -70,8 +64,6 @@ def write_report(df: DataFrame, path: str, columns: list[str], order: list, sing
     writing task only streams lines. Otherwise each range partition writes its own
     part file, and the part files in name order hold the lines in order.
     """
-    from cpelens.session import shared_dir
-
     spark = df.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
@@ -98,7 +90,9 @@ def number_rows(df: DataFrame, order: list[str], partitions: int | None = None,
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    ids = ranged.withColumn("_mid", F.monotonically_increasing_id())
+    # Stored once, since a second evaluation could draw other range bounds.
+    shared_dir(spark)
+    ids = ranged.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     ids = ids.withColumn("_pid", F.shiftright("_mid", 33)).withColumn("_local", F.col("_mid").bitwiseAND((1 << 33) - 1))
     counts = ids.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -111,15 +105,10 @@ def write_numbered_report(df: DataFrame, path: str, columns: list[str], order: l
     """Write a report as one file and return its lines with 1-based numbers.
 
     One range partitioning serves both: rows are numbered on the sorted range
-    partitions (see ``number_rows``), the numbered rows are checkpointed to the
-    shared checkpoint folder, and the file is streamed from that copy by a single
-    writing task in partition order. Returns line_no, line from the checkpoint.
+    partitions that ``number_rows`` stores, and the file is streamed from that copy by
+    a single writing task in partition order. Returns line_no and line.
     """
-    from cpelens.session import shared_dir
-
-    shared_dir(df.sparkSession)
     text = F.concat_ws(",", *[F.col(c).cast("string") for c in columns])
     numbered = number_rows(df, order).select(F.col("line_no").cast("bigint").alias("line_no"), text.alias("line"))
-    numbered = numbered.checkpoint(eager=True)
     numbered.coalesce(1).select(F.col("line").alias("value")).write.mode("overwrite").option("lineSep", "\n").text(path)
     return numbered

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cpelens.operators.items import FEED_YEARS
@@ -34,6 +34,11 @@ def _documents(spark: SparkSession, paths: list[str], stage_dir: str | None) ->
     return docs.select(F.col("_metadata.file_name").alias("feed_name"), "CVE_Items")
 
 
+def feed_time(text: Column) -> Column:
+    """A feed's date, to the minute (``2010-01-01T05:00Z``) or finer; any other text is an error."""
+    return F.coalesce(F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mmX")), F.to_timestamp(text))
+
+
 def read_feed(spark: SparkSession, paths: list[str], stage_dir: str | None = None, partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Items of the feed files: (items[feed_name, item], skipped[feed_name]).
 
@@ -67,6 +72,6 @@ def read_feeds(spark: SparkSession, folder: str, years=FEED_YEARS, stage_dir: st
     return items.select(
         "feed_name",
         F.get_json_object("item", "$.cve.CVE_data_meta.ID").alias("cve_id"),
-        F.to_timestamp(F.get_json_object("item", "$.lastModifiedDate")).alias("last_modified"),
+        feed_time(F.get_json_object("item", "$.lastModifiedDate")).alias("last_modified"),
         F.json_array_length(F.get_json_object("item", "$.configurations.nodes")).alias("roots"),
     )
