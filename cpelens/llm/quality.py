@@ -143,6 +143,10 @@ def judge(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id"
 
 
 def keep_good(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The documents that pass every rule, with all their columns."""
+    """The documents that pass every rule, with all their columns.
+
+    The verdict decides inside a generator: a filter would be moved below the counts and
+    have them computed again for each rule.
+    """
     whole = docs.select(F.struct("*").alias("_row"), F.col(text).alias("_text"))
-    return judge(whole, "_text", ("_row",), rules).where("kept").select("_row.*")
+    return judge(whole, "_text", ("_row",), rules).select(F.inline(F.when(F.col("kept"), F.array("_row"))))
