@@ -1,0 +1,89 @@
+"""Tables kept as a log of segments that are written once and never changed.
+
+Each step of a job adds one segment: a folder of Parquet files that counts once Spark has
+marked it complete. A job that stops anywhere, also within a write, leaves the table as it
+was before the step, and a step that runs again keeps what it had finished.
+
+Every ``FAN`` segments are merged into one, and every ``FAN`` of those into a larger one.
+So readers open few folders, and a row is rewritten only when the log has grown by another
+factor of ``FAN``. Folders that a merged one covers are not read any more.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+#: Segments merged into one, and how often merged ones are merged again.
+FAN, LEVELS = 32, 5
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
+class Segments:
+    """The table at ``path``.
+
+    ``merge`` reduces rows of the table to the ones that still matter, such as the newest
+    of each key. It must give the same result in one go as in parts.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, merge: Callable[[DataFrame], DataFrame]):
+        self.spark, self.path, self.merge = spark, path, merge
+        self.empty = spark.createDataFrame([], schema)
+
+    def _folder(self, first: int, after: int) -> tuple[str, bool]:
+        """The folder of the steps from ``first`` to before ``after``, and whether it is complete; if not, it is a new one."""
+        attempt = 0
+        while exists(self.spark, folder := f"{self.path}/{first:012d}-{after:012d}-{attempt}"):
+            if exists(self.spark, f"{folder}/_SUCCESS"):
+                return folder, True
+            attempt += 1
+        return folder, False
+
+    def _cover(self, first: int, after: int | None) -> tuple[list[str], int]:
+        """The fewest complete folders that follow one another from ``first``, and where they end."""
+        folders: list[str] = []
+        while after is None or first < after:
+            widths = [FAN**level for level in reversed(range(LEVELS)) if first % FAN**level == 0]
+            for width in widths:
+                if after is None or first + width <= after:
+                    folder, complete = self._folder(first, first + width)
+                    if complete:
+                        folders.append(folder)
+                        first += width
+                        break
+            else:
+                break
+        return folders, first
+
+    def steps(self) -> int:
+        """How many steps the table holds."""
+        return self._cover(0, None)[1]
+
+    def read(self, first: int = 0, after: int | None = None) -> DataFrame:
+        """Rows of all steps, or of those from ``first`` to before ``after``; not merged across segments."""
+        folders, end = self._cover(first, after)
+        if after is not None and end < after:
+            raise RuntimeError(f"{self.path} lacks step {end}")
+        return self.spark.read.schema(self.empty.schema).parquet(*folders) if folders else self.empty
+
+    def merged(self) -> DataFrame:
+        return self.merge(self.read())
+
+    def add(self, rows: DataFrame, step: int) -> None:
+        """Adds the rows of a step, unless an earlier run has done so."""
+        width = FAN
+        while step and step % width == 0:
+            self._write(lambda: self.read(step - width, step), step - width, step)
+            width *= FAN
+        self._write(lambda: rows, step, step + 1)
+
+    def _write(self, rows: Callable[[], DataFrame], first: int, after: int) -> None:
+        folder, complete = self._folder(first, after)
+        if not complete:
+            self.merge(rows()).select(*self.empty.columns).write.parquet(folder)

@@ -1,40 +1,31 @@
 """Keyed upsert of the current version of each vulnerability.
 
-Parquet has no MERGE, so the upsert is written the way a Spark job does it on plain
-files: union the stored rows with the incoming ones, keep the newest version per
-``cve_id`` (by last_modified, then ingested_at) and write the result as the new
-table. The merged rows are checkpointed into the session's shared checkpoint
-folder first, which cuts their lineage to the old files, so the table location can
-be overwritten safely.
+The table is a log of segments: an upsert adds the versions that are newer than the
+stored ones and rewrites nothing, so a stop at any point leaves the earlier table whole.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cpelens.operators.items import ITEM_COLUMNS, latest_items
-from cpelens.session import shared_dir
-from cpelens.sinks.tables import replace_table, table_location
+from cpelens.operators.items import ITEM_COLUMNS, latest_items, row_digest
+from cpelens.schemas import CVE_ITEMS
+from cpelens.sinks.segments import Segments
+from cpelens.sinks.tables import table_location
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+def upsert_latest(spark: SparkSession, updates: DataFrame, root: str, name: str) -> DataFrame:
+    """Merge ``updates`` into table ``name`` and return it: a row is replaced only by a newer version.
 
-
-def upsert_latest(spark: SparkSession, updates: DataFrame, root: str, name: str, reset: bool = False, columns=ITEM_COLUMNS) -> DataFrame:
-    """Merge ``updates`` into table ``name``: a row is replaced only by a newer version.
-
-    With ``reset`` the stored table is ignored (a full rebuild). Running the same
-    updates again changes nothing, since the newest version already won.
+    Running the same updates again writes nothing, since none of them is newer.
     """
-    shared_dir(spark)
-    path = table_location(root, name)
-    incoming = updates.select(*columns)
-    if not reset and _exists(spark, path):
-        incoming = spark.read.parquet(path).select(*columns).unionByName(incoming)
-    merged = latest_items(incoming, list(columns)).checkpoint(eager=True)
-    replace_table(merged, root, name)
-    return spark.read.parquet(path)
+    columns = CVE_ITEMS.fieldNames()
+    table = Segments(spark, table_location(root, name), CVE_ITEMS, latest_items)
+    version = F.struct("last_modified", "ingested_at", row_digest().alias("digest"))
+    stored = table.merged().select(F.col("cve_id").alias("_id"), version.alias("_stored"))
+    incoming = latest_items(updates.select(*columns)).withColumn("_version", version)
+    newer = incoming.join(stored, incoming["cve_id"].eqNullSafe(stored["_id"]), "left").where(F.col("_stored").isNull() | (F.col("_version") > F.col("_stored")))
+    if not newer.isEmpty():
+        table.add(newer.select(*columns), table.steps())
+    return table.merged().select(*ITEM_COLUMNS)

@@ -3,40 +3,47 @@
 Each job reads a stream of ``cve_items`` rows (in ``ingested_at`` order; one micro-
 batch may hold several deliveries, and a delivery may span batches) and maintains
 its result in tables under ``root``. ``checkpoint`` keeps the stream's progress, so
-a stopped job resumes where it stopped, and every sink is idempotent, so a batch
-replayed after a failure neither loses nor repeats rows. Each job returns its
-final table after the stream has been processed to its end.
+a stopped job resumes where it stopped, and a batch repeated after a stop neither
+loses nor repeats rows. Each job returns its final table after the stream has been
+processed to its end.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cpelens.functions.names import NAME_TOKENS, plain_tokens, triple_columns, token
 from cpelens.operators import trees
+from cpelens.operators.items import latest_items, row_digest
 from cpelens.schemas import TRIPLE
-from cpelens.streaming import state as ST
+from cpelens.session import shared_dir
+from cpelens.sinks.segments import Segments
+from cpelens.streaming.state import run_to_end
 
-LATEST_COLUMNS = ["cve_id", "feed_name", "published", "last_modified", "ingested_at", "cvss3_base_score", "cvss3_severity", "nodes_json"]
+LATEST_SCHEMA = (
+    "cve_id string, feed_name string, published timestamp, last_modified timestamp, ingested_at timestamp, "
+    "cvss3_base_score double, cvss3_severity string, nodes_json string"
+)
 
 
-def _newest(df: DataFrame, payload: list[str]) -> DataFrame:
-    """Newest version per cve_id; ties on both timestamps go to the largest payload."""
-    v = F.max_by(F.struct(*payload), F.struct("last_modified", "ingested_at", F.struct(*payload)))
-    return df.groupBy("cve_id").agg(v.alias("_v")).select("cve_id", *[F.col(f"_v.{c}").alias(c) for c in payload])
+def _newest(columns: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """The current version per cve_id; ``_digest`` breaks ties as it does outside of streams."""
+    return lambda rows: latest_items(rows, [*columns, "_digest"])
 
 
 def stream_latest_items(stream: DataFrame, root: str, checkpoint: str) -> DataFrame:
     """Current version per cve_id, upserted as deliveries arrive (late versions lose)."""
-    path = f"{root}/latest_items"
-    payload = [c for c in LATEST_COLUMNS if c != "cve_id"]
+    columns = [c.split()[0] for c in LATEST_SCHEMA.split(", ")]
+    latest = Segments(stream.sparkSession, f"{root}/latest_items", f"{LATEST_SCHEMA}, _digest bigint", _newest(columns))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ST.upsert(_newest(batch.select(*LATEST_COLUMNS), payload), path, ["cve_id"], lambda rows: _newest(rows, payload))
+        latest.add(batch.select(*columns, row_digest().alias("_digest")), batch_id)
 
-    ST.run_to_end(stream, checkpoint, handle)
-    return ST.read_state(stream.sparkSession, path, ", ".join(f"{c} string" for c in LATEST_COLUMNS)).select(*LATEST_COLUMNS)
+    run_to_end(stream, checkpoint, [latest], handle)
+    return latest.merged().select(*columns)
 
 
 def _mention_names(rows: DataFrame) -> DataFrame:
@@ -49,102 +56,83 @@ def _mention_names(rows: DataFrame) -> DataFrame:
 
 def stream_cve_names(stream: DataFrame, root: str, checkpoint: str) -> DataFrame:
     """Names of each vulnerability's current version; a newer version replaces them."""
-    path = f"{root}/current_names"
-    payload = ["last_modified", "ingested_at", "names"]
+    versions = ["cve_id", "last_modified", "ingested_at"]
+    schema = "cve_id string, last_modified timestamp, ingested_at timestamp, names array<string>, _digest bigint"
+    current = Segments(stream.sparkSession, f"{root}/current_names", schema, _newest([*versions, "names"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        newest = _newest(batch.select("cve_id", "last_modified", "ingested_at", "nodes_json"), ["last_modified", "ingested_at", "nodes_json"])
-        named = _mention_names(newest).select("cve_id", "last_modified", "ingested_at", F.col("_names").alias("names"))
-        ST.upsert(named, path, ["cve_id"], lambda rows: _newest(rows, payload))
+        newest = _newest([*versions, "nodes_json"])(batch.withColumn("_digest", row_digest()))
+        current.add(_mention_names(newest).select(*versions, F.col("_names").alias("names"), "_digest"), batch_id)
 
-    ST.run_to_end(stream, checkpoint, handle)
-    spark = stream.sparkSession
-    cur = ST.read_state(spark, path, "cve_id string, names array<string>")
-    exploded = cur.select("cve_id", F.explode("names").alias("name"))
+    run_to_end(stream, checkpoint, [current], handle)
+    exploded = current.merged().select("cve_id", F.explode("names").alias("name"))
     return exploded.groupBy("cve_id", "name").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
-def _first_seen(rows: DataFrame, key: list[str]) -> DataFrame:
-    first = F.min(F.struct("first_seen", "first_cve_id"))
-    return rows.groupBy(*key).agg(first.alias("_f")).select(*key, "_f.first_seen", "_f.first_cve_id")
-
-
-def _emit_first_sightings(candidates: DataFrame, seen_path: str, events_path: str, key: list[str], batch_id: int) -> None:
-    """Write this batch's first sightings as events, then record them as seen.
-
-    Events come before the seen-table update: a replay after a failure between the
-    two recomputes the same events; a replay after both finds nothing new and
-    leaves the stored events in place.
-    """
-    spark = candidates.sparkSession
-    if ST.table_exists(spark, seen_path):
-        known = spark.read.parquet(seen_path).select(*key)
-        new = candidates.join(known, key, "left_anti")
-    else:
-        new = candidates
-    ST.write_partial(new, events_path, batch_id)
-    ST.upsert(candidates, seen_path, key, lambda rows: _first_seen(rows, key))
+class Sightings:
+    """When each key was first seen, and a report of each key in the batch that first saw it."""
 
+    def __init__(self, spark: SparkSession, root: str, name: str, key: list[str]):
+        first = F.min(F.struct("first_seen", "first_cve_id"))
+        schema = ", ".join([*(f"{k} string" for k in key), "first_seen timestamp, first_cve_id string"])
+        self.key = key
+        self.seen = Segments(spark, f"{root}/seen_{name}", schema, lambda rows: rows.groupBy(*key).agg(first.alias("_f")).select(*key, "_f.*"))
+        self.reports = Segments(spark, f"{root}/new_{name}", schema, lambda rows: rows)
 
-def _row_triples(batch: DataFrame) -> DataFrame:
-    named = _mention_names(batch.select("cve_id", "ingested_at", "nodes_json"))
-    return named.select("cve_id", "ingested_at", F.explode("_names").alias("name")).select(
-        "cve_id", "ingested_at", *triple_columns(plain_tokens(F.col("name")))
-    )
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Adds ``(key, cve_id, ingested_at)``. The report is made from what is stored, so the rows are computed once."""
+        self.seen.add(rows.select(*self.key, F.col("ingested_at").alias("first_seen"), F.col("cve_id").alias("first_cve_id")), batch_id)
+        here, known = self.seen.read(batch_id, batch_id + 1), self.seen.read(0, batch_id).select(*self.key)
+        new = here.join(known, [here[k].eqNullSafe(known[k]) for k in self.key], "left_anti")
+        self.reports.add(new, batch_id)
 
 
 def stream_new_products(stream: DataFrame, root: str, checkpoint: str) -> DataFrame:
     """Each triple once, at its first sighting: first_seen and the smallest cve_id then."""
-    seen, events = f"{root}/seen_triples", f"{root}/new_triples"
+    triples = Sightings(stream.sparkSession, root, "triples", TRIPLE)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        t = _row_triples(batch).select(*TRIPLE, F.col("ingested_at").alias("first_seen"), F.col("cve_id").alias("first_cve_id"))
-        _emit_first_sightings(_first_seen(t, TRIPLE), seen, events, TRIPLE, batch_id)
+        named = _mention_names(batch.select("cve_id", "ingested_at", "nodes_json")).select("cve_id", "ingested_at", F.explode("_names").alias("name"))
+        triples.add(named.select("cve_id", "ingested_at", *triple_columns(plain_tokens(F.col("name")))), batch_id)
 
-    ST.run_to_end(stream, checkpoint, handle)
-    spark = stream.sparkSession
-    return _first_seen(ST.read_state(spark, seen, "part string, vendor string, product string, first_seen timestamp, first_cve_id string"), TRIPLE)
+    run_to_end(stream, checkpoint, [triples.seen, triples.reports], handle)
+    return triples.seen.merged()
+
+
+def _row_counts(spark: SparkSession, path: str, key: str) -> Segments:
+    return Segments(spark, path, f"{key} string, rows bigint", lambda rows: rows.groupBy(key).agg(F.sum("rows").alias("rows")))
 
 
 def stream_unknown_product_alerts(stream: DataFrame, dict_products: DataFrame, root: str, checkpoint: str) -> DataFrame:
     """Alerts for products the (static) dictionary lacks, with delivered rows naming them."""
-    seen, events, counts = f"{root}/seen_products", f"{root}/alerts", f"{root}/product_rows"
-    known = dict_products.select("product").distinct()
+    spark = stream.sparkSession
+    shared_dir(spark)
+    known = dict_products.select("product").distinct().checkpoint()
+    products, counts = Sightings(spark, root, "products", ["product"]), _row_counts(spark, f"{root}/product_rows", "product")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         named = _mention_names(batch.select("cve_id", "ingested_at", "nodes_json"))
-        products = named.select(
-            "cve_id",
-            "ingested_at",
-            F.explode(F.array_distinct(F.transform("_names", lambda n: token(plain_tokens(n), 4)))).alias("product"),
-        )
-        unknown = products.join(known, "product", "left_anti")
-        ST.write_partial(unknown.groupBy("product").agg(F.count(F.lit(1)).alias("rows")), counts, batch_id)
-        cand = _first_seen(unknown.select("product", F.col("ingested_at").alias("first_seen"), F.col("cve_id").alias("first_cve_id")), ["product"])
-        _emit_first_sightings(cand, seen, events, ["product"], batch_id)
-
-    ST.run_to_end(stream, checkpoint, handle)
-    spark = stream.sparkSession
-    first = _first_seen(ST.read_state(spark, seen, "product string, first_seen timestamp, first_cve_id string"), ["product"])
-    rows = ST.read_state(spark, counts, "product string, rows bigint").groupBy("product").agg(F.sum("rows").alias("rows"))
-    return first.join(rows, "product").select("product", "first_seen", "first_cve_id", F.col("rows").cast("bigint"))
+        each = F.explode(F.array_distinct(F.transform("_names", lambda n: token(plain_tokens(n), 4))))
+        unknown = named.select("cve_id", "ingested_at", each.alias("product")).join(known, "product", "left_anti")
+        counts.add(unknown.select("product", F.lit(1).cast("long").alias("rows")), batch_id)
+        products.add(unknown, batch_id)
+
+    run_to_end(stream, checkpoint, [products.seen, products.reports, counts], handle)
+    return products.seen.merged().join(counts.merged(), "product").select("product", "first_seen", "first_cve_id", "rows")
 
 
 def stream_vendor_cve_counts(stream: DataFrame, root: str, checkpoint: str) -> DataFrame:
     """Running distinct vulnerabilities and delivered rows per vendor."""
-    pairs, counts = f"{root}/vendor_cves", f"{root}/vendor_rows"
+    spark = stream.sparkSession
+    pairs = Segments(spark, f"{root}/vendor_cves", "vendor string, cve_id string, rows bigint", lambda rows: rows.groupBy("vendor", "cve_id").agg(F.sum("rows").alias("rows")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         named = _mention_names(batch.select("cve_id", "nodes_json"))
-        vendors = named.select("cve_id", F.explode(F.array_distinct(F.transform("_names", lambda n: token(plain_tokens(n), 3)))).alias("vendor"))
-        ST.write_partial(vendors.groupBy("vendor").agg(F.count(F.lit(1)).alias("rows")), counts, batch_id)
-        ST.upsert(vendors.distinct(), pairs, ["vendor", "cve_id"], lambda rows: rows.distinct())
+        vendors = F.explode(F.array_distinct(F.transform("_names", lambda n: token(plain_tokens(n), 3))))
+        pairs.add(named.select("cve_id", vendors.alias("vendor"), F.lit(1).cast("long").alias("rows")), batch_id)
 
-    ST.run_to_end(stream, checkpoint, handle)
-    spark = stream.sparkSession
-    cves = ST.read_state(spark, pairs, "vendor string, cve_id string").groupBy("vendor").agg(F.count(F.lit(1)).alias("cves"))
-    rows = ST.read_state(spark, counts, "vendor string, rows bigint").groupBy("vendor").agg(F.sum("rows").alias("rows"))
-    return cves.join(rows, "vendor").select("vendor", "cves", F.col("rows").cast("bigint"))
+    run_to_end(stream, checkpoint, [pairs], handle)
+    return pairs.merged().groupBy("vendor").agg(F.count("cve_id").alias("cves"), F.sum("rows").alias("rows"))
 
 
 #: A row is late when published lies more than this before the newest published of
@@ -152,29 +140,37 @@ def stream_vendor_cve_counts(stream: DataFrame, root: str, checkpoint: str) -> D
 LATE_AFTER = "30 days"
 
 
+def _peaks(rows: DataFrame) -> DataFrame:
+    """Largest published of the newest delivery, and of all before it together.
+
+    Deliveries arrive in order, so later ones need no more than these two rows.
+    """
+    newest = rows.withColumn("_newest", F.col("ingested_at") == F.max("ingested_at").over(Window.partitionBy()))
+    return newest.groupBy("_newest").agg(F.max("ingested_at").alias("ingested_at"), F.max("published").alias("published")).drop("_newest")
+
+
 def stream_weekly_published_counts(stream: DataFrame, root: str, checkpoint: str) -> DataFrame:
     """Distinct vulnerabilities per Monday-started UTC week, dropping late rows.
 
     The bar for a delivery is the largest published among all rows of strictly
     earlier deliveries (stored ones and earlier ones in the same batch) minus 30
-    days. Per-delivery maxima are a tiny table: one row per delivery.
+    days.
     """
-    deliveries, weeks = f"{root}/delivery_max", f"{root}/week_cves"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        here = batch.groupBy("ingested_at").agg(F.max("published").alias("max_published"))
-        before = ST.read_state(spark, deliveries, "ingested_at timestamp, max_published timestamp")
-        allm = before.select("ingested_at", "max_published").unionByName(here).groupBy("ingested_at").agg(F.max("max_published").alias("m"))
-        w = Window.orderBy("ingested_at").rowsBetween(Window.unboundedPreceding, -1)
-        bars = allm.select("ingested_at", F.max("m").over(w).alias("_prior"))  # one row per delivery
-        j = batch.join(F.broadcast(bars), "ingested_at", "left_outer")
-        kept = j.where(F.col("_prior").isNull() | (F.col("published") >= F.col("_prior") - F.expr(f"INTERVAL {LATE_AFTER}")))
-        wk = kept.select(F.date_trunc("week", "published").alias("week_start"), "cve_id").distinct()
-        ST.upsert(wk, weeks, ["week_start", "cve_id"], lambda rows: rows.distinct())
-        ST.write_partial(here, deliveries, batch_id)
-
-    ST.run_to_end(stream, checkpoint, handle)
     spark = stream.sparkSession
-    return ST.read_state(spark, weeks, "week_start timestamp, cve_id string").groupBy("week_start").agg(F.count(F.lit(1)).alias("cves"))
+    peaks = Segments(spark, f"{root}/peaks", "ingested_at timestamp, published timestamp", _peaks)
+    weeks = Segments(spark, f"{root}/week_cves", "week_start timestamp, cve_id string", lambda rows: rows.distinct())
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        per_delivery = lambda rows: rows.groupBy("ingested_at").agg(F.max("published").alias("published"))
+        here = per_delivery(batch)
+        # One row per delivery of this batch, and two for all before it.
+        known = per_delivery(_peaks(peaks.read(0, batch_id)).unionByName(here))
+        before = Window.orderBy("ingested_at").rowsBetween(Window.unboundedPreceding, -1)
+        bars = known.select("ingested_at", F.max("published").over(before).alias("_prior"))
+        judged = batch.join(F.broadcast(bars), "ingested_at", "left_outer")
+        kept = judged.where(F.col("_prior").isNull() | (F.col("published") >= F.col("_prior") - F.expr(f"INTERVAL {LATE_AFTER}")))
+        weeks.add(kept.select(F.date_trunc("week", "published").alias("week_start"), "cve_id"), batch_id)
+        peaks.add(here, batch_id)
+
+    run_to_end(stream, checkpoint, [peaks, weeks], handle)
+    return weeks.merged().groupBy("week_start").agg(F.count("cve_id").alias("cves"))

@@ -1,98 +1,30 @@
-"""Idempotent sinks for micro-batches.
+"""Running a stream to its end, with results that survive a stop at any point.
 
-Structured Streaming replays a micro-batch after a failure, so every write below
-gives the same result when a batch runs twice:
-
-* keyed tables are hash-bucketed on their key and upserted by rewriting only the
-  buckets a batch touches (read those buckets, combine with the batch by an
-  order-independent rule such as "newest wins", checkpoint, overwrite those
-  partitions);
-* per-batch partial results go to their own ``batch_id`` partition, which a replay
-  overwrites, and readers combine the partitions.
+Structured Streaming repeats the micro-batch in which a job stopped. Each batch adds one
+segment to every result table (see ``cpelens.sinks.segments``), numbered by the batch, and
+reads only segments of earlier batches. So a repeated batch computes what it did before
+and writes what was missing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from cpelens.session import shared_dir
-
-#: Hash buckets of a keyed state table; a batch rewrites only the buckets it touches.
-BUCKETS = 64
-
-
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True once a write has committed data to ``path``.
-
-    Partition overwrites leave no success marker, so the test is for a committed
-    data file or partition folder (staging folders start with '.' or '_').
-    """
-    if not _fs_exists(spark, path):
-        return False
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return any(not st.getPath().getName().startswith((".", "_")) for st in fs.listStatus(p))
-
-
-def upsert(batch: DataFrame, path: str, key: list[str], combine: Callable[[DataFrame], DataFrame], buckets: int = BUCKETS) -> None:
-    """Merge ``batch`` into the keyed table at ``path`` with the rule ``combine``.
-
-    ``combine`` takes rows of the same shape (old and new together) and returns
-    one row per key; it must not depend on row order, so a replayed batch changes
-    nothing.
-    """
-    spark = batch.sparkSession
-    shared_dir(spark)
-    b = batch.withColumn("bucket", F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int"))
-    rows = b
-    if table_exists(spark, path):
-        touched = [r["bucket"] for r in b.select("bucket").distinct().collect()]  # at most `buckets` values
-        if not touched:
-            return
-        old = spark.read.parquet(path).where(F.col("bucket").isin(touched)).select(*b.columns)
-        rows = old.unionByName(b)
-    merged = combine(rows.drop("bucket"))
-    merged = merged.withColumn("bucket", F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int"))
-    merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
-
-
-def write_partial(df: DataFrame, path: str, batch_id: int) -> None:
-    """Store one batch's partial result in partition ``batch_id`` (a replay overwrites it)."""
-    (
-        df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
-
+from pyspark.sql import DataFrame
 
-def read_state(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A state table, or an empty frame of ``schema`` when nothing was written yet."""
-    if table_exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], schema)
+from cpelens.sinks.segments import Segments, exists
 
 
-def run_to_end(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None]) -> None:
+def run_to_end(stream: DataFrame, checkpoint: str, tables: list[Segments], handler: Callable[[DataFrame, int], None]) -> None:
     """Process everything the source holds now, batch by batch, then stop.
 
-    Progress is tracked in ``checkpoint``: after a stop, a restart resumes at the
-    first batch not yet committed.
+    ``checkpoint`` keeps the progress: a restart resumes at the first batch not yet
+    committed. Batches are numbered by it, so its tables can't go on with another one.
     """
-    q = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    err = q.exception()
-    if err is not None:
-        raise err
+    spark = stream.sparkSession
+    if not exists(spark, f"{checkpoint}/metadata"):
+        for table in tables:
+            if exists(spark, table.path):
+                raise ValueError(f"{table.path} belongs to another checkpoint than {checkpoint}")
+    query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()

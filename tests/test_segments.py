@@ -1,0 +1,84 @@
+"""Result tables of streams: the log of segments, and stops between and inside its writes."""
+
+import os
+import tempfile
+
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
+
+from cpelens.sinks import segments
+from cpelens.sinks.segments import Segments
+from cpelens.streaming import deliveries as D
+from test_streaming import deliveries, rows, stream
+
+
+class Stopped(Exception):
+    pass
+
+
+def stop_at(monkeypatch, write, inside):
+    """Makes the given write fail: before it begins, or with its files there but not marked complete."""
+    count = [0]
+    real = Segments._write
+
+    def stopping(self, make, first, after):
+        count[0] += 1
+        if count[0] == write:
+            if inside:
+                folder, _ = self._folder(first, after)
+                self.merge(make()).select(*self.empty.columns).write.parquet(folder)
+                os.remove(f"{folder}/_SUCCESS")
+            raise Stopped
+        real(self, make, first, after)
+
+    monkeypatch.setattr(Segments, "_write", stopping)
+
+
+def reports(spark, root, name):
+    """Rows of the reports table, as a reader of its segments sees them."""
+    table = Segments(spark, f"{root}/{name}", "part string, vendor string, product string, first_seen timestamp, first_cve_id string", lambda r: r)
+    return sorted(map(tuple, table.read().collect()))
+
+
+@pytest.mark.parametrize("write, inside", [(1, True), (2, False), (4, True)])
+def test_a_stopped_stream_goes_on_as_if_it_had_not_stopped(spark, monkeypatch, write, inside):
+    source = deliveries(spark, tempfile.mkdtemp(prefix="run-"), rows())
+    straight, run = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    wanted = sorted(map(tuple, D.stream_new_products(stream(spark, source), f"{straight}/out", f"{straight}/cp").collect()))
+    with monkeypatch.context() as patch:
+        stop_at(patch, write, inside)
+        with pytest.raises(StreamingQueryException):
+            D.stream_new_products(stream(spark, source), f"{run}/out", f"{run}/cp")
+    got = sorted(map(tuple, D.stream_new_products(stream(spark, source), f"{run}/out", f"{run}/cp").collect()))
+    assert got == wanted and len(wanted) == 2
+    assert reports(spark, f"{run}/out", "new_triples") == reports(spark, f"{straight}/out", "new_triples") == wanted
+
+
+def test_row_counts_are_neither_lost_nor_repeated_after_a_stop(spark, monkeypatch):
+    source, run = deliveries(spark, tempfile.mkdtemp(prefix="run-"), rows()), tempfile.mkdtemp(prefix="run-")
+    with monkeypatch.context() as patch:
+        stop_at(patch, 3, True)
+        with pytest.raises(StreamingQueryException):
+            D.stream_vendor_cve_counts(stream(spark, source), f"{run}/out", f"{run}/cp")
+    assert [tuple(r) for r in D.stream_vendor_cve_counts(stream(spark, source), f"{run}/out", f"{run}/cp").collect()] == [("acme", 3, 5)]
+
+
+def test_merged_segments_hold_what_their_parts_held(spark, monkeypatch):
+    monkeypatch.setattr(segments, "FAN", 2)
+    table = Segments(spark, tempfile.mkdtemp(prefix="run-") + "/t", "k string, n bigint", lambda r: r.groupBy("k").agg(F.sum("n").alias("n")))
+    for step in range(7):
+        table.add(spark.createDataFrame([("all", 1), (str(step), 10)], "k string, n bigint"), step)
+        table.add(spark.createDataFrame([("repeated", 1)], "k string, n bigint"), step)
+    assert table.steps() == 7
+    assert [os.path.basename(f)[:25] for f in table._cover(0, None)[0]] == ["000000000000-000000000004", "000000000004-000000000006", "000000000006-000000000007"]
+    assert {tuple(r) for r in table.merged().collect()} == {("all", 7), *((str(k), 10) for k in range(7))}
+    with pytest.raises(RuntimeError, match="lacks step 7"):
+        table.read(0, 9)
+
+
+def test_tables_of_another_checkpoint_are_refused(spark):
+    source, run = deliveries(spark, tempfile.mkdtemp(prefix="run-"), rows()), tempfile.mkdtemp(prefix="run-")
+    D.stream_latest_items(stream(spark, source), f"{run}/out", f"{run}/cp")
+    with pytest.raises(ValueError, match="another checkpoint"):
+        D.stream_latest_items(stream(spark, source), f"{run}/out", f"{run}/other")

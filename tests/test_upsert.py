@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 import tempfile
 
 import fixtures
@@ -16,3 +17,4 @@ def test_newest_version_wins_whatever_the_arrival_order(spark):
     assert row["last_modified"] == dt.datetime(2023, 1, 4)
     again = upsert_latest(spark, spark.createDataFrame([old, new], CVE_ITEMS), root, "latest").collect()
     assert [tuple(r) for r in again] == [tuple(row)]
+    assert len(os.listdir(f"{root}/latest")) == 1  # neither the older version nor the repeat wrote anything
