@@ -111,12 +111,13 @@ def product_mentions(names: DataFrame) -> DataFrame:
     return per.groupBy(*TRIPLE).agg(F.sum("n").alias("mentions"), F.count(F.lit(1)).alias("cves"))
 
 
-def products_per_feed_year(names: DataFrame) -> DataFrame:
-    """Per yearly feed file: names, distinct triples and distinct vendors."""
+def products_per_feed_year(names: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Per feed file of ``feeds``: names, distinct triples and distinct vendors; all zero where no name loads."""
     per = names.groupBy("feed_name", *TRIPLE).agg(F.count(F.lit(1)).alias("n"))
-    return per.groupBy("feed_name").agg(
+    counts = per.groupBy("feed_name").agg(
         F.sum("n").alias("names"), F.count(F.lit(1)).alias("products"), F.count_distinct("vendor").alias("vendors")
     )
+    return feeds.select("feed_name").distinct().join(counts, "feed_name", "left").fillna(0, ["names", "products", "vendors"])
 
 
 def top_vendors_by_products(cve_catalog: DataFrame, k: int = 20) -> DataFrame:
@@ -143,7 +144,7 @@ def vendor_alias_candidates(cve_names: DataFrame, dict_names: DataFrame) -> Data
     known = dict_names.select("vendor").distinct()
     missing = per.join(known, "vendor", "left_anti")
     stems = F.filter(
-        F.array(*[F.when(F.col("vendor").endswith(s) & (F.length("vendor") > len(s)), F.expr(f"substring(vendor, 1, length(vendor) - {len(s)})")) for s in COMPANY_SUFFIXES]),
+        F.array(*[F.when(F.col("vendor").endswith(s), F.expr(f"substring(vendor, 1, length(vendor) - {len(s)})")) for s in COMPANY_SUFFIXES]),
         lambda x: x.isNotNull(),
     )
     cand = missing.select("vendor", "mentions", F.explode(stems).alias("dict_vendor")).distinct()

@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cpelens.schemas import TRIPLE
+
 #: Size of the hashed feature space.
 FEATURES = 1 << 18
 
@@ -23,9 +25,8 @@ FEATURES = 1 << 18
 #: in any class and a large value would drown the evidence of small classes.
 SMOOTHING = 0.01
 
-#: Share of labelled rows held out for evaluation, and the seed of the split.
-HOLDOUT = 0.2
-SEED = 17
+#: One in so many groups of labelled rows is held out for evaluation.
+HOLDOUT = 5
 
 
 def _pipeline(text: str) -> Pipeline:
@@ -39,11 +40,15 @@ def _pipeline(text: str) -> Pipeline:
 
 
 class Classifier:
-    """A fitted text classifier: ``predict(df)`` adds ``predicted`` and ``probability``."""
+    """A fitted text classifier: ``predict(df)`` adds ``predicted`` and ``probability``.
+
+    Rows that agree in the columns ``group`` are either all trained on or all held out.
+    """
 
-    def __init__(self, labelled: DataFrame, text: str, label: str):
+    def __init__(self, labelled: DataFrame, text: str, label: str, group: list[str]):
         self.text, self.label = text, label
-        train, self.test = labelled.randomSplit([1 - HOLDOUT, HOLDOUT], seed=SEED)
+        held_out = F.pmod(F.xxhash64(*group), F.lit(HOLDOUT)) == 0
+        train, self.test = labelled.where(~held_out), labelled.where(held_out)
         self.indexer = StringIndexer(inputCol=label, outputCol="_label").fit(train)
         self.model = _pipeline(text).fit(self.indexer.transform(train))
         self.decode = IndexToString(inputCol="prediction", outputCol="predicted", labels=self.indexer.labelsArray[0])
@@ -73,16 +78,19 @@ def evaluation(scored: DataFrame, label: str) -> DataFrame:
     return per.unionByName(total)
 
 
-def part_classifier(names: DataFrame) -> tuple[object, DataFrame]:
-    """Predict a name's platform class (a, o, h) from its vendor, product and title.
+def part_classifier(names: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Predict the platform class (a, o, h) of products from vendor, product and title.
 
-    ``names`` holds part, vendor, product and title. Returns the fitted model and
-    the held-out evaluation.
+    ``names`` holds part, vendor, product and title, and trains the model; whole products
+    are held out. ``products`` holds part, vendor and product. Returns these with
+    predicted_part and confidence, and the held-out evaluation.
     """
-    text = F.concat_ws(" ", "vendor", "product", F.coalesce("title", F.lit("")))
-    rows = names.where(F.col("part").isin("a", "o", "h")).select("part", text.alias("text"))
-    clf = Classifier(rows, "text", "part")
-    return clf, clf.held_out()
+    text = F.concat_ws(" ", "vendor", "product", "title").alias("text")
+    rows = names.where(F.col("part").isin("a", "o", "h")).select("part", "vendor", "product", text)
+    clf = Classifier(rows, "text", "part", ["vendor", "product"])
+    pred = clf.predict(products.select(*TRIPLE, F.concat_ws(" ", "vendor", "product").alias("text")))
+    out = pred.select(*TRIPLE, F.col("predicted").alias("predicted_part"), F.array_max(vector_to_array("probability")).alias("confidence"))
+    return out, clf.held_out()
 
 
 def severity_classifier(items: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -95,7 +103,7 @@ def severity_classifier(items: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     text = F.concat_ws(" ", F.coalesce("description", F.lit("")), F.coalesce("platforms", F.lit("")))
     rows = items.select("cve_id", "cvss3_severity", text.alias("text"))
-    clf = Classifier(rows.where(F.col("cvss3_severity").isNotNull()), "text", "cvss3_severity")
+    clf = Classifier(rows.where(F.col("cvss3_severity").isNotNull()), "text", "cvss3_severity", ["cve_id"])
     pred = clf.predict(rows.where(F.col("cvss3_severity").isNull()))
     out = pred.select("cve_id", F.col("predicted").alias("predicted_severity"), F.array_max(vector_to_array("probability")).alias("confidence"))
     return out, clf.held_out()

@@ -22,6 +22,7 @@ the JVM. ``reached_nodes_recursive`` expresses the same walk as a recursive CTE
 
 from __future__ import annotations
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -140,7 +141,7 @@ MATCH_FIELDS = [
 ]
 
 
-_BUILT: dict[tuple[int, str], Column] = {}
+_BUILT: dict[str, tuple[SparkContext, Column]] = {}
 
 
 def walk(tree: str = "nodes_json") -> Column:
@@ -149,12 +150,10 @@ def walk(tree: str = "nodes_json") -> Column:
     The expression is large, and building it costs many calls into the JVM, so it
     is built once per Spark context and column name and reused by every query.
     """
-    from pyspark import SparkContext
-
-    key = (id(SparkContext._active_spark_context), tree)
-    if key not in _BUILT:
-        _BUILT[key] = tree_matches(tree_nodes(F.col(tree)))
-    return _BUILT[key]
+    context = SparkContext._active_spark_context
+    if tree not in _BUILT or _BUILT[tree][0] is not context:
+        _BUILT[tree] = context, tree_matches(tree_nodes(F.col(tree)))
+    return _BUILT[tree][1]
 
 
 def with_matches(items: DataFrame, tree: str = "nodes_json", name: str = "_m") -> DataFrame:

@@ -337,7 +337,8 @@ def cve_product_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def products_per_feed_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per yearly feed file: names, distinct triples and distinct vendors."""
-    return M.products_per_feed_year(N.feed_triples(_items(spark, data_dir), keep=["feed_name"]))
+    items = _items(spark, data_dir)
+    return M.products_per_feed_year(N.feed_triples(items, keep=["feed_name"]), items.where(F.col("feed_name") != I.MODIFIED_FEED))
 
 
 def top_vendors_by_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -581,17 +582,22 @@ def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- learned classifiers
 
 
-def part_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out evaluation of a platform-class classifier trained on dictionary names."""
+def titled_names(dictionary: DataFrame) -> DataFrame:
+    """Title, part, vendor and product of each dictionary name."""
     from cpelens.functions.names import NAME_TOKENS, plain_tokens, triple_columns
-    from cpelens.operators import models
 
-    d = _dictionary(spark, data_dir)
     title = F.get(F.filter("titles", lambda t: t["lang"] == F.lit("en-US")), 0)["text"]
-    values = d.select(title.alias("title"), F.explode("cpe23_attrs").alias("a")).select("title", plain_tokens(F.col("a.value")).alias("t"))
-    names = values.where(F.size("t") >= NAME_TOKENS).select("title", *triple_columns(F.col("t")))
-    _, scores = models.part_classifier(names)
-    return scores
+    values = dictionary.select(title.alias("title"), F.explode("cpe23_attrs").alias("a")).select("title", plain_tokens(F.col("a.value")).alias("t"))
+    return values.where(F.size("t") >= NAME_TOKENS).select("title", *triple_columns(F.col("t")))
+
+
+def part_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Platform class of each feed product, as predicted by a classifier trained on dictionary names."""
+    from cpelens.operators import models
+
+    products = C.catalog(N.feed_triples(_items(spark, data_dir)))
+    predictions, _ = models.part_classifier(titled_names(_dictionary(spark, data_dir)), products)
+    return predictions
 
 
 def severity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -126,8 +126,10 @@ SELECT part, vendor, product, count(*) AS mentions, count(DISTINCT cve_id) AS cv
 """
 
 PRODUCTS_PER_FEED_YEAR = NAME_TABLES + """
-SELECT feed_name, count(*) AS names, count(DISTINCT (part, vendor, product)) AS products, count(DISTINCT vendor) AS vendors
-FROM cve_names GROUP BY feed_name
+SELECT f.feed_name, count(c.feed_name) AS names,
+       count(DISTINCT (part, vendor, product)) FILTER (WHERE c.feed_name IS NOT NULL) AS products, count(DISTINCT vendor) AS vendors
+FROM (SELECT DISTINCT feed_name FROM cve_items WHERE feed_name <> 'nvdcve-1.1-modified.json') f
+LEFT JOIN cve_names c ON c.feed_name = f.feed_name GROUP BY f.feed_name
 """
 
 TOP_VENDORS_BY_PRODUCTS = NAME_TABLES + """

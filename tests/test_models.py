@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from cpelens.operators import catalogs as C
 from cpelens.operators import items as I
 from cpelens.operators import models
 from cpelens.operators import names as N
@@ -10,10 +11,13 @@ from cpelens.plans import queries as Q
 
 def test_part_classifier_beats_the_majority_class(spark, data_root):
     d = f"{data_root}/sf0.01"
-    scores = {r["cls"]: r for r in Q.part_classifier(spark, d).collect()}
+    products = C.catalog(N.feed_triples(Q._items(spark, d)))
+    predicted, held_out = models.part_classifier(Q.titled_names(Q._dictionary(spark, d)), products)
+    scores = {r["cls"]: r for r in held_out.collect()}
     overall = scores["all"]
     majority = max(r["rows"] for c, r in scores.items() if c != "all") / overall["rows"]
     assert overall["recall"] >= 0.9 and overall["recall"] > majority
+    assert predicted.count() == products.count() and predicted.where("predicted_part NOT IN ('a', 'o', 'h')").isEmpty()
 
 
 def test_severity_classifier_predicts_every_unscored_item(spark, data_root):
