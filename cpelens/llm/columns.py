@@ -36,10 +36,26 @@ def fresh(df: DataFrame, name: str) -> str:
     return name
 
 
+def _frugal(function: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``function`` with Arrow's free memory given back after each batch: a worker outlives its task and would keep it."""
+
+    def given(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch
+            del batch
+            pa.default_memory_pool().release_unused()
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(given(batches))
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def in_batches(df: DataFrame, function: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """``df.mapInArrow`` whose workers can import this package from where the calling program did."""
     environment = df.sparkSession.sparkContext.environment
     root, path = str(Path(__file__).parents[2]), environment.get("PYTHONPATH", "")
     if root not in path.split(os.pathsep):
         environment["PYTHONPATH"] = os.pathsep.join(filter(None, [root, path]))
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(_frugal(function), schema)
