@@ -16,8 +16,8 @@ from functools import lru_cache
 import numpy as np
 import tiktoken
 
-#: Pieces that a worker remembers, some 80 MB.
-CACHED = 400_000
+#: Pieces that a worker remembers, some 20 MB.
+CACHED = 100_000
 
 #: The public split pattern of byte-level BPE vocabularies of this kind.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
