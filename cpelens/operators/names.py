@@ -165,6 +165,31 @@ def feed_quarantine(items: DataFrame, walked: DataFrame | None = None) -> DataFr
     return w.select("cve_id", "feed_name", F.inline(records))
 
 
+def load_audit(items: DataFrame) -> DataFrame:
+    """What became of the distinct yearly items: feed_name, outcome, items, names, short_names.
+
+    The outcome is the first that applies of ``nodes_missing``, ``nodes_invalid`` (broken
+    JSON, nested too deep, or no array), ``match_without_uri``, ``without_names`` (no match
+    reached) and ``loaded``. ``names`` counts the names loaded, ``short_names`` those under
+    thirteen tokens, which are not; both are 0 for items that are not loaded.
+    """
+    outcome = (
+        F.when(F.col("_null"), "nodes_missing")
+        .when(F.col("_bad"), "nodes_invalid")
+        .when(F.exists("_m", lambda x: ~x["uri_ok"]), "match_without_uri")
+        .when(F.size("_m") == 0, "without_names")
+        .otherwise("loaded")
+    )
+    short = F.size(F.filter("_m", lambda x: F.size(plain_tokens(x["uri"])) < NAME_TOKENS))
+    rows = walked_yearly(items).select("feed_name", outcome.alias("outcome"), F.size("_m").alias("reached"), short.alias("short"))
+    loaded = F.col("outcome") == "loaded"
+    return rows.groupBy("feed_name", "outcome").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.sum(F.when(loaded, F.col("reached") - F.col("short")).otherwise(0)).alias("names"),
+        F.sum(F.when(loaded, F.col("short")).otherwise(0)).alias("short_names"),
+    )
+
+
 #: Item columns the current-mention views carry along with each name.
 MENTION_ITEM_COLUMNS = [
     "published",

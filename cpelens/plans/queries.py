@@ -63,6 +63,11 @@ def ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.ingest(spark, data_dir, warehouse_for(spark, data_dir, "ingest"))
 
 
+def feed_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items of each yearly feed by what became of them: loaded, without names, or set aside and why."""
+    return N.load_audit(_items(spark, data_dir))
+
+
 def append_feed_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every feed year one at a time (a year loaded again replaces its rows)."""
     prepare(spark)
