@@ -11,10 +11,13 @@ from __future__ import annotations
 
 import base64
 import bz2
+import codecs
 import lzma
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -32,24 +35,48 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"\\[ux]([0-9A-Fa-f]+)")
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Base64 digits, also on several lines.
+BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:[ \t\r]*\n[ \t]*[A-Za-z0-9+/_-]+)*={0,2}")
+PIECE = re.compile(r"[A-Za-z0-9+]*[/_-]|[A-Za-z0-9+]+")
+#: How compressed data begins in base64.
+ZIPPED = re.compile(r"H4s|e[A-P]|Qlpo|/Td6WFoA")
+#: No secret, encoded or not, is shorter than this.
+READABLE = re.compile(rb"[\t\n\r -~]{14}")
+UTF8 = codecs.getincrementaldecoder("utf-8")
 
 #: Decompressed data is scanned in blocks of this many bytes that overlap by the second figure, however far it expands.
 BLOCK, SHARED = 1 << 24, 1 << 12
 
 
+class Part(NamedTuple):
+    """Where the characters of a layer from ``at`` on come from: one by one from ``start`` on if ``plain``, else all from the same place."""
+
+    at: int
+    start: int
+    end: int
+    plain: bool = False
+
+
 class Layer(NamedTuple):
-    """Decoded text, and for each character where it comes from in the original; one place for all if they can't be told apart."""
+    """Decoded text, and its parts in order of their place in it."""
 
     text: str
-    places: list[tuple[int, int]] | tuple[int, int] | None
+    parts: list[Part]
+
+    def part(self, at: int) -> int:
+        return bisect_right(self.parts, at, key=lambda p: p.at) - 1
 
     def place(self, start: int, end: int) -> tuple[int, int]:
-        if self.places is None:
-            return start, end
-        if isinstance(self.places, tuple):
-            return self.places
-        return self.places[start][0], self.places[end - 1][1]
+        """Where characters come from in the original text."""
+        first, last = self.parts[self.part(start)], self.parts[self.part(max(start, end - 1))]
+        return first.start + (start - first.at) * first.plain, last.start + end - last.at if last.plain else last.end
+
+    def moved(self, start: int, end: int, to: int) -> list[Part]:
+        """The parts of some of the characters, as they are in a layer that has these from ``to`` on."""
+        if start == end:
+            return []
+        held = self.parts[self.part(start) : self.part(end - 1) + 1]
+        return [Part(to + max(0, p.at - start), p.start + max(0, start - p.at) * p.plain, p.end, p.plain) for p in held]
 
 
 def secrets_in(text: str) -> list[Span]:
@@ -77,25 +104,27 @@ def _from_unicode(run: str) -> list[tuple[str, int]]:
     return out
 
 
+def _without(pattern: re.Pattern, decode: Callable[[str], list[tuple[str, int]]], layer: Layer, start: int, end: int) -> Layer:
+    """A stretch of a layer as it reads without its escapes."""
+    chars, parts, size, at = [], [], 0, start
+    for run in pattern.finditer(layer.text, start, end):
+        chars.append(layer.text[at : run.start()])
+        parts += layer.moved(at, run.start(), size)
+        size, at = size + run.start() - at, run.start()
+        for char, width in decode(run[0]):
+            chars.append(char)
+            parts.append(Part(size, *layer.place(at, at + width)))
+            size, at = size + 1, at + width
+    return Layer("".join([*chars, layer.text[at:end]]), parts + layer.moved(at, end, size))
+
+
 def _unescaped(layer: Layer) -> Iterator[Layer]:
     """Each word with escapes, as it reads without them."""
     for pattern, decode in ((URL, _from_url), (UNICODE, _from_unicode)):
-        if not pattern.search(layer.text):
-            continue
-        for word in re.finditer(r"\S+", layer.text):
-            at, chars, places = word.start(), [], []
-            for run in pattern.finditer(layer.text, *word.span()):
-                chars += layer.text[at : run.start()]
-                places += [layer.place(i, i + 1) for i in range(at, run.start())]
-                at = run.start()
-                for char, width in decode(run[0]):
-                    chars.append(char)
-                    places.append(layer.place(at, at + width))
-                    at += width
-            if chars or at > word.start():
-                chars += layer.text[at : word.end()]
-                places += [layer.place(i, i + 1) for i in range(at, word.end())]
-                yield Layer("".join(chars), places)
+        if pattern.search(layer.text):
+            for word in re.finditer(r"\S+", layer.text):
+                if pattern.search(layer.text, *word.span()):
+                    yield _without(pattern, decode, layer, *word.span())
 
 
 def _blocks(data: bytes) -> Iterator[bytes]:
@@ -116,13 +145,29 @@ def _blocks(data: bytes) -> Iterator[bytes]:
         return
 
 
+def _length(data: bytes) -> int:
+    """Bytes of compressed data up to its end, without what follows."""
+    tool = bz2.BZ2Decompressor() if data[:3] == b"BZh" else lzma.LZMADecompressor() if data[:1] == b"\xfd" else zlib.decompressobj(zlib.MAX_WBITS | 32)
+    try:
+        for at in range(0, len(data), SHARED):
+            tool.decompress(data[at : at + SHARED])
+            if tool.eof:
+                return min(len(data), at + SHARED) - len(tool.unused_data)
+    except (zlib.error, OSError, lzma.LZMAError):
+        pass
+    return len(data)
+
+
+def _zipped(data: bytes) -> bool:
+    return data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0) or data[:3] == b"BZh" or data[:6] == b"\xfd7zXZ\x00"
+
+
 def _expanded(data: bytes) -> Iterator[bytes]:
     """The data itself, or what it holds if it is compressed, once or several times over.
 
     Of compressed data inside other compressed data, the first block is followed.
     """
-    zipped = data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0)
-    if not zipped and data[:3] != b"BZh" and data[:6] != b"\xfd7zXZ\x00":
+    if not _zipped(data):
         yield data
         return
     kept = b""
@@ -131,21 +176,63 @@ def _expanded(data: bytes) -> Iterator[bytes]:
         kept = block[-SHARED:]
 
 
+def _bytes(digits: str) -> bytes:
+    """What base64 digits stand for; a last one that makes no byte is left out."""
+    digits = digits[:-1] if len(digits) % 4 == 1 else digits
+    return base64.b64decode(digits + "=" * (-len(digits) % 4))
+
+
+def _in_step(layer: Layer, pieces: list[tuple[int, int]], at: list[int], data: bytes) -> Layer:
+    """The text of base64 data, each character with the stretch of readable pieces on its line.
+
+    ``at`` counts the digits before each piece and, last, all digits.
+    """
+    decoder, chars, stretches, size, readable = UTF8("replace"), [], [], 0, False
+    for k, (start, end) in enumerate(pieces):
+        low, high = (-(-3 * (n - at[0]) // 4) for n in at[k : k + 2])
+        text = decoder.decode(data[low:high], k == len(pieces) - 1)
+        before, readable = readable, text.count("\ufffd") * 20 <= len(text)
+        joined = k > 0 and pieces[k - 1][1] == start
+        if joined and before and readable:
+            stretches[-1][2] = end
+        else:
+            if joined and before:
+                stretches[-1][2] -= 1  # the separator
+            stretches.append([size, start, end])
+        chars.append(text)
+        size += len(text)
+    return Layer("".join(chars), [Part(n, *layer.place(start, end)) for n, start, end in stretches])
+
+
 def _decoded(layer: Layer) -> Iterator[Layer]:
-    """Each base64 word that holds text, or compressed text."""
-    for word in BASE64.finditer(layer.text):
-        digits = word[0].rstrip("=").translate({ord("-"): "+", ord("_"): "/"})
-        if len(digits) % 4 == 1:
-            continue
-        for block in _expanded(base64.b64decode(digits + "=" * (-len(digits) % 4))):
-            text = block.decode("utf-8", "replace")
-            if text.count("�") * 20 <= len(text):
-                yield Layer(text, layer.place(*word.span()))
+    """What base64 in a layer holds, as text or compressed.
+
+    Lines that follow each other are read as one. Data may begin with any line, and after
+    any ``/``, ``-`` or ``_``, since these also separate it from a path or a prefix. Data that
+    begin a multiple of four digits apart are in step, so four readings show them all.
+    """
+    for run in BASE64.finditer(layer.text):
+        pieces = [m.span() for m in PIECE.finditer(layer.text, *run.span())]
+        digits = "".join([layer.text[a:b] for a, b in pieces]).translate({ord("-"): "+", ord("_"): "/"})
+        at = [0, *accumulate(b - a for a, b in pieces)]
+        pieces[-1] = pieces[-1][0], run.end()
+        for k in {n % 4: k for k, n in reversed([*enumerate(at[:-1])])}.values():
+            data = _bytes(digits[at[k] :])
+            if READABLE.search(data):
+                yield _in_step(layer, pieces[k:], at[k:], data)
+        for k, n in enumerate(at[:-1]):
+            if ZIPPED.match(digits, n) and _zipped(_bytes(digits[n : n + 8])):
+                data = _bytes(digits[n:])
+                last = bisect_left(at, n + -(-4 * _length(data) // 3), k + 1) - 1
+                place = layer.place(pieces[k][0], pieces[last][1])
+                for block in _expanded(data):
+                    if READABLE.search(block):
+                        yield Layer(block.decode("utf-8", "replace"), [Part(0, *place)])
 
 
 def scan_text(text: str) -> list[Span]:
     """All secrets of a text: the base patterns' own, and those under encodings that no secret of their kind overlaps yet."""
-    found, work, seen = secrets_in(text), [Layer(text, None)], set()
+    found, work, seen = secrets_in(text), [Layer(text, [Part(0, 0, len(text), True)])], set()
     while work:
         layer = work.pop()
         for inner in (*_unescaped(layer), *_decoded(layer)):

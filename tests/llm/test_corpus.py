@@ -196,6 +196,25 @@ def test_secrets_under_encodings():
     assert secrets.scan_text("token = short, %zz " + "A" * 31) == []
 
 
+def test_secrets_in_wrapped_base64():
+    """The passwords and the text around them are made up for the test."""
+    prose = " ".join(made_up(3)).encode()
+    for data in (prose[:50] + b" password=hunter2hunter2 " + prose, gzip.compress(prose + b" password=hunter2hunter2")):
+        for end in ("\n", "\r\n  "):
+            wrapped = base64.encodebytes(data).decode().strip().replace("\n", end)
+            (found,) = secrets.scan_text(f"key: {wrapped}\nThe end")
+            lines = wrapped if data[:1] == b"\x1f" else end.join(wrapped.split(end)[:2])
+            assert found == Span("assign", 5, 5 + len(lines), False)
+
+
+def test_secrets_after_separators():
+    """The password is made up for the test."""
+    for data in (b"password=hunter2hunter2x", gzip.compress(b"password=hunter2hunter2")):
+        coded = base64.urlsafe_b64encode(data).decode()
+        for before in ("/v1/", "/v12/", "/v123/", "/v1234/", "id-", "key_", "a/b-c_"):
+            assert secrets.scan_text(f"{before}{coded}") == [Span("assign", len(before), len(before) + len(coded), False)]
+
+
 @pytest.mark.parametrize("rule", ["first", "last"])
 def test_line_tokens(docs, rule):
     plain = Tokenizer.from_file(default_path())
