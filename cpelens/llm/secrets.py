@@ -104,10 +104,10 @@ def _from_unicode(run: str) -> list[tuple[str, int]]:
     return out
 
 
-def _without(pattern: re.Pattern, decode: Callable[[str], list[tuple[str, int]]], layer: Layer, start: int, end: int) -> Layer:
-    """A stretch of a layer as it reads without its escapes."""
-    chars, parts, size, at = [], [], 0, start
-    for run in pattern.finditer(layer.text, start, end):
+def _without(pattern: re.Pattern, decode: Callable[[str], list[tuple[str, int]]], layer: Layer) -> Layer:
+    """A layer as it reads without its escapes."""
+    chars, parts, size, at = [], [], 0, 0
+    for run in pattern.finditer(layer.text):
         chars.append(layer.text[at : run.start()])
         parts += layer.moved(at, run.start(), size)
         size, at = size + run.start() - at, run.start()
@@ -115,16 +115,14 @@ def _without(pattern: re.Pattern, decode: Callable[[str], list[tuple[str, int]]]
             chars.append(char)
             parts.append(Part(size, *layer.place(at, at + width)))
             size, at = size + 1, at + width
-    return Layer("".join([*chars, layer.text[at:end]]), parts + layer.moved(at, end, size))
+    return Layer("".join([*chars, layer.text[at:]]), parts + layer.moved(at, len(layer.text), size))
 
 
 def _unescaped(layer: Layer) -> Iterator[Layer]:
-    """Each word with escapes, as it reads without them."""
+    """The whole layer without its escapes of each kind, so that a key and its value stay together."""
     for pattern, decode in ((URL, _from_url), (UNICODE, _from_unicode)):
         if pattern.search(layer.text):
-            for word in re.finditer(r"\S+", layer.text):
-                if pattern.search(layer.text, *word.span()):
-                    yield _without(pattern, decode, layer, *word.span())
+            yield _without(pattern, decode, layer)
 
 
 def _blocks(data: bytes) -> Iterator[bytes]:

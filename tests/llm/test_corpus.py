@@ -207,6 +207,13 @@ def test_secrets_in_wrapped_base64():
             assert found == Span("assign", 5, 5 + len(lines), False)
 
 
+def test_secrets_with_escapes_and_spaces():
+    """The passwords are made up for the test."""
+    quote = chr(92) + "u0022"
+    for hidden in (f"password{quote}: {quote}hunter2hunter2", "password%3D hunter2hunter2", "password%253A%20 hunter2hunter2"):
+        assert secrets.scan_text(f"é%20{hidden}{quote} z") == [Span("assign", 4, 4 + len(hidden), False)]
+
+
 def test_secrets_after_separators():
     """The password is made up for the test."""
     for data in (b"password=hunter2hunter2x", gzip.compress(b"password=hunter2hunter2")):
