@@ -181,14 +181,15 @@ def _apart(text: str, span: Span) -> bool:
 
 
 def spans_of(texts: list[str | None], model: Tagger | None) -> list[list[Span]]:
-    """Personal data of each text: the patterns' matches, and what the tagger is sure of and no pattern has judged."""
+    """Personal data of each text: the patterns' matches, and what the tagger is sure of and no pattern has taken or ruled out."""
     marked = [t if t and MARK.search(t) else "" for t in texts]
     judged = [matches(t) if t else ([], []) for t in marked]
     tagged = _tagged(marked, model) if model else [[] for _ in texts]
     out = []
     for text, (good, failed), seen in zip(marked, judged, tagged, strict=True):
-        taken = sorted(good + [f for f in failed if f.end - f.start > 7], key=lambda s: s.start)
-        added = [s for weight, s in reconcile(seen) if weight >= SURE and MARK.search(text, s.start, s.end) and _apart(text, s) and not any(overlap(s, t) for t in taken)]
+        # A failed check tells only that a span is not of that kind: a national phone number is no card.
+        free = [s for weight, s in reconcile(seen) if weight >= SURE and MARK.search(text, s.start, s.end) and _apart(text, s)]
+        added = [s for s in free if not any(overlap(s, t) for t in good) and not any(s.kind == f.kind and f.end - f.start > 7 and overlap(s, f) for f in failed)]
         out.append(in_order(good + added, KINDS))
     return out
 

@@ -164,6 +164,26 @@ def test_tagger_on_held_out_texts(spark):
     assert right >= 54
 
 
+def test_national_phone_numbers_are_redacted(spark):
+    """Made-up numbers: the tagger learns from those with a country code and must find others without one."""
+    draw = random.Random(2)
+    forms = ("({}) {}-{}", "{}-{}-{}")
+
+    def text(form, code=""):
+        before, after = " ".join(draw.choices(WORDS, k=8)), " ".join(draw.choices(WORDS, k=8))
+        value = code + form.format(draw.randint(200, 999), draw.randint(100, 999), draw.randint(1000, 9999))
+        return f"{before} {value} {after} {draw.randint(1900, 2020)}", value
+
+    seen = spark.createDataFrame([(text(forms[k % 2], "+1 ")[0],) for k in range(400)], "text string")
+    model = personal.train(personal.label(seen))
+    held_out = [text(forms[k % 2]) for k in range(60)]
+    found = personal.spans_of([t for t, _ in held_out], model)
+    right = [[(s.kind, t[s.start : s.end]) for s in spans] == [("phone", value)] for (t, value), spans in zip(held_out, found, strict=True)]
+    assert sum(right) >= 54
+    clean = personal.redact(spark.createDataFrame([(t,) for t, _ in held_out], "text string"), model).collect()
+    assert [r["text"] for r, good in zip(clean, right, strict=True) if good] == [t.replace(value, "[PHONE]") for (t, value), good in zip(held_out, right, strict=True) if good]
+
+
 def test_overlapping_windows_are_reconciled():
     whole, cut, other = Span("email", 10, 40, False), Span("email", 10, 25, False), Span("phone", 41, 50, False)
     assert [s for _, s in personal.reconcile([(0.5, cut), (0.9, whole), (0.9, other), (0.9, whole)])] == [whole, other]
