@@ -36,6 +36,11 @@ ENDED_BY = {
     "option": ({"option"}, {"select"}),
     "body": ({"head"}, {"html"}),
 }
+#: What may stand in a head; anything else ends it.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
+SECTIONS = {"thead", "tbody", "tfoot"}
+#: Parts of a table, and the elements that hold them; others that are open in between end there.
+HELD_BY = dict.fromkeys(("td", "th"), {"tr", "table"} | SECTIONS) | {"tr": {"table"} | SECTIONS} | dict.fromkeys(("caption", *SECTIONS), {"table"})
 #: Elements nested deeper are kept side by side at this depth.
 DEEPEST = 150
 #: A table column is padded to its widest cell, up to this width.
@@ -66,11 +71,25 @@ class _Builder(HTMLParser):
             if self.open[at].tag in within:
                 return
 
+    def _back_to_table(self, tag: str) -> None:
+        """Ends what can't hold a part of a table, and opens the row that a cell implies."""
+        at = next((k for k in range(len(self.open) - 1, 0, -1) if self.open[k].tag in HELD_BY[tag]), None)
+        if at is None:
+            return
+        del self.open[at + 1 :]
+        if tag in ("td", "th") and self.open[at].tag != "tr" and len(self.open) < DEEPEST:
+            self.open.append(Element("tr", {}))
+            self.open[at].children.append(self.open[-1])
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD and tag != "html":
+            self.open.pop()
         if tag in ENDED_BY:
             self._end(*ENDED_BY[tag])
         if tag in BLOCKS:
             self._end({"p"}, {"table", "td", "th", "li", "blockquote", "div", "button"})
+        if tag in HELD_BY:
+            self._back_to_table(tag)
         if tag == "html":
             return
         element = Element(tag, dict(attrs))
@@ -85,23 +104,40 @@ class _Builder(HTMLParser):
         self._end({tag}, {"table"} if tag not in ("table", "body", "html") else set())
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
+            self.open.pop()
         self.open[-1].children.append(data)
 
 
 def _table(node: Element) -> list[str]:
-    """Rows with their cells in columns; a cell of several lines makes its row as high."""
-    rows, waiting, lines = [], [node], []
-    while waiting:
-        part = waiting.pop(0)
+    """Rows with their cells in columns; a cell of several lines makes its row as high.
+
+    What stands in the table but in no cell or caption comes before it, as browsers show it.
+    """
+    rows, stray, lines = [], Element("div", {}), []
+
+    def walk(part: Element) -> None:
         for child in part.children:
-            if not isinstance(child, Element) or not child.seen():
+            if isinstance(child, str):
+                stray.children.append(child)
+            elif not child.seen():
                 continue
-            if child.tag == "tr":
-                rows.append([_lines(c) for c in child.children if isinstance(c, Element) and c.tag in ("td", "th") and c.seen()])
-            elif child.tag in ("thead", "tbody", "tfoot"):
-                waiting.append(child)
+            elif child.tag in ("td", "th"):
+                if part.tag != "tr":
+                    rows.append([])
+                rows[-1].append(_lines(child))
+            elif child.tag == "tr" or child.tag in SECTIONS:
+                if child.tag == "tr":
+                    rows.append([])
+                walk(child)
+            elif child.tag == "caption":
+                lines.extend(_lines(child))
             else:
-                lines += _lines(child)
+                stray.children.append(child)
+
+    walk(node)
+    before = _lines(stray)
+    lines = [*before, "", *lines] if before else lines
     widths = [min(WIDEST, max((len(line) for row in rows if at < len(row) for line in row[at]), default=0)) for at in range(max(map(len, rows), default=0))]
     for row in rows:
         for k in range(max(map(len, row), default=0)):

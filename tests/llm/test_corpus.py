@@ -59,6 +59,17 @@ def test_page_layout():
     assert pages.visible_text("<div>" * 3000 + "deep") == "deep"
 
 
+def test_pages_without_head_end():
+    for start in ("<html><head><title>t</title>", "<head><meta charset=utf-8>\n<style>p {}</style>", "<head></head>", "<head><script>x</script><body>"):
+        assert pages.visible_text(f"{start}<p>Hello") == pages.visible_text(f"{start} Hello") == "Hello"
+    assert pages.visible_text("<head><title>t</title> <link rel=x></head>") == ""
+
+
+def test_text_between_table_cells():
+    assert pages.visible_text("<table>one <b>two</b><caption>Cap</caption><tr>three<td>a<td>b<tr><form><td>c</form><td>d</table>e") == "one twothree\n\nCap\na  b\nc  d\n\ne"
+    assert pages.visible_text("<table><tbody><tr><td>a</tbody><td>b<td>c<tr><div>x</div><td>d</table>") == "x\n\na\nb  c\nd"
+
+
 @pytest.mark.parametrize("distance", [2, 3])
 def test_near_duplicate_groups(docs, distance):
     found = simhash.near_duplicates(docs, distance=distance).collect()
