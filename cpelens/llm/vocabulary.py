@@ -42,8 +42,9 @@ class Vocabulary:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        byte_of, special = _byte_of(), {t["content"] for t in spec.get("added_tokens", [])}
-        ranks = {bytes(byte_of[c] for c in token): k for token, k in spec["model"]["vocab"].items() if token not in special}
+        byte_of, self._added = _byte_of(), {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+        self._add = re.compile("|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) or "(?!)")
+        ranks = {bytes(byte_of[c] for c in token): k for token, k in spec["model"]["vocab"].items() if token not in self._added}
         self._encode = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self._begun = {k: sum((b & 0xC0) != 0x80 for b in token) for token, k in ranks.items()}
         self._known_ids: dict[str, bytes] = {}
@@ -77,13 +78,21 @@ class Vocabulary:
         get = known.get
         return of(first) + b"".join([get(piece) or new(piece) for piece in rest])
 
+    def _encoded(self, text: str, known: dict[str, bytes], of: Callable[[str], bytes], added: Callable[[str], int]) -> bytes:
+        """The text between added tokens ``_joined``, each part for itself, and what ``added`` gives for each of these tokens."""
+        out, at = [], 0
+        for m in self._add.finditer(text):
+            out += [self._joined(text[at : m.start()], known, of), array("I", [added(m[0])]).tobytes()]
+            at = m.end()
+        return b"".join([*out, self._joined(text[at:], known, of)])
+
     def ids(self, text: str) -> bytes:
-        """The text's token ids as little-endian unsigned 32-bit integers; special tokens in it are ordinary text."""
-        return self._joined(text, self._known_ids, self._ids_of)
+        """The text's token ids as little-endian unsigned 32-bit integers; the file's added tokens have their own."""
+        return self._encoded(text, self._known_ids, self._ids_of, self._added.__getitem__)
 
     def widths(self, text: str) -> np.ndarray:
         """How many characters begin in each token; 0 for one that only continues a character."""
-        return np.frombuffer(self._joined(text, self._known_widths, self._widths_of), np.uint32)
+        return np.frombuffer(self._encoded(text, self._known_widths, self._widths_of, len), np.uint32)
 
 
 @lru_cache(maxsize=2)

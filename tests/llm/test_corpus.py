@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from cpelens.llm import attribution, licences, mixing, nearest, packing, pages, personal, quality, queries, secrets, simhash
 from cpelens.llm.spans import Span
-from cpelens.llm.vocabulary import default_path
+from cpelens.llm.vocabulary import Vocabulary, default_path
 
 WORDS = "the of and to in river stone light cloud garden winter paper music window table green silver quiet morning".split()
 
@@ -263,6 +263,16 @@ def test_line_tokens(docs, rule):
         assert (r["tokens"], r["doc_tokens"]) == (sum(r["start"] <= p < r["end"] for p in place), len(spans))
 
 
+def test_added_tokens_in_texts():
+    plain, vocab = Tokenizer.from_file(default_path()), Vocabulary(default_path())
+    end = "<|endoftext|>"
+    for text in (end, f"one {end} two", f"é{end}{end}\n\n{end}  three", f"a  {end}b <|endoftext|", f"{end} "):
+        coded = plain.encode(text, add_special_tokens=False)
+        assert np.frombuffer(vocab.ids(text), "<u4").tolist() == coded.ids
+        assert vocab.widths(text).sum() == len(text) and vocab.widths(text).size == len(coded.ids)
+    assert np.frombuffer(vocab.ids(end), "<u4").tolist() == [plain.token_to_id(end)]
+
+
 def test_source_mix_meets_its_targets(docs):
     rows = mixing.mix(docs).collect()
     assert len(rows) == docs.count() and mixing.mix(docs).select("doc_id", "copies").collect() == [(r["doc_id"], r["copies"]) for r in rows]
