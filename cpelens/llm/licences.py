@@ -8,7 +8,9 @@ notice lines that name a licence.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +28,8 @@ EQUIVALENT = (
     ("version ", "v"),
 )
 
-#: Public licences: short ones whole, and the notices by which longer ones are applied.
-KNOWN = (
+#: Notices by which public licences are applied.
+NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\");"),
     ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
@@ -44,37 +46,57 @@ KNOWN = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC0-1.0", "Licensed under CC0 1.0."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    (
-        "MIT",
-        """MIT License
-
-        Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-        documentation files (the "Software"), to deal in the Software without restriction, including without limitation
-        the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and
-        to permit persons to whom the Software is furnished to do so, subject to the following conditions:
-
-        The above copyright notice and this permission notice shall be included in all copies or substantial portions of
-        the Software.
-
-        THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO
-        THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
-        AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF
-        CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS
-        IN THE SOFTWARE.""",
-    ),
-    (
-        "ISC",
-        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
-        granted, provided that the above copyright notice and this permission notice appear in all copies.
-
-        THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
-        IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
-        INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER
-        IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
-        PERFORMANCE OF THIS SOFTWARE.""",
-    ),
 )
 
+#: Licences known by their full text, each a file, with the titles that people put above it.
+TITLES = {
+    "Apache-2.0": (),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The BSD 2-Clause License", "BSD License", "Simplified BSD License", "BSD 2-Clause \"Simplified\" License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The BSD 3-Clause License", "BSD License", "New BSD License", "BSD 3-Clause \"New\" or \"Revised\" License"),
+    "BSL-1.0": (),
+    "CC0-1.0": (),
+    "GPL-2.0": (),
+    "GPL-3.0": (),
+    "ISC": ("ISC License", "The ISC License", "ISC License (ISC)"),
+    "LGPL-2.1": (),
+    "LGPL-3.0": (),
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"),
+    "MPL-2.0": (),
+    "Unlicense": ("The Unlicense", "Unlicense"),
+    "Zlib": ("zlib License", "The zlib License", "The zlib/libpng License"),
+}
+
+#: Passages that differ between published copies of one text; in any copy, all of a row's are as they stand or as replaced.
+COPIES = (
+    ((r"(?m)^ *Copyright [\[{].*$", ""),),
+    ((r"51 Franklin Street, Fifth Floor, Boston, MA +02110-1301", "59 Temple Place, Suite 330, Boston, MA 02111-1307"),),
+    ((r"51 Franklin St(reet)?, Fifth Floor, Boston, MA +02110-1301 +USA(?=\n Everyone)", "<https://fsf.org/>"), (r"write to the Free Software\s+Foundation, Inc\.,\s+51 Franklin[^.]*", "see <https://www.gnu.org/licenses/>")),
+    ((r"licenses/why-not-lgpl", "philosophy/why-not-lgpl"),),
+    ((r"(?m)^[1-3]\. ", "* "),),
+    ((r"COPYRIGHT HOLDERS AND CONTRIBUTORS", "REGENTS AND CONTRIBUTORS"), (r"COPYRIGHT\s+HOLDER OR CONTRIBUTORS", "REGENTS OR CONTRIBUTORS"), (r"name of the copyright holder", "name of the University")),
+)
+TERMS_END = "END OF TERMS AND CONDITIONS"
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """``(licence, text)`` of every known full text, in each form in which it is published.
+
+    A text comes with or without a title, with "All rights reserved" or not, with or without
+    the advice after its terms, and on one line, where a copyright notice can't be told apart.
+    """
+    out = []
+    for licence, titles in TITLES.items():
+        body = (files("cpelens.llm") / "licence_texts" / f"{licence}.txt").read_text(encoding="utf-8")
+        copies = [body] + [reduce(lambda t, r: re.sub(*r, t), row, body) for row in COPIES]
+        terms = [t.partition(TERMS_END)[0] for t in copies]
+        copies += [part for t in terms for part in (t, t + TERMS_END)] if TERMS_END in body else []
+        for copy in dict.fromkeys(copies):
+            for title in ("", *titles):
+                for rights in ("", "All rights reserved.") if titles else ("",):
+                    text = f"{title}\n{rights}\n{copy}"
+                    out += [(licence, " ".join(text.split())), (licence, text)]
+    return out
+
 
 def canonical(text: Column) -> Column:
     """Lower case, without copyright lines and punctuation, one spelling for each word, single spaces."""
@@ -87,25 +109,29 @@ def digest(text: Column) -> Column:
     return F.sha2(canonical(text), 256)
 
 
+#: All known texts.
+KNOWN = (*NOTICES, *full_texts())
+
+
 def known_licences(spark: SparkSession, texts: tuple[tuple[str, str], ...] = KNOWN) -> DataFrame:
     """``(digest, licence)`` of the given licence texts, one row for each digest."""
     return spark.createDataFrame(list(texts), "licence string, text string").groupBy(digest(F.col("text")).alias("digest")).agg(F.min("licence").alias("licence"))
 
 
-def scan(docs: DataFrame, known: DataFrame | None = None, text: str = "text", doc_id: str = "doc_id", longest_line: int = 400) -> DataFrame:
-    """Licences found in each document: one row per whole text, and one per line that is a known notice.
+def scan(docs: DataFrame, known: DataFrame | None = None, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """Licences found in each document: one row per whole text, and one per line that is a known notice or licence.
 
     ``line`` is 0 for the whole text, whose digest is always given, with a null licence if
-    it is unknown, and the line's number from 1 for a notice. Lines beyond ``longest_line``
-    characters are longer than any known notice and not looked up alone. Null and empty
-    texts have the digest of the empty text. Give ``known`` only as a table small enough
+    it is unknown, and the line's number from 1 for a notice. A line may be
+    of any length, since full licences also stand on one. Null and empty texts have the
+    digest of the empty text. Give ``known`` only as a table small enough
     to send to every task; the built-in one has a fixed size.
     """
     known = known_licences(docs.sparkSession) if known is None else known
     whole = F.coalesce(F.col(text), F.lit(""))
-    # A notice holds one of these words, whatever its spelling.
-    hint = r"(?i)licen[cs]e|spdx|creative commons|public domain"
-    lines = F.filter(F.transform(F.split(whole, "\n"), lambda line, k: F.struct((k + 1).alias("line"), line.alias("text"))), lambda e: (F.length(e["text"]) <= longest_line) & e["text"].rlike(hint))
+    # A notice or licence holds one of these words, whatever its spelling.
+    hint = r"(?i)licen[cs]e|spdx|creative commons|public domain|warrant"
+    lines = F.filter(F.transform(F.split(whole, "\n"), lambda line, k: F.struct((k + 1).alias("line"), line.alias("text"))), lambda e: e["text"].rlike(hint))
     units = F.when(whole.rlike(hint), F.concat(F.array(F.struct(F.lit(0).alias("line"), whole.alias("text"))), lines)).otherwise(F.array(F.struct(F.lit(0).alias("line"), whole.alias("text"))))
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.explode(units).alias("unit"))
     rows = rows.select("doc_id", F.col("unit.line").alias("line"), digest(F.col("unit.text")).alias("digest"))

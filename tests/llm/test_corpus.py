@@ -6,6 +6,7 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -214,6 +215,20 @@ def test_licence_digests(spark):
     assert {(r["doc_id"], r["line"], r["licence"]) for r in found} == {(1, 0, "ISC"), (2, 0, None), (2, 2, "Apache-2.0"), (3, 0, None), (4, 0, None)}
 
 
+def test_full_licence_texts(spark):
+    """Each known text under a made-up copyright line, and on one line of a larger document."""
+    bodies = {name: (files("cpelens.llm") / "licence_texts" / f"{name}.txt").read_text() for name in licences.TITLES}
+    texts = [(name, 0, f"Copyright (c) 2020 Some Body\n\n{body}") for name, body in bodies.items()]
+    texts += [(name, 2, f"x\n{' '.join(body.split())}\ny") for name, body in bodies.items()]
+    texts += [("MIT", 0, f"The MIT License (MIT)\n\nCopyright (c) 2020 Some Body\n\n{bodies['MIT']}")]
+    texts += [("BSD-3-Clause", 0, f"BSD 3-Clause License\n\nCopyright (c) 2020, Some Body\nAll rights reserved.\n\n{bodies['BSD-3-Clause']}")]
+    texts += [("Apache-2.0", 0, bodies["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 Some Body"))]
+    texts += [("Apache-2.0", 0, bodies["Apache-2.0"].partition("APPENDIX")[0])]
+    found = licences.scan(spark.createDataFrame([(k, t) for k, (_, _, t) in enumerate(texts)], "doc_id long, text string")).where("licence IS NOT NULL")
+    got = {(r["doc_id"], r["line"], r["licence"]) for r in found.collect()}
+    assert {(k, line, name) for k, (name, line, _) in enumerate(texts)} <= got
+
+
 def test_secrets_under_encodings():
     """The password is made up for the test."""
     plain = "password=hunter2hunter2"
