@@ -17,8 +17,8 @@ import re
 import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator
-from itertools import accumulate
-from typing import NamedTuple
+from itertools import accumulate, chain
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -125,27 +125,33 @@ def _unescaped(layer: Layer) -> Iterator[Layer]:
             yield _without(pattern, decode, layer)
 
 
-def _blocks(data: bytes) -> Iterator[bytes]:
-    """What compressed data holds, up to where it breaks off."""
+def _tool(data: bytes) -> Any:
+    """A decompressor for data that begin like these."""
+    return bz2.BZ2Decompressor() if data[:3] == b"BZh" else lzma.LZMADecompressor() if data[:1] == b"\xfd" else zlib.decompressobj(zlib.MAX_WBITS | 32)
+
+
+def _blocks(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    """What compressed data holds, up to where it breaks off; the data come in chunks."""
+    tool = None
     try:
-        if data[:3] == b"BZh" or data[:6] == b"\xfd7zXZ\x00":
-            tool = bz2.BZ2Decompressor() if data[:3] == b"BZh" else lzma.LZMADecompressor()
+        for data in chunks:
+            tool = tool or _tool(data)
             block = tool.decompress(data, BLOCK)
             while block:
                 yield block
-                block = b"" if tool.eof or tool.needs_input else tool.decompress(b"", BLOCK)
-        else:
-            inflate = zlib.decompressobj(zlib.MAX_WBITS | 32)
-            while data and (block := inflate.decompress(data, BLOCK)):
-                yield block
-                data = inflate.unconsumed_tail
-    except (zlib.error, OSError, lzma.LZMAError):
+                rest = getattr(tool, "unconsumed_tail", b"")
+                block = b"" if tool.eof or not rest and getattr(tool, "needs_input", True) else tool.decompress(rest, BLOCK)
+            if tool.eof:
+                return
+        if hasattr(tool, "flush") and (block := tool.flush()):
+            yield block
+    except (zlib.error, OSError, lzma.LZMAError, EOFError):
         return
 
 
 def _length(data: bytes) -> int:
     """Bytes of compressed data up to its end, without what follows."""
-    tool = bz2.BZ2Decompressor() if data[:3] == b"BZh" else lzma.LZMADecompressor() if data[:1] == b"\xfd" else zlib.decompressobj(zlib.MAX_WBITS | 32)
+    tool = _tool(data)
     try:
         for at in range(0, len(data), SHARED):
             tool.decompress(data[at : at + SHARED])
@@ -163,15 +169,21 @@ def _zipped(data: bytes) -> bool:
 def _expanded(data: bytes) -> Iterator[bytes]:
     """The data itself, or what it holds if it is compressed, once or several times over.
 
-    Of compressed data inside other compressed data, the first block is followed.
+    Each decompressor feeds the next one block by block. Data that hold themselves end.
     """
-    if not _zipped(data):
-        yield data
-        return
+    chunks, seen = iter([data]), set()
+    while True:
+        head, more = next(chunks, b""), next(chunks, None)
+        if not _zipped(head):
+            break
+        if head in seen:
+            return
+        seen.add(head)
+        chunks = _blocks([head] if more is None else chain([head, more], chunks))
     kept = b""
-    for block in _blocks(data):
-        yield from (kept + block,) if kept else _expanded(block)
-        kept = block[-SHARED:]
+    for block in chain([head], [] if more is None else [more], chunks):
+        yield kept + block
+        kept = (kept + block)[-SHARED:]
 
 
 def _bytes(digits: str) -> bytes:

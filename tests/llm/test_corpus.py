@@ -1,7 +1,9 @@
 """The corpus operators against plain versions of what they compute, on small made-up tables with odd rows."""
 
 import base64
+import bz2
 import gzip
+import lzma
 import os
 import random
 import re
@@ -253,6 +255,17 @@ def test_secrets_in_wrapped_base64():
             assert found == Span("assign", 5, 5 + len(lines), False)
 
 
+def test_secrets_deep_in_compressed_data(monkeypatch):
+    """The password is made up for the test; it stands after many blocks of data that compress badly."""
+    monkeypatch.setattr(secrets, "BLOCK", 5000)
+    noise = base64.b85encode(random.Random(3).randbytes(60_000))
+    data = noise + b" password=hunter2hunter2 " + noise[:9000]
+    for inner in (gzip.compress, bz2.compress, lzma.compress):
+        for outer in (gzip.compress, bz2.compress, lzma.compress):
+            coded = base64.b64encode(outer(inner(data))).decode()
+            assert Span("assign", 2, 2 + len(coded), False) in secrets.scan_text(f"a {coded}")
+
+
 def test_secrets_with_escapes_and_spaces():
     """The passwords are made up for the test."""
     quote = chr(92) + "u0022"
