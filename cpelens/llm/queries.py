@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cpelens.llm import attribution, licences, mixing, nearest, packing, pages, personal, quality, secrets, simhash
+from cpelens.llm import attribution, contamination, importance, licences, mixing, nearest, packing, pages, personal, quality, secrets, simhash
 from cpelens.llm.columns import table
 from cpelens.llm.spans import summary
 
@@ -66,3 +66,14 @@ def line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of sources by weight takes."""
     return mixing.mix(table(spark, data_dir, "documents"))
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight, score and rank of each document when a quarter is drawn for its likeness to the benchmark texts."""
+    return importance.resample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document stands in ten-word passages of benchmark items, and in which."""
+    found = contamination.contaminated(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return found.drop("items", "near_items", "hits")
