@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from cpelens.operators import catalogs as C
 from cpelens.operators import dictionary as D
+from cpelens.operators import exposure as E
 from cpelens.operators import feeds as FE
+from cpelens.operators import history as H
 from cpelens.operators import items as I
 from cpelens.operators import mentions as M
 from cpelens.operators import names as N
@@ -21,8 +23,9 @@ from cpelens.operators import reconcile as R
 from cpelens.operators import trees
 from cpelens.plans import jobs
 from cpelens.schemas import NAME_COLUMNS, TRIPLE
-from cpelens.session import prepare, warehouse_for
+from cpelens.session import input_version, prepare, warehouse_for
 from cpelens.sinks import tables as S
+from cpelens.sinks.upsert import upsert_latest
 from cpelens.sources import tables as T
 
 
@@ -132,6 +135,15 @@ def end_to_end_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.summarize(spark, root, f"{root}/reports")
 
 
+def report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three report files, byte for byte as they are in storage."""
+    prepare(spark)
+    root = warehouse_for(spark, data_dir, "report_files")
+    jobs.ingest(spark, data_dir, root)
+    jobs.summarize(spark, root, f"{root}/reports")
+    return S.read_bytes(spark, [f"{root}/reports/{name}" for name in jobs.REPORTS])
+
+
 def reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild both catalogs and count what is in one source, the other or both."""
     prepare(spark)
@@ -267,13 +279,27 @@ def deprecated_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_cve_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current version of every vulnerability, upserted into a table keyed by cve_id."""
-    from cpelens.sinks.upsert import upsert_latest
+    """Current version of every vulnerability, upserted into a table keyed by cve_id.
 
-    root = warehouse_for(spark, data_dir, "latest_cve_items")
+    The table belongs to one state of the input, so ids that a changed input lacks don't stay.
+    """
+    version = input_version(spark, f"{data_dir}/cve_items.parquet")
+    root = warehouse_for(spark, data_dir, f"latest_cve_items/{version}")
     return upsert_latest(spark, _items(spark, data_dir), root, "latest_cve_items")
 
 
+def cve_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period in which a version of a vulnerability was current, stored as a table."""
+    root = warehouse_for(spark, data_dir, "cve_history")
+    S.replace_table(H.version_periods(_items(spark, data_dir)), root, "cve_history")
+    return T.read_table(spark, root, "cve_history")
+
+
+def release_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every listed release, how many current vulnerabilities affect it and the worst of their scores."""
+    return E.affected_releases(_dictionary(spark, data_dir), _items(spark, data_dir)).select("name", "cves", "worst_score")
+
+
 def cve_names_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Platform mentions of current versions with id, publication date and vulnerable flag."""
     return M.with_ids(N.current_mentions(_items(spark, data_dir)))

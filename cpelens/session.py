@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -72,6 +71,21 @@ def shared_dir(spark: SparkSession) -> str:
     return found
 
 
+def _path(spark: SparkSession, path: str) -> tuple:
+    """A path in full, with its storage, and the file system that holds it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.makeQualified(found), files
+
+
+def input_version(spark: SparkSession, path: str) -> str:
+    """A digest that changes when the files of an input table are replaced, added to or removed."""
+    found, files = _path(spark, path)
+    size = files.getContentSummary(found)
+    facts = found, files.getFileStatus(found).getModificationTime(), size.getLength(), size.getFileCount()
+    return hashlib.sha1(":".join(map(str, facts)).encode()).hexdigest()[:12]
+
+
 def warehouse_for(spark: SparkSession, data_dir: str, job: str) -> str:
     """Deterministic output folder for one job over one input folder.
 
@@ -79,6 +93,7 @@ def warehouse_for(spark: SparkSession, data_dir: str, job: str) -> str:
     session, so their writes replace the earlier ones instead of piling up. The folder
     lies under ``spark.checkpoint.dir`` itself, not under the session's own part of it.
     """
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    folder = _path(spark, data_dir)[0].toString()
+    digest = hashlib.sha1(folder.encode()).hexdigest()[:12]
     base = (spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)).rstrip("/")
     return f"{base}/cpelens-warehouse/{digest}/{job}"

@@ -7,6 +7,8 @@ the previous run wrote.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,18 @@ def table_location(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what a folder holds; none if it isn't there."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in files.listStatus(found)] if files.exists(found) else []
+
+
 def replace_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
     """Drop-and-load: write ``df`` as table ``name`` under ``root``, replacing it."""
     path = table_location(root, name)
@@ -54,6 +68,37 @@ def report_lines(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(F.concat_ws(",", *[F.col(c).cast("string") for c in columns]).alias("value"))
 
 
+def publish_lines(lines: DataFrame, path: str) -> str:
+    """Write a one-column table, partition by partition, as the single file ``path``, each line ended by a line feed.
+
+    Spark writes into a new folder beside it. Only the finished file takes the name, in
+    place of an earlier one, so readers never see half a report. No lines give an empty file.
+    """
+    spark = lines.sparkSession
+    folder, _, name = path.rpartition("/")
+    made = f"{folder}/_{name}-{uuid.uuid4().hex}"
+    lines.coalesce(1).write.option("lineSep", "\n").text(made)
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    target, source = hadoop.Path(path), hadoop.Path(made)
+    files = source.getFileSystem(conf)
+    (part,) = [f.getPath() for f in files.listStatus(source) if f.getPath().getName().startswith("part-")]
+    how = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    how[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+    hadoop.FileContext.getFileContext(files.getUri(), conf).rename(files.makeQualified(part), files.makeQualified(target), how)
+    files.delete(source, True)
+    return path
+
+
+def read_bytes(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``(name, bytes)`` of each file: its name without folder and its whole content. Every file must be there.
+
+    Spark's reader leaves out files without any bytes, so the names come from ``paths``.
+    """
+    wanted = spark.createDataFrame([(path.rpartition("/")[2],) for path in paths], "name string")
+    found = spark.read.format("binaryFile").load(paths).select(F.element_at(F.split("path", "/"), -1).alias("name"), "content")
+    return wanted.join(found, "name", "left").select("name", F.coalesce("content", F.lit(b"")).alias("bytes"))
+
+
 def write_report(df: DataFrame, path: str, columns: list[str], order: list, single_file: bool = True) -> str:
     """Write ordered comma-joined lines ending in a newline, replacing earlier output.
 
@@ -69,7 +114,7 @@ def write_report(df: DataFrame, path: str, columns: list[str], order: list, sing
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     if single_file:
         shared_dir(spark)
-        ordered = ordered.checkpoint(eager=True).coalesce(1)
+        return publish_lines(report_lines(ordered.checkpoint(eager=True), columns), path)
     report_lines(ordered, columns).write.mode("overwrite").option("lineSep", "\n").text(path)
     return path
 
@@ -110,5 +155,5 @@ def write_numbered_report(df: DataFrame, path: str, columns: list[str], order: l
     """
     text = F.concat_ws(",", *[F.col(c).cast("string") for c in columns])
     numbered = number_rows(df, order).select(F.col("line_no").cast("bigint").alias("line_no"), text.alias("line"))
-    numbered.coalesce(1).select(F.col("line").alias("value")).write.mode("overwrite").option("lineSep", "\n").text(path)
+    publish_lines(numbered.select(F.col("line").alias("value")), path)
     return numbered

@@ -20,7 +20,7 @@ from cpelens.operators import trees
 from cpelens.operators.items import latest_items, row_digest
 from cpelens.schemas import TRIPLE
 from cpelens.session import shared_dir
-from cpelens.sinks.segments import Segments
+from cpelens.sinks.batches import Batches
 from cpelens.streaming.state import run_to_end
 
 LATEST_SCHEMA = (
@@ -37,10 +37,10 @@ def _newest(columns: list[str]) -> Callable[[DataFrame], DataFrame]:
 def stream_latest_items(stream: DataFrame, root: str, checkpoint: str) -> DataFrame:
     """Current version per cve_id, upserted as deliveries arrive (late versions lose)."""
     columns = [c.split()[0] for c in LATEST_SCHEMA.split(", ")]
-    latest = Segments(stream.sparkSession, f"{root}/latest_items", f"{LATEST_SCHEMA}, _digest bigint", _newest(columns))
+    latest = Batches(stream.sparkSession, root, "latest_items", f"{LATEST_SCHEMA}, _digest bigint", _newest(columns))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        latest.add(batch.select(*columns, row_digest().alias("_digest")), batch_id)
+        latest.write(batch.select(*columns, row_digest().alias("_digest")), batch_id)
 
     run_to_end(stream, checkpoint, [latest], handle)
     return latest.merged().select(*columns)
@@ -58,11 +58,11 @@ def stream_cve_names(stream: DataFrame, root: str, checkpoint: str) -> DataFrame
     """Names of each vulnerability's current version; a newer version replaces them."""
     versions = ["cve_id", "last_modified", "ingested_at"]
     schema = "cve_id string, last_modified timestamp, ingested_at timestamp, names array<string>, _digest bigint"
-    current = Segments(stream.sparkSession, f"{root}/current_names", schema, _newest([*versions, "names"]))
+    current = Batches(stream.sparkSession, root, "current_names", schema, _newest([*versions, "names"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         newest = _newest([*versions, "nodes_json"])(batch.withColumn("_digest", row_digest()))
-        current.add(_mention_names(newest).select(*versions, F.col("_names").alias("names"), "_digest"), batch_id)
+        current.write(_mention_names(newest).select(*versions, F.col("_names").alias("names"), "_digest"), batch_id)
 
     run_to_end(stream, checkpoint, [current], handle)
     exploded = current.merged().select("cve_id", F.explode("names").alias("name"))
@@ -76,15 +76,15 @@ class Sightings:
         first = F.min(F.struct("first_seen", "first_cve_id"))
         schema = ", ".join([*(f"{k} string" for k in key), "first_seen timestamp, first_cve_id string"])
         self.key = key
-        self.seen = Segments(spark, f"{root}/seen_{name}", schema, lambda rows: rows.groupBy(*key).agg(first.alias("_f")).select(*key, "_f.*"))
-        self.reports = Segments(spark, f"{root}/new_{name}", schema, lambda rows: rows)
+        self.seen = Batches(spark, root, f"seen_{name}", schema, lambda rows: rows.groupBy(*key).agg(first.alias("_f")).select(*key, "_f.*"))
+        self.reports = Batches(spark, root, f"new_{name}", schema, lambda rows: rows)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Adds ``(key, cve_id, ingested_at)``. The report is made from what is stored, so the rows are computed once."""
-        self.seen.add(rows.select(*self.key, F.col("ingested_at").alias("first_seen"), F.col("cve_id").alias("first_cve_id")), batch_id)
-        here, known = self.seen.read(batch_id, batch_id + 1), self.seen.read(0, batch_id).select(*self.key)
+        self.seen.write(rows.select(*self.key, F.col("ingested_at").alias("first_seen"), F.col("cve_id").alias("first_cve_id")), batch_id)
+        here, known = self.seen.of(batch_id), self.seen.before(batch_id).select(*self.key)
         new = here.join(known, [here[k].eqNullSafe(known[k]) for k in self.key], "left_anti")
-        self.reports.add(new, batch_id)
+        self.reports.write(new, batch_id)
 
 
 def stream_new_products(stream: DataFrame, root: str, checkpoint: str) -> DataFrame:
@@ -99,8 +99,8 @@ def stream_new_products(stream: DataFrame, root: str, checkpoint: str) -> DataFr
     return triples.seen.merged()
 
 
-def _row_counts(spark: SparkSession, path: str, key: str) -> Segments:
-    return Segments(spark, path, f"{key} string, rows bigint", lambda rows: rows.groupBy(key).agg(F.sum("rows").alias("rows")))
+def _row_counts(spark: SparkSession, root: str, name: str, key: str) -> Batches:
+    return Batches(spark, root, name, f"{key} string, rows bigint", lambda rows: rows.groupBy(key).agg(F.sum("rows").alias("rows")))
 
 
 def stream_unknown_product_alerts(stream: DataFrame, dict_products: DataFrame, root: str, checkpoint: str) -> DataFrame:
@@ -108,13 +108,13 @@ def stream_unknown_product_alerts(stream: DataFrame, dict_products: DataFrame, r
     spark = stream.sparkSession
     shared_dir(spark)
     known = dict_products.select("product").distinct().checkpoint()
-    products, counts = Sightings(spark, root, "products", ["product"]), _row_counts(spark, f"{root}/product_rows", "product")
+    products, counts = Sightings(spark, root, "products", ["product"]), _row_counts(spark, root, "product_rows", "product")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         named = _mention_names(batch.select("cve_id", "ingested_at", "nodes_json"))
         each = F.explode(F.array_distinct(F.transform("_names", lambda n: token(plain_tokens(n), 4))))
         unknown = named.select("cve_id", "ingested_at", each.alias("product")).join(known, "product", "left_anti")
-        counts.add(unknown.select("product", F.lit(1).cast("long").alias("rows")), batch_id)
+        counts.write(unknown.select("product", F.lit(1).cast("long").alias("rows")), batch_id)
         products.add(unknown, batch_id)
 
     run_to_end(stream, checkpoint, [products.seen, products.reports, counts], handle)
@@ -124,12 +124,12 @@ def stream_unknown_product_alerts(stream: DataFrame, dict_products: DataFrame, r
 def stream_vendor_cve_counts(stream: DataFrame, root: str, checkpoint: str) -> DataFrame:
     """Running distinct vulnerabilities and delivered rows per vendor."""
     spark = stream.sparkSession
-    pairs = Segments(spark, f"{root}/vendor_cves", "vendor string, cve_id string, rows bigint", lambda rows: rows.groupBy("vendor", "cve_id").agg(F.sum("rows").alias("rows")))
+    pairs = Batches(spark, root, "vendor_cves", "vendor string, cve_id string, rows bigint", lambda rows: rows.groupBy("vendor", "cve_id").agg(F.sum("rows").alias("rows")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         named = _mention_names(batch.select("cve_id", "nodes_json"))
         vendors = F.explode(F.array_distinct(F.transform("_names", lambda n: token(plain_tokens(n), 3))))
-        pairs.add(named.select("cve_id", vendors.alias("vendor"), F.lit(1).cast("long").alias("rows")), batch_id)
+        pairs.write(named.select("cve_id", vendors.alias("vendor"), F.lit(1).cast("long").alias("rows")), batch_id)
 
     run_to_end(stream, checkpoint, [pairs], handle)
     return pairs.merged().groupBy("vendor").agg(F.count("cve_id").alias("cves"), F.sum("rows").alias("rows"))
@@ -157,20 +157,20 @@ def stream_weekly_published_counts(stream: DataFrame, root: str, checkpoint: str
     days.
     """
     spark = stream.sparkSession
-    peaks = Segments(spark, f"{root}/peaks", "ingested_at timestamp, published timestamp", _peaks)
-    weeks = Segments(spark, f"{root}/week_cves", "week_start timestamp, cve_id string", lambda rows: rows.distinct())
+    peaks = Batches(spark, root, "peaks", "ingested_at timestamp, published timestamp", _peaks)
+    weeks = Batches(spark, root, "week_cves", "week_start timestamp, cve_id string", lambda rows: rows.distinct())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         per_delivery = lambda rows: rows.groupBy("ingested_at").agg(F.max("published").alias("published"))
         here = per_delivery(batch)
         # One row per delivery of this batch, and two for all before it.
-        known = per_delivery(_peaks(peaks.read(0, batch_id)).unionByName(here))
+        known = per_delivery(_peaks(peaks.before(batch_id)).unionByName(here))
         before = Window.orderBy("ingested_at").rowsBetween(Window.unboundedPreceding, -1)
         bars = known.select("ingested_at", F.max("published").over(before).alias("_prior"))
         judged = batch.join(F.broadcast(bars), "ingested_at", "left_outer")
         kept = judged.where(F.col("_prior").isNull() | (F.col("published") >= F.col("_prior") - F.expr(f"INTERVAL {LATE_AFTER}")))
-        weeks.add(kept.select(F.date_trunc("week", "published").alias("week_start"), "cve_id"), batch_id)
-        peaks.add(here, batch_id)
+        weeks.write(kept.select(F.date_trunc("week", "published").alias("week_start"), "cve_id"), batch_id)
+        peaks.write(here, batch_id)
 
     run_to_end(stream, checkpoint, [peaks, weeks], handle)
     return weeks.merged().groupBy("week_start").agg(F.count("cve_id").alias("cves"))

@@ -1,9 +1,9 @@
 """Running a stream to its end, with results that survive a stop at any point.
 
-Structured Streaming repeats the micro-batch in which a job stopped. Each batch adds one
-segment to every result table (see ``cpelens.sinks.segments``), numbered by the batch, and
-reads only segments of earlier batches. So a repeated batch computes what it did before
-and writes what was missing.
+Structured Streaming repeats the micro-batch in which a job stopped. Each batch writes one
+partition of every result table (see ``cpelens.sinks.batches``), numbered by the batch, and
+reads only those of earlier batches. So a repeated batch computes what it did before and
+replaces what it had written.
 """
 
 from __future__ import annotations
@@ -12,10 +12,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from cpelens.sinks.segments import Segments, exists
+from cpelens.sinks.batches import Batches
+from cpelens.sinks.tables import exists
 
 
-def run_to_end(stream: DataFrame, checkpoint: str, tables: list[Segments], handler: Callable[[DataFrame, int], None]) -> None:
+def run_to_end(stream: DataFrame, checkpoint: str, tables: list[Batches], handler: Callable[[DataFrame, int], None]) -> None:
     """Process everything the source holds now, batch by batch, then stop.
 
     ``checkpoint`` keeps the progress: a restart resumes at the first batch not yet

@@ -1,14 +1,12 @@
-"""Result tables of streams: the log of segments, and stops between and inside its writes."""
+"""Result tables of streams: stops between and inside their writes."""
 
-import os
 import tempfile
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from cpelens.sinks import segments
-from cpelens.sinks.segments import Segments
+from cpelens.sinks.batches import Batches
 from cpelens.streaming import deliveries as D
 from test_streaming import deliveries, rows, stream
 
@@ -18,27 +16,24 @@ class Stopped(Exception):
 
 
 def stop_at(monkeypatch, write, inside):
-    """Makes the given write fail: before it begins, or with its files there but not marked complete."""
+    """Makes the given write fail: before it begins, or with only some of its rows written."""
     count = [0]
-    real = Segments._write
+    real = Batches.write
 
-    def stopping(self, make, first, after):
+    def stopping(self, found, batch_id):
         count[0] += 1
         if count[0] == write:
             if inside:
-                folder, _ = self._folder(first, after)
-                self.merge(make()).select(*self.empty.columns).write.parquet(folder)
-                os.remove(f"{folder}/_SUCCESS")
+                real(self, found.limit(1), batch_id)
             raise Stopped
-        real(self, make, first, after)
+        real(self, found, batch_id)
 
-    monkeypatch.setattr(Segments, "_write", stopping)
+    monkeypatch.setattr(Batches, "write", stopping)
 
 
 def reports(spark, root, name):
-    """Rows of the reports table, as a reader of its segments sees them."""
-    table = Segments(spark, f"{root}/{name}", "part string, vendor string, product string, first_seen timestamp, first_cve_id string", lambda r: r)
-    return sorted(map(tuple, table.read().collect()))
+    """Rows of the reports table, as its readers see them."""
+    return sorted(map(tuple, spark.read.parquet(f"{root}/{name}").drop("batch_id").collect()))
 
 
 @pytest.mark.parametrize("write, inside", [(1, True), (2, False), (4, True)])
@@ -64,17 +59,14 @@ def test_row_counts_are_neither_lost_nor_repeated_after_a_stop(spark, monkeypatc
     assert [tuple(r) for r in D.stream_vendor_cve_counts(stream(spark, source), f"{run}/out", f"{run}/cp").collect()] == [("acme", 3, 5)]
 
 
-def test_merged_segments_hold_what_their_parts_held(spark, monkeypatch):
-    monkeypatch.setattr(segments, "FAN", 2)
-    table = Segments(spark, tempfile.mkdtemp(prefix="run-") + "/t", "k string, n bigint", lambda r: r.groupBy("k").agg(F.sum("n").alias("n")))
-    for step in range(7):
-        table.add(spark.createDataFrame([("all", 1), (str(step), 10)], "k string, n bigint"), step)
-        table.add(spark.createDataFrame([("repeated", 1)], "k string, n bigint"), step)
-    assert table.steps() == 7
-    assert [os.path.basename(f)[:25] for f in table._cover(0, None)[0]] == ["000000000000-000000000004", "000000000004-000000000006", "000000000006-000000000007"]
-    assert {tuple(r) for r in table.merged().collect()} == {("all", 7), *((str(k), 10) for k in range(7))}
-    with pytest.raises(RuntimeError, match="lacks step 7"):
-        table.read(0, 9)
+def test_a_batch_replaces_its_own_rows_only(spark):
+    table = Batches(spark, tempfile.mkdtemp(prefix="run-"), "t", "k string, n bigint", lambda r: r.groupBy("k").agg(F.sum("n").alias("n")))
+    assert table.merged().count() == table.before(3).count() == 0
+    for batch in (0, 1, 1, 2):
+        table.write(spark.createDataFrame([("all", 1), ("all", 1), (str(batch), 10)], "k string, n bigint"), batch)
+    assert {tuple(r) for r in table.merged().collect()} == {("all", 6), ("0", 10), ("1", 10), ("2", 10)}
+    assert {tuple(r) for r in table.before(1).collect()} == {("all", 2), ("0", 10)}
+    assert table.ids() == [0, 1, 2]
 
 
 def test_tables_of_another_checkpoint_are_refused(spark):

@@ -14,8 +14,7 @@ def tables(spark):
 
 
 def lines(path):
-    (part,) = [f for f in os.listdir(path) if f.startswith("part-")]
-    with open(os.path.join(path, part), encoding="utf-8") as fh:
+    with open(path, encoding="utf-8") as fh:
         return fh.read()
 
 
@@ -83,3 +82,19 @@ def test_spec_dialect_keeps_escaped_colons(spark, tables):
     assert "foo\\:bar" in products and "foo\\" not in products
     widget = T.read_table(spark, root, "dict_names").where("product = 'widget' AND version = '1.0'").collect()[0]
     assert (widget["target_sw"], widget["target_hw"]) == ("linux", "x64")
+
+
+def test_report_files_keep_every_byte(spark, tables):
+    from cpelens.sinks.tables import publish_lines, read_bytes
+
+    root = tempfile.mkdtemp(prefix="run-")
+    jobs.ingest(spark, tables, root)
+    for _ in range(2):  # a second run replaces the files
+        jobs.summarize(spark, root, f"{root}/reports")
+    found = {r["name"]: bytes(r["bytes"]) for r in read_bytes(spark, [f"{root}/reports/{name}" for name in jobs.REPORTS]).collect()}
+    assert found["group_by_part.csv"] == b"a,7\no,1\n"
+    assert b"\na,acme,x\\,y\n" in found["part_vendor_product.csv"] and len(found) == 3
+    publish_lines(spark.createDataFrame([], "value string"), f"{root}/reports/group_by_part.csv")
+    ((name, content),) = read_bytes(spark, [f"{root}/reports/group_by_part.csv"]).collect()
+    assert (name, bytes(content)) == ("group_by_part.csv", b"")
+    assert sorted(f for f in os.listdir(f"{root}/reports") if not f.startswith(".")) == sorted(jobs.REPORTS)
