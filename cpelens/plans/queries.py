@@ -19,6 +19,7 @@ from cpelens.operators import history as H
 from cpelens.operators import items as I
 from cpelens.operators import mentions as M
 from cpelens.operators import names as N
+from cpelens.operators import phrases as P
 from cpelens.operators import reconcile as R
 from cpelens.operators import trees
 from cpelens.plans import jobs
@@ -484,6 +485,13 @@ def fuzzy_product_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return Z.nearest_products(R.absent_from(c, d), d)
 
 
+def described_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed products that a vulnerability's description names, and whether its configuration does."""
+    items = _items(spark, data_dir)
+    found = P.described(I.latest_items(items, ["cve_id", "description"]), N.dictionary_triples(_dictionary(spark, data_dir)))
+    return P.configured(found, N.current_mentions(items, []))
+
+
 def vendor_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendor spellings of both sources that differ only by case, escapes or a company suffix."""
     return M.vendor_name_clusters(N.dictionary_triples(_dictionary(spark, data_dir)), N.feed_triples(_items(spark, data_dir)))

@@ -174,3 +174,63 @@ def stream_weekly_published_counts(stream: DataFrame, root: str, checkpoint: str
 
     run_to_end(stream, checkpoint, [peaks, weeks], handle)
     return weeks.merged().groupBy("week_start").agg(F.count("cve_id").alias("cves"))
+
+
+_TRIPLES = "array<struct<part:string,vendor:string,product:string>>"
+
+
+def _became_current(rows: DataFrame) -> DataFrame:
+    """Rows that were the current version of their vulnerability for a time, with what was named before them as ``_old``.
+
+    ``_known`` rows come before all others of their vulnerability, the rest as they arrived.
+    """
+    order = Window.partitionBy("cve_id").orderBy(F.col("_known").desc(), "ingested_at")
+    version = F.struct("last_modified", "ingested_at", "_digest")
+    best = F.max(version).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    current = rows.withColumn("_best", best).where(F.col("_best").isNull() | (version > F.col("_best")))
+    return current.withColumn("_old", F.coalesce(F.lag("triples").over(order), F.array().cast(_TRIPLES))).where(~F.col("_known"))
+
+
+def stream_catalog_changes(stream: DataFrame, root: str, checkpoint: str) -> DataFrame:
+    """When each product triple enters or leaves the list of those that current vulnerabilities name.
+
+    A newly current version adds 1 to each triple that its predecessor didn't name and takes
+    1 from each that only the predecessor named. These steps are kept as a table, and a
+    triple is listed while its steps add up to more than 0 (``listed_products``). Columns:
+    part, vendor, product, changed_at, change (``added`` or ``removed``), and cves, the
+    number of vulnerabilities naming it then.
+    """
+    spark = stream.sparkSession
+    columns = ["cve_id", "last_modified", "ingested_at", "triples"]
+    current = Batches(spark, root, "current_triples", f"cve_id string, last_modified timestamp, ingested_at timestamp, triples {_TRIPLES}, _digest bigint", _newest(columns))
+    steps = catalog_steps(spark, root)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        newest = F.max_by("nodes_json", F.struct("last_modified", "_digest")), F.max(F.struct("last_modified", "_digest"))
+        arrived = batch.withColumn("_digest", row_digest()).groupBy("cve_id", "ingested_at").agg(newest[0].alias("nodes_json"), newest[1].alias("_v")).select("cve_id", "ingested_at", "nodes_json", "_v.*")
+        named = F.array_distinct(F.transform("_names", lambda n: F.struct(*triple_columns(plain_tokens(n)))))
+        arrived = _mention_names(arrived).select("cve_id", "last_modified", "ingested_at", named.alias("triples"), "_digest", F.lit(False).alias("_known"))
+        before = current.merge(current.before(batch_id).join(batch.select("cve_id").distinct(), "cve_id", "left_semi")).withColumn("_known", F.lit(True))
+        shared_dir(spark)
+        changed = _became_current(arrived.unionByName(before)).checkpoint()
+        step = lambda some, by: F.transform(some, lambda t: F.struct(t.alias("t"), F.lit(by).cast("long").alias("step")))
+        each = F.inline(F.concat(step(F.array_except("triples", "_old"), 1), step(F.array_except("_old", "triples"), -1)))
+        steps.write(changed.select(F.col("ingested_at").alias("changed_at"), each).select("t.*", "changed_at", "step"), batch_id)
+        current.write(changed, batch_id)
+
+    run_to_end(stream, checkpoint, [current, steps], handle)
+    upto = Window.partitionBy(*TRIPLE).orderBy("changed_at").rowsBetween(Window.unboundedPreceding, 0)
+    counted = steps.merged().withColumn("cves", F.sum("step").over(upto))
+    flips = counted.where((F.col("cves") == 0) != (F.col("cves") == F.col("step")))
+    return flips.select(*TRIPLE, "changed_at", F.when(F.col("cves") > 0, "added").otherwise("removed").alias("change"), "cves")
+
+
+def catalog_steps(spark: SparkSession, root: str) -> Batches:
+    """The steps that ``stream_catalog_changes`` keeps under ``root``: one row per triple and delivery."""
+    by = [*TRIPLE, "changed_at"]
+    return Batches(spark, root, "catalog_steps", "part string, vendor string, product string, changed_at timestamp, step bigint", lambda rows: rows.groupBy(*by).agg(F.sum("step").alias("step")))
+
+
+def listed_products(spark: SparkSession, root: str) -> DataFrame:
+    """Triples that current vulnerabilities name, and how many do, by the steps kept under ``root``."""
+    return catalog_steps(spark, root).merged().groupBy(*TRIPLE).agg(F.sum("step").alias("cves")).where("cves > 0")
