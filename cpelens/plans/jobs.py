@@ -193,17 +193,15 @@ def ingest_files(
     repeats are loaded each time; names are split and quarantined as
     in ``ingest``. Returns the written rows with a ``source`` column.
     """
+    from cpelens.sources.archives import missing
     from cpelens.sources.dictionary_xml import read_dictionary
     from cpelens.sources.feeds import feed_archive, read_feed
 
     uris = read_dictionary(spark, dictionary_paths, on_error=on_error)
     uris = uris.checkpoint(eager=True)  # parsed once; also proves the documents are whole
     paths = [feed_archive(feed_dir, y) for y in years]
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    missing = [p for p in paths if not jvm.org.apache.hadoop.fs.Path(p).getFileSystem(conf).exists(jvm.org.apache.hadoop.fs.Path(p))]
-    if missing:
-        raise InputError(f"missing feed files: {', '.join(missing)}")
+    if absent := missing(spark, paths):
+        raise InputError(f"missing feed files: {', '.join(absent)}")
     raw, _ = read_feed(spark, paths)
     items = feed_items_from_files(raw).checkpoint(eager=True)
     S.replace_table(N.cpe_columns(uris, "uri", dialect), root, "dict_names")

@@ -78,6 +78,11 @@ def _path(spark: SparkSession, path: str) -> tuple:
     return files.makeQualified(found), files
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its storage, such as ``file:/data/x``."""
+    return _path(spark, path)[0].toString()
+
+
 def input_version(spark: SparkSession, path: str) -> str:
     """A digest that changes when the files of an input table are replaced, added to or removed."""
     found, files = _path(spark, path)
@@ -93,7 +98,6 @@ def warehouse_for(spark: SparkSession, data_dir: str, job: str) -> str:
     session, so their writes replace the earlier ones instead of piling up. The folder
     lies under ``spark.checkpoint.dir`` itself, not under the session's own part of it.
     """
-    folder = _path(spark, data_dir)[0].toString()
-    digest = hashlib.sha1(folder.encode()).hexdigest()[:12]
+    digest = hashlib.sha1(qualified(spark, data_dir).encode()).hexdigest()[:12]
     base = (spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)).rstrip("/")
     return f"{base}/cpelens-warehouse/{digest}/{job}"

@@ -5,53 +5,47 @@ attribute's name, matched by local name (namespaces ignored). Values keep their
 text exactly (entities decoded, spaces kept). Elements nested inside a
 ``cpe23-item`` (deprecation records) contribute nothing.
 
-A dictionary file is one XML document, so it is parsed by one task; parallelism
-comes from the number of files, and the names are spread over the cluster right
-after the read.
+A dictionary file is one XML document, so one task reads it, as a stream: values leave
+while the parser goes on, and at the end it has seen that the document is whole. The
+names are spread over the cluster right after the read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import io
+from collections.abc import Iterator
+from xml.parsers import expat
 
-from cpelens.sources.archives import stage_archives
+from pyspark.sql import DataFrame, SparkSession
 
+from cpelens.sources.archives import from_files
 
-def _resolve(spark: SparkSession, paths: list[str], stage_dir: str | None) -> list[str]:
-    zips = [p for p in paths if p.endswith(".zip")]
-    direct = [p for p in paths if not p.endswith(".zip")]
-    if zips:
-        direct += [r["path"] for r in stage_archives(spark, zips, stage_dir).select("path").collect()]  # one row per archive
-    return direct
 
+def _values(path: str, stream: io.IOBase, keep_prefix: bool) -> Iterator[tuple[str]]:
+    """Attribute values of the document's items; an error ends the reading or, with ``keep_prefix``, only the values."""
+    found: list[tuple[str]] = []
 
-def check_documents(spark: SparkSession, paths: list[str], root_tag: str = "cpe-list") -> None:
-    """Fail unless every file is a complete, well-formed document.
+    def start(tag: str, attributes: list[str]) -> None:
+        if tag.rpartition(" ")[2] == "cpe23-item":
+            found.extend((value,) for value in attributes[1::2])
 
-    A strict read whose rows are the root elements sees the whole document, so a
-    file cut off between elements fails too (a row-level read would silently keep
-    the rows before the cut). Only one tiny row per file reaches the driver.
-    """
-    (
-        spark.read.format("xml")
-        .option("rowTag", root_tag)
-        .option("ignoreNamespace", "true")
-        .option("mode", "FAILFAST")
-        .schema("_check string")
-        .load(paths)
-        .collect()
-    )
+    parser = expat.ParserCreate(namespace_separator=" ")
+    parser.ordered_attributes, parser.StartElementHandler = True, start
+    more = True
+    while more:
+        try:
+            chunk = stream.read(1 << 20)
+            parser.Parse(chunk, not chunk)
+            more = bool(chunk)
+        except (expat.ExpatError, EOFError) as error:
+            if not keep_prefix:
+                raise ValueError(f"{path} is no complete XML document: {error}") from error
+            more = False
+        yield from found
+        found.clear()
 
 
-def read_dictionary(
-    spark: SparkSession,
-    paths: list[str],
-    on_error: str = "fail",
-    root_tag: str = "cpe-list",
-    stage_dir: str | None = None,
-    partitions: int | None = None,
-) -> DataFrame:
+def read_dictionary(spark: SparkSession, paths: list[str], on_error: str = "fail", partitions: int | None = None) -> DataFrame:
     """One row (``uri``) per attribute value of every ``cpe23-item`` element.
 
     ``on_error="fail"`` rejects truncated or malformed documents;
@@ -59,20 +53,6 @@ def read_dictionary(
     """
     if on_error not in ("fail", "keep_prefix"):
         raise ValueError(f"unknown on_error {on_error!r}")
-    files = _resolve(spark, list(paths), stage_dir)
-    if on_error == "fail":
-        check_documents(spark, files, root_tag)
-    items = (
-        spark.read.format("xml")
-        .option("rowTag", "cpe23-item")
-        .option("ignoreNamespace", "true")
-        .option("valueTag", "#text")
-        .option("ignoreSurroundingSpaces", "false")
-        .option("mode", "FAILFAST" if on_error == "fail" else "PERMISSIVE")
-        .option("singleVariantColumn", "_item")
-        .load(files)
-    )
-    attrs = spark.sql("SELECT a.key AS key, a.value AS value FROM {items}, LATERAL variant_explode(_item) a", items=items)
-    uris = attrs.where(F.col("key").startswith("_")).select(F.col("value").cast("string").alias("uri"))
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return uris.repartition(n)
+    keep_prefix = on_error == "keep_prefix"
+    uris = from_files(spark, list(paths), lambda path, stream: _values(path, stream, keep_prefix), "uri string")
+    return uris.repartition(partitions or int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -1,21 +1,25 @@
-"""Read yearly vulnerability feeds: zipped (or plain) JSON documents.
+"""Read yearly vulnerability feeds: zipped, gzipped or plain JSON documents.
 
-Each feed file is one JSON document ``{"CVE_Items": [...]}``. The reader parses it
-strictly (invalid JSON fails the job), reads ``CVE_Items`` as raw text first so a
-file whose ``CVE_Items`` is missing or not an array can be skipped and reported
-instead of failing, and then unnests one row per item. A document is one record,
-so one task parses each file; the items are spread over the cluster after that.
+Each feed file is one JSON document ``{"CVE_Items": [...]}``. One task reads it, as a
+stream, and hands on the text of one item after the other, so neither the document nor
+its items are ever whole in memory. Invalid JSON fails the job. A file whose ``CVE_Items``
+is missing or not an array is skipped and reported.
 """
 
 from __future__ import annotations
 
+import codecs
+import io
+import json
 import logging
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cpelens.operators.items import FEED_YEARS
-from cpelens.sources.archives import ArchiveError, stage_archives
+from cpelens.session import shared_dir
+from cpelens.sources.archives import ArchiveError, file_name, from_files, missing
 
 log = logging.getLogger(__name__)
 
@@ -25,13 +29,79 @@ def feed_archive(folder: str, year: int) -> str:
     return f"{folder.rstrip('/')}/nvdcve-1.1-{year}.json.zip"
 
 
-def _documents(spark: SparkSession, paths: list[str], stage_dir: str | None) -> DataFrame:
-    zips = [p for p in paths if p.endswith(".zip")]
-    direct = [p for p in paths if not p.endswith(".zip")]
-    if zips:
-        direct += [r["path"] for r in stage_archives(spark, zips, stage_dir).select("path").collect()]  # one row per archive
-    docs = spark.read.schema("CVE_Items string").option("multiLine", "true").option("mode", "FAILFAST").json(direct)
-    return docs.select(F.col("_metadata.file_name").alias("feed_name"), "CVE_Items")
+class _Text:
+    """A JSON text read piece by piece."""
+
+    def __init__(self, stream: io.IOBase):
+        self.stream, self.decoder, self.parser = stream, codecs.getincrementaldecoder("utf-8-sig")(), json.JSONDecoder()
+        self.text, self.at, self.ended = "", 0, False
+
+    def more(self) -> None:
+        """Drops what is done with and reads on, further each time a value doesn't end."""
+        self.text, self.at = self.text[self.at :], 0
+        data = self.stream.read(max(1 << 20, len(self.text)))
+        self.ended = not data
+        self.text += self.decoder.decode(data, final=self.ended)
+
+    def next(self) -> str:
+        """The next character that is no white space, not yet taken; empty at the end."""
+        while True:
+            while self.at < len(self.text) and self.text[self.at] in " \t\r\n":
+                self.at += 1
+            if self.at < len(self.text) or self.ended:
+                return self.text[self.at : self.at + 1]
+            self.more()
+
+    def take(self, of: str) -> str:
+        """Takes the next character, which must be one of these."""
+        found = self.next()
+        if not found or found not in of:
+            raise ValueError(f"invalid JSON: {found or 'the end'!r} instead of one of {of}")
+        self.at += 1
+        return found
+
+    def value(self) -> str:
+        """Takes the next value whole and gives its text."""
+        self.next()
+        while True:
+            try:
+                _, end = self.parser.raw_decode(self.text, self.at)
+            except json.JSONDecodeError as error:
+                # Only an error at the end of what was read can come from reading too little.
+                cut = error.pos > len(self.text) - 12 or error.msg.startswith("Unterminated string")
+                if self.ended or not cut:
+                    raise
+            else:
+                if end < len(self.text) or self.ended:
+                    found, self.at = self.text[self.at : end], end
+                    return found
+            self.more()
+
+
+def _items(path: str, stream: io.IOBase) -> Iterator[tuple[str, str | None]]:
+    """The file's name with the text of each element of ``CVE_Items``; with null if there is no such array."""
+    text, name, listed = _Text(stream), file_name(path).removesuffix(".zip").removesuffix(".gz"), False
+    if text.next() != "{":
+        text.value()
+    else:
+        text.take("{")
+        after = text.take("}") if text.next() == "}" else ","
+        while after == ",":
+            key = json.loads(text.value())
+            text.take(":")
+            if key == "CVE_Items" and text.next() == "[":
+                text.take("[")
+                listed, then = True, text.take("]") if text.next() == "]" else ","
+                while then == ",":
+                    yield name, text.value()
+                    then = text.take(",]")
+            else:
+                text.value()
+            after = text.take(",}")
+    if text.next():
+        raise ValueError(f"{path} goes on after its JSON document")
+    if not listed:
+        yield name, None
 
 
 def feed_time(text: Column) -> Column:
@@ -39,21 +109,19 @@ def feed_time(text: Column) -> Column:
     return F.coalesce(F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mmX")), F.to_timestamp(text))
 
 
-def read_feed(spark: SparkSession, paths: list[str], stage_dir: str | None = None, partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
+def read_feed(spark: SparkSession, paths: list[str], partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Items of the feed files: (items[feed_name, item], skipped[feed_name]).
 
     ``item`` is the raw JSON text of one element of ``CVE_Items``; ``skipped``
     lists the files without a ``CVE_Items`` array.
     """
-    docs = _documents(spark, list(paths), stage_dir).checkpoint(eager=True)
-    has_items = F.coalesce(F.ltrim(F.col("CVE_Items")).startswith("["), F.lit(False))
-    skipped = docs.where(~has_items).select("feed_name")
+    shared_dir(spark)
+    read = from_files(spark, list(paths), _items, "feed_name string, item string").checkpoint(eager=True)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    items = docs.where(has_items).select("feed_name", F.explode(F.from_json("CVE_Items", "array<string>")).alias("item")).repartition(n)
-    return items, skipped
+    return read.where("item IS NOT NULL").repartition(n), read.where("item IS NULL").select("feed_name")
 
 
-def read_feeds(spark: SparkSession, folder: str, years=FEED_YEARS, stage_dir: str | None = None) -> DataFrame:
+def read_feeds(spark: SparkSession, folder: str, years=FEED_YEARS) -> DataFrame:
     """Items of the zipped yearly feeds in ``folder`` for every year of ``years``.
 
     The files are named explicitly (a glob would hide a missing year); a missing
@@ -61,12 +129,9 @@ def read_feeds(spark: SparkSession, folder: str, years=FEED_YEARS, stage_dir: st
     Columns: feed_name, cve_id, last_modified, roots (null when nodes are missing).
     """
     paths = [feed_archive(folder, y) for y in years]
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    missing = [p for p in paths if not jvm.org.apache.hadoop.fs.Path(p).getFileSystem(conf).exists(jvm.org.apache.hadoop.fs.Path(p))]
-    if missing:
-        raise ArchiveError(f"missing feed files: {', '.join(missing)}")
-    items, skipped = read_feed(spark, paths, stage_dir)
+    if absent := missing(spark, paths):
+        raise ArchiveError(f"missing feed files: {', '.join(absent)}")
+    items, skipped = read_feed(spark, paths)
     for r in skipped.collect():  # one row per skipped file
         log.warning("feed without a CVE_Items array skipped: %s", r["feed_name"])
     return items.select(

@@ -1,6 +1,8 @@
 """File readers on small made-up dictionary and feed files."""
 
 import gzip
+import io
+import itertools
 import json
 import os
 import tempfile
@@ -122,3 +124,61 @@ def test_invalid_json_fails(spark):
     with pytest.raises(Exception):
         items, _ = read_feed(spark, [os.path.join(folder, "nvdcve-1.1-2002.json.zip")])
         items.collect()
+
+
+def plain_items(doc):
+    """What the reader should give for a valid document: the items as values, or None without an array."""
+    found = json.loads(doc)
+    return found["CVE_Items"] if isinstance(found, dict) and isinstance(found.get("CVE_Items"), list) else None
+
+
+def test_items_are_split_wherever_reading_stops(monkeypatch):
+    """Made-up documents read a few bytes at a time; every cut of a document fails."""
+    from cpelens.sources import feeds
+
+    class Slow(io.BytesIO):
+        def read(self, size=-1):
+            return super().read(min(size, 3))
+
+    docs = ['{"a":{"CVE_Items":[9]},"CVE_Items" : [ {"x":"é\\u00e9 ]}, \\\\"} , 12345, "s,]", [1,[2]],true ,null ],"z":-1.5e3}', '{"CVE_Items":[]}', "{}", '{"CVE_Items":{"b":1}}', "[1]", ' {"CVE_Items":[1]} \n']
+    read = lambda doc: [item for _, item in feeds._items("x.json", Slow(doc.encode()))]
+    for doc in docs:
+        items = plain_items(doc)
+        assert [i if i is None else json.loads(i) for i in read(doc)] == ([None] if items is None else items)
+    for cut in range(len(docs[0])):
+        with pytest.raises(ValueError):
+            read(docs[0][:cut])
+    for bad in ('{"CVE_Items":[1 2]}', '{"CVE_Items":[1,]}', '{"CVE_Items":[1]} x', '{"CVE_Items":[tru]}', '{"a" 1}', '{"CVE_Items":[1]'):
+        with pytest.raises(ValueError):
+            read(bad)
+
+
+def test_memory_does_not_follow_the_file():
+    """A made-up feed and dictionary of 60 MB each are read with little memory."""
+    import tracemalloc
+
+    from cpelens.sources import dictionary_xml, feeds
+
+    class Endless(io.RawIOBase):
+        def __init__(self, head, body, times, tail):
+            self.parts = itertools.chain([head], itertools.repeat(body, times), [tail])
+
+        def read(self, size=-1):
+            return next(self.parts, b"")
+
+    body = b"".join(b'{"id": "%d", "text": "%s"},' % (k, b"x" * 900) for k in range(1000))
+    names = b'<i><cpe23-item name="a"/></i>' * 30_000
+    tracemalloc.start()
+    assert sum(1 for _ in feeds._items("f.json", Endless(b'{"CVE_Items":[', body, 60, b"1]}"))) == 60_001
+    assert sum(1 for _ in dictionary_xml._values("d.xml", Endless(b"<l>", names, 60, b"</l>"), False)) == 1_800_000
+    assert tracemalloc.get_traced_memory()[1] < 20 << 20
+    tracemalloc.stop()
+
+
+def test_files_only_spark_can_reach(spark):
+    """Storage that tasks can't open by themselves is read by Spark."""
+    folder = tempfile.mkdtemp(prefix="run-")
+    feed_zip(folder, 2002, {"CVE_Items": [item("CVE-2002-1", [{}])]})
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.made.link./in", f"file://{folder}")
+    items, skipped = read_feed(spark, ["viewfs://made/in/nvdcve-1.1-2002.json.zip"])
+    assert (items.count(), skipped.count()) == (1, 0)
