@@ -4,6 +4,8 @@ A text is a layer of its own. Each layer is scanned for secrets and for encoded
 URL escapes, Unicode escapes, base64, and compressed data inside base64. Each part,
 decoded, becomes a new layer on the worklist, until no layer yields a new one. A layer
 seen before in the same place is not entered again, so data that decodes to itself ends.
+The worklist holds layers that are still being read, innermost last, and data come out of
+them block by block, so memory doesn't grow with what they expand to.
 What is found in a layer is reported where its encoded form stands in the original text.
 """
 
@@ -45,7 +47,8 @@ READABLE = re.compile(rb"[\t\n\r -~]{14}")
 UTF8 = codecs.getincrementaldecoder("utf-8")
 
 #: Decompressed data is scanned in blocks of this many bytes that overlap by the second figure, however far it expands.
-BLOCK, SHARED = 1 << 24, 1 << 12
+BLOCK, SHARED = 1 << 23, 1 << 12
+DIGITS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-="
 
 
 class Part(NamedTuple):
@@ -130,17 +133,22 @@ def _tool(data: bytes) -> Any:
     return bz2.BZ2Decompressor() if data[:3] == b"BZh" else lzma.LZMADecompressor() if data[:1] == b"\xfd" else zlib.decompressobj(zlib.MAX_WBITS | 32)
 
 
+def _unpacked(tool: Any, data: bytes) -> Iterator[bytes]:
+    """What a decompressor makes of some more data, a block at a time."""
+    block = tool.decompress(data, BLOCK)
+    while block:
+        yield block
+        rest = getattr(tool, "unconsumed_tail", b"")
+        block = b"" if tool.eof or not rest and getattr(tool, "needs_input", True) else tool.decompress(rest, BLOCK)
+
+
 def _blocks(chunks: Iterable[bytes]) -> Iterator[bytes]:
     """What compressed data holds, up to where it breaks off; the data come in chunks."""
     tool = None
     try:
         for data in chunks:
             tool = tool or _tool(data)
-            block = tool.decompress(data, BLOCK)
-            while block:
-                yield block
-                rest = getattr(tool, "unconsumed_tail", b"")
-                block = b"" if tool.eof or not rest and getattr(tool, "needs_input", True) else tool.decompress(rest, BLOCK)
+            yield from _unpacked(tool, data)
             if tool.eof:
                 return
         if hasattr(tool, "flush") and (block := tool.flush()):
@@ -154,7 +162,8 @@ def _length(data: bytes) -> int:
     tool = _tool(data)
     try:
         for at in range(0, len(data), SHARED):
-            tool.decompress(data[at : at + SHARED])
+            for _ in _unpacked(tool, data[at : at + SHARED]):
+                pass
             if tool.eof:
                 return min(len(data), at + SHARED) - len(tool.unused_data)
     except (zlib.error, OSError, lzma.LZMAError):
@@ -166,6 +175,37 @@ def _zipped(data: bytes) -> bool:
     return data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0) or data[:3] == b"BZh" or data[:6] == b"\xfd7zXZ\x00"
 
 
+def _run_start(data: bytes) -> int:
+    """Where the base64 run begins that goes on to the end of the data, over its lines, as far back as a block."""
+    begin, end = len(data), len(data)
+    while end > 0 and len(data) - end <= BLOCK:
+        start = data.rfind(b"\n", 0, end) + 1
+        line = data[start:end].rstrip(b" \t\r")
+        other = len(line.rstrip(DIGITS))
+        if other == len(line) and end < len(data):
+            break
+        begin = start + other
+        if line[:other].strip(b" \t"):
+            break
+        end = start - 1
+    return begin
+
+
+def _next_start(data: bytes) -> int:
+    """Where the next block has to begin: before what both share, and before an encoded run that this one cuts.
+
+    A run longer than a block goes on at a digit with which a group of four begins.
+    """
+    shared, run = max(0, len(data) - SHARED), _run_start(data)
+    if len(data) - run <= BLOCK:
+        return min(shared, run)
+    digits = len(data[run:shared].translate(None, b" \t\r\n"))
+    while digits % 4:
+        shared -= 1
+        digits -= data[shared : shared + 1] not in (b" ", b"\t", b"\r", b"\n")
+    return shared
+
+
 def _expanded(data: bytes) -> Iterator[bytes]:
     """The data itself, or what it holds if it is compressed, once or several times over.
 
@@ -182,8 +222,9 @@ def _expanded(data: bytes) -> Iterator[bytes]:
         chunks = _blocks([head] if more is None else chain([head, more], chunks))
     kept = b""
     for block in chain([head], [] if more is None else [more], chunks):
-        yield kept + block
-        kept = (kept + block)[-SHARED:]
+        block = kept + block
+        yield block
+        kept = block[_next_start(block) :]
 
 
 def _bytes(digits: str) -> bytes:
@@ -242,19 +283,22 @@ def _decoded(layer: Layer) -> Iterator[Layer]:
 
 def scan_text(text: str) -> list[Span]:
     """All secrets of a text: the base patterns' own, and those under encodings that no secret of their kind overlaps yet."""
-    found, work, seen = secrets_in(text), [Layer(text, [Part(0, 0, len(text), True)])], set()
+    inside_of = lambda layer: chain(_unescaped(layer), _decoded(layer))
+    found, work, seen = secrets_in(text), [inside_of(Layer(text, [Part(0, 0, len(text), True)]))], set()
     while work:
-        layer = work.pop()
-        for inner in (*_unescaped(layer), *_decoded(layer)):
-            key = (inner.text, inner.place(0, len(inner.text))) if inner.text else None
-            if key is None or key in seen:
-                continue
-            seen.add(key)
-            work.append(inner)
-            for inside in secrets_in(inner.text):
-                hidden = Span(inside.kind, *inner.place(inside.start, inside.end), False)
-                if not any(hidden.kind == s.kind and overlap(hidden, s) for s in found):
-                    found.append(hidden)
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+            continue
+        key = (hash(layer.text), len(layer.text), layer.place(0, len(layer.text))) if layer.text else None
+        if key is None or key in seen:
+            continue
+        seen.add(key)
+        for inside in secrets_in(layer.text):
+            hidden = Span(inside.kind, *layer.place(inside.start, inside.end), False)
+            if not any(hidden.kind == s.kind and overlap(hidden, s) for s in found):
+                found.append(hidden)
+        work.append(inside_of(layer))
     return in_order(found, KINDS)
 
 
