@@ -18,6 +18,8 @@ from cpelens.llm.columns import let, words
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 8
 
+#: Languages with stop words below. Texts in others are not judged by them.
+LANGUAGES = ("en", "de", "fr", "es")
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = """
 a an and are as at be by for from had has have he her his in is it its not of on or she that the their they this to
@@ -95,6 +97,7 @@ def _counts(text: Column) -> Column:
             F.size(found).cast("long").alias("n_words"),
             F.length(F.array_join(found, "")).cast("long").alias("word_chars"),
             F.size(F.filter(found, lambda word: word.isin(STOP_WORDS + [w.capitalize() for w in STOP_WORDS]))).cast("long").alias("n_stop_words"),
+            F.size(F.filter(found, lambda word: word.rlike("[A-Za-z]"))).cast("long").alias("n_latin_words"),
             _repeated_words(found).alias("n_repeat_words"),
         ),
     )
@@ -108,21 +111,24 @@ def _broken(rule: Rule, measure: Column) -> Column:
     return reduce(lambda a, b: a | b, tests)
 
 
-def judge(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",), rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def judge(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",), rules: tuple[Rule, ...] = RULES, lang: str = "lang") -> DataFrame:
     """Counts, verdict and broken rules of each document.
 
     ``base_failed`` holds for texts of under 20 words and for those with over 30% of
     their words in repeated eight-word windows. ``broken_rules`` names the thresholds a
-    document breaks; ``kept`` needs neither. Empty and null texts have no words and fail.
+    document breaks; ``kept`` needs neither. Stop words count only for texts mostly in Latin
+    letters and, where the table has a column ``lang`` that says so, in one of ``LANGUAGES``;
+    for others their ratio is null and no rule on it is broken. Empty and null texts have no words and fail.
     Repeated rows each get their own row; columns not in ``keep`` are not read.
     """
-    rows = docs.select(*keep, _counts(F.col(text)).alias("_c"))
+    covered = F.coalesce(F.lower(F.substring(F.col(lang).cast("string"), 1, 2)).isin(*LANGUAGES), F.lit(True)) if lang in docs.columns else F.lit(True)
+    rows = docs.select(*keep, _counts(F.col(text)).alias("_c"), covered.alias("_covered"))
     c, per = F.col("_c"), lambda part, whole: part / F.greatest(whole, F.lit(1))
     n_words, n_lines = c["words"]["n_words"], c["lines"]["n_lines"]
     measures = {
         "mean_word_chars": per(c["words"]["word_chars"], n_words),
         "symbol_ratio": per(c["n_symbols"], n_words),
-        "stop_word_ratio": per(c["words"]["n_stop_words"], n_words),
+        "stop_word_ratio": F.when(F.col("_covered") & (2 * c["words"]["n_latin_words"] >= n_words), per(c["words"]["n_stop_words"], n_words)),
         "repeated_line_ratio": per(c["lines"]["n_dup_lines"], n_lines),
         "list_line_ratio": per(c["lines"]["n_list_lines"], n_lines),
     }
@@ -142,11 +148,12 @@ def judge(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id"
     )
 
 
-def keep_good(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def keep_good(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES, lang: str = "lang") -> DataFrame:
     """The documents that pass every rule, with all their columns.
 
     The verdict decides inside a generator: a filter would be moved below the counts and
     have them computed again for each rule.
     """
-    whole = docs.select(F.struct("*").alias("_row"), F.col(text).alias("_text"))
-    return judge(whole, "_text", ("_row",), rules).select(F.inline(F.when(F.col("kept"), F.array("_row"))))
+    spoken = F.col(lang) if lang in docs.columns else F.lit(None).cast("string")
+    whole = docs.select(F.struct("*").alias("_row"), F.col(text).alias("_text"), spoken.alias("_lang"))
+    return judge(whole, "_text", ("_row",), rules, "_lang").select(F.inline(F.when(F.col("kept"), F.array("_row"))))
