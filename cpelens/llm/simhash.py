@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cpelens.llm.columns import in_batches
+from cpelens.llm.columns import fresh, in_batches
 from cpelens.llm.graph import components, stored
 
 BITS = 64
@@ -59,15 +59,16 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = 3) -> DataFrame:
-    """``(doc_id, fingerprint)`` of every row, the fingerprint as a signed 64-bit integer."""
+    """``(doc_id, digest, fingerprint)`` of every row: a digest of its text, and the fingerprint as a signed 64-bit integer."""
 
     def of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks = np.array([fingerprint(t, shingle) for t in batch.column(1).to_pylist()], np.uint64)
-            yield pa.record_batch([batch.column(0), pa.array(marks.view(np.int64))], ["doc_id", "fingerprint"])
+            marks = np.array([fingerprint(t, shingle) for t in batch.column(2).to_pylist()], np.uint64)
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(marks.view(np.int64))], ["doc_id", "digest", "fingerprint"])
 
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    return in_batches(rows, of, "doc_id long, fingerprint long")
+    body = F.col(text).cast("string")
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(body).alias("digest"), body.alias("text"))
+    return in_batches(rows, of, "doc_id long, digest long, fingerprint long")
 
 
 def _agreement(marks: DataFrame) -> np.ndarray:
@@ -194,6 +195,16 @@ def links(marks: DataFrame, distance: int) -> DataFrame:
     return compared.union(reached).distinct()
 
 
+def _grouped(docs: DataFrame, text: str, doc_id: str, shingle: int, distance: int) -> DataFrame:
+    """``fingerprints`` with the label of each one's component and the smallest document id in it."""
+    rows = stored(fingerprints(docs, text, doc_id, shingle))
+    marks = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    labels = components(links(marks, distance)).withColumnRenamed("node", "fingerprint")
+    joined = marks.join(labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
+    first = joined.groupBy("label").agg(F.min("first_id").alias("component_id"))
+    return rows.join(joined.join(first, "label").select("fingerprint", "label", "component_id"), "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = 3, distance: int = 2) -> DataFrame:
     """Each document's fingerprint (16 hex digits) and the smallest document id it is linked to, itself included.
 
@@ -201,23 +212,18 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     rows each keep a row. A null id counts for no component; a component whose ids are all
     null has a null id. An empty table gives an empty result.
     """
-    rows = stored(fingerprints(docs, text, doc_id, shingle))
-    marks = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    labels = components(links(marks, distance)).withColumnRenamed("node", "fingerprint")
-    joined = marks.join(labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
-    first = joined.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    named = joined.join(first, "label").select("fingerprint", "component_id")
     hexed = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
-    return rows.join(named, "fingerprint").select("doc_id", hexed.alias("fingerprint"), "component_id")
+    return _grouped(docs, text, doc_id, shingle, distance).select("doc_id", hexed.alias("fingerprint"), "component_id")
 
 
 def keep_first(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = 3, distance: int = 2) -> DataFrame:
     """One document of each component, the one with the smallest id, with all its columns.
 
-    Rows that repeat an id count as copies of one document. Documents without an id can't
-    be told apart by it, so all of them stay.
+    Rows that repeat an id and its text count as one document, rows that repeat only the id
+    as several. Documents without an id can't be told apart by it, so all of them stay.
     """
-    kept = near_duplicates(docs, text, doc_id, shingle, distance).where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    known = docs.where(F.col(doc_id).isNotNull())
-    first = known.join(kept, known[doc_id] == kept["_kept"], "left_semi").dropDuplicates([doc_id])
-    return first.unionByName(docs.where(F.col(doc_id).isNull()))
+    digest = fresh(docs, "_digest")
+    known = docs.withColumn(digest, F.xxhash64(F.col(text).cast("string"))).where(F.col(doc_id).isNotNull())
+    first = _grouped(docs, text, doc_id, shingle, distance).where("doc_id IS NOT NULL").groupBy("label").agg(F.min(F.struct("doc_id", "digest")).alias("_kept")).select("_kept.*")
+    kept = known.join(first, (known[doc_id] == first["doc_id"]) & (known[digest] == first["digest"]), "left_semi").dropDuplicates([doc_id, digest])
+    return kept.drop(digest).unionByName(docs.where(F.col(doc_id).isNull()))
