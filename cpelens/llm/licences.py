@@ -15,16 +15,16 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Spellings that licence texts use for the same word or phrase.
+#: Spellings that licence texts use for the same word or phrase, as they are without punctuation.
 EQUIVALENT = (
     ("licence", "license"),
-    ("sub-license", "sublicense"),
-    ("non-commercial", "noncommercial"),
+    ("sub license", "sublicense"),
+    ("non commercial", "noncommercial"),
     ("organisation", "organization"),
     ("acknowledgement", "acknowledgment"),
     ("whilst", "while"),
     ("copyright owner", "copyright holder"),
-    ("https://", "http://"),
+    ("https ", "http "),
     ("version ", "v"),
 )
 
@@ -98,11 +98,19 @@ def full_texts() -> list[tuple[str, str]]:
     return out
 
 
+#: A line that says who holds the copyright. Texts of the Free Software Foundation name it as a part of the licence, and
+#: templates leave the name open; both stay, since they run on into other text when lines are wrapped anew.
+HOLDER = r"(?m)^[^\S\n]*(?![\s\S]{0,60}free\s+software\s+foundation)(?:copyright\b(?! treaty)[^\n]*(?:\(c\)(?!\s*(?:[<\[{]|year\b))|©|\d{4})|\(c\)[^\n]*\d{4}|©)[^\n]*$"
+
+
 def canonical(text: Column) -> Column:
-    """Lower case, without copyright lines and punctuation, one spelling for each word, single spaces."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[^\S\n]*(?:copyright\b[^\n]*(?:\(c\)|©|\d{4})|\(c\)|©)[^\n]*$", " ")
-    same = reduce(lambda c, pair: F.replace(c, F.lit(pair[0]), F.lit(pair[1])), EQUIVALENT, plain)
-    return F.trim(F.regexp_replace(same, r"[^\p{L}\p{N}]+", " "))
+    """Lower case, without copyright lines and punctuation, single spaces, one spelling for each word.
+
+    Spellings come last, when line breaks are spaces, so a phrase may be cut anywhere.
+    """
+    plain = F.regexp_replace(F.lower(text), HOLDER, " ")
+    spaced = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
+    return reduce(lambda c, pair: F.replace(c, F.lit(pair[0]), F.lit(pair[1])), EQUIVALENT, spaced)
 
 
 def digest(text: Column) -> Column:
@@ -113,6 +121,10 @@ def digest(text: Column) -> Column:
 KNOWN = (*NOTICES, *full_texts())
 
 
+#: Each known text holds one of these words, so only texts and lines that do are looked up. A caller's own texts may hold any.
+HINT = r"(?i)licen[cs]e|spdx|creative commons|public domain|warrant"
+
+
 def known_licences(spark: SparkSession, texts: tuple[tuple[str, str], ...] = KNOWN) -> DataFrame:
     """``(digest, licence)`` of the given licence texts, one row for each digest."""
     return spark.createDataFrame(list(texts), "licence string, text string").groupBy(digest(F.col("text")).alias("digest")).agg(F.min("licence").alias("licence"))
@@ -127,10 +139,9 @@ def scan(docs: DataFrame, known: DataFrame | None = None, text: str = "text", do
     digest of the empty text. Give ``known`` only as a table small enough
     to send to every task; the built-in one has a fixed size.
     """
-    known = known_licences(docs.sparkSession) if known is None else known
     whole = F.coalesce(F.col(text), F.lit(""))
-    # A notice or licence holds one of these words, whatever its spelling.
-    hint = r"(?i)licen[cs]e|spdx|creative commons|public domain|warrant"
+    hint = HINT if known is None else ""
+    known = known_licences(docs.sparkSession) if known is None else known
     lines = F.filter(F.transform(F.split(whole, "\n"), lambda line, k: F.struct((k + 1).alias("line"), line.alias("text"))), lambda e: e["text"].rlike(hint))
     units = F.when(whole.rlike(hint), F.concat(F.array(F.struct(F.lit(0).alias("line"), whole.alias("text"))), lines)).otherwise(F.array(F.struct(F.lit(0).alias("line"), whole.alias("text"))))
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.explode(units).alias("unit"))
