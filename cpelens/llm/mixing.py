@@ -3,6 +3,8 @@
 A source whose target is ``r`` times its size contributes every document ``floor(r)``
 times for certain. For the rest, documents are ranked by random odds divided by the odds
 of being included, and the first ones that fill the remaining words are taken once more.
+The odds of a document grow with its size, relative to the mean of its source: what is
+taken beyond whole copies then comes in long, connected texts rather than in many scraps.
 Each rank comes from a hash of the document itself, so reruns agree and any task can
 decide about a document on its own, given its source's cut-off.
 
@@ -47,17 +49,21 @@ def targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MO
     level = (F.sum("source_size").over(every) - F.coalesce(F.sum(room).over(before), F.lit(0))) / (F.sum("weight").over(every) - F.coalesce(F.sum("weight").over(before), F.lit(0.0)))
     levels = weighed.withColumn("level", level).withColumn("holds", F.col("level") * F.col("weight") <= room)
     settled = F.min(F.when(F.col("holds"), F.struct(room / F.col("weight"), "level"))).over(Window.partitionBy())["level"]
-    return levels.withColumn("settled", settled).select("source", "source_size", F.least(room.cast("double"), F.coalesce(F.col("settled") * F.col("weight"), room.cast("double"))).alias("target"))
+    return levels.withColumn("settled", settled).select(*sizes.columns, F.least(room.cast("double"), F.coalesce(F.col("settled") * F.col("weight"), room.cast("double"))).alias("target"))
 
 
 def _ranked(rows: DataFrame) -> DataFrame:
-    """Adds the Pareto rank (smaller is taken first) and its bin; needs ``part`` and ``draw``.
+    """Adds the Pareto rank (smaller is taken first) and its bin; needs ``part``, ``mean``, ``size`` and ``draw``.
+
+    A document of mean size has the odds at which its source's missing part is filled.
 
     The odds lie in (0, oo); their share ``q / (1 + q)`` keeps the order and can be binned.
     """
     chance = (F.shiftrightunsigned("draw", 11) + 0.5) / float(1 << 53)
-    odds = (chance / (1 - chance)) / (F.col("part") / (1 - F.col("part")))
-    share = F.when(F.col("part") > 0, odds / (1 + odds)).otherwise(F.lit(1.0))
+    included = F.col("part") / (1 - F.col("part")) * F.col("size") / F.col("mean")
+    odds = (chance / (1 - chance)) / included
+    # A text without words adds nothing, so it comes last.
+    share = F.when((F.col("part") > 0) & (F.col("size") > 0), odds / (1 + odds)).otherwise(F.lit(1.0))
     return rows.withColumn("rank", F.struct(share.alias("share"), F.col("draw").alias("draw"))).withColumn("bin", F.floor(share * BINS).cast("int"))
 
 
@@ -67,10 +73,10 @@ def cut_offs(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = M
     Ranks up to ``last`` do, and the rank ``extra``: the one document further down whose
     size comes nearest the words still missing, if it brings the source nearer its target.
     """
-    sizes = stored(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
+    sizes = stored(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg("size").alias("mean")))
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     plan = stored(targets(sizes, weights, most).withColumn("whole", F.floor(ratio + 1e-12)).withColumn("part", F.greatest(ratio - F.col("whole"), F.lit(0.0))).withColumn("left", F.col("target") - F.col("whole") * F.col("source_size")))
-    ranked = _ranked(with_sources(sized, plan.select("source", "part", "left"))).where("part > 0")
+    ranked = _ranked(with_sources(sized, plan.select("source", "part", "mean", "left"))).where("part > 0")
 
     bins = ranked.groupBy("source", "left", "bin").agg(F.sum("size").alias("size"))
     upto = F.sum("size").over(Window.partitionBy("source").orderBy("bin"))
@@ -86,7 +92,7 @@ def cut_offs(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = M
     off = F.abs(F.col("size") - missing)
     extra = with_sources(ranked, reached).where((F.col("rank") > F.col("last")) & (off < missing)).groupBy("source").agg(F.min(F.struct(off.alias("off"), F.col("rank").alias("rank")))["rank"].alias("extra"))
     found = reached.join(extra, reached["source"].eqNullSafe(extra["source"]), "left").select(reached["source"], "last", "extra")
-    return stored(plan.join(found, plan["source"].eqNullSafe(found["source"]), "left").select(plan["source"], "source_size", "target", "whole", "part", "last", "extra"))
+    return stored(plan.join(found, plan["source"].eqNullSafe(found["source"]), "left").select(plan["source"], "source_size", "target", "mean", "whole", "part", "last", "extra"))
 
 
 def with_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
