@@ -7,6 +7,9 @@ import lzma
 import os
 import random
 import re
+import textwrap
+import tracemalloc
+import zlib
 from collections import Counter, defaultdict
 from importlib.resources import files
 
@@ -68,6 +71,26 @@ def test_pages_without_head_end():
     assert pages.visible_text("<head><title>t</title> <link rel=x></head>") == ""
 
 
+def test_hidden_text_stays_hidden():
+    """By tag, attribute, style or style sheet, at any depth; a visible part of an invisible element shows."""
+    body = "<script>var x=1</script>a<p hidden>no</p><style>p {}</style><ul><li>b</ul>c<i style='display:none'>no <b>no</b></i>"
+    for depth in (0, 140, 149, 150, 160, 4000):
+        assert re.sub("\n+", " ", pages.visible_text("<div>" * depth + body)) == "a - b c"
+    assert pages.visible_text("<div style='visibility: hidden'>no<img alt=no><p>no <b style='visibility:visible'>yes</b></div>x") == "yes\n\nx"
+    sheet = "<style>/* .d{display:none} */ @media print{.d{display:none}} .a, #b{color:red;display:none} nav{visibility:hidden} .c p{display:none}</style>"
+    assert pages.visible_text(f"{sheet}<p class='x a'>no<p id=b>no<nav>no</nav><div class=c><p>yes</div><p class=d>too") == "yes\n\ntoo"
+
+
+def test_deep_text_keeps_its_order():
+    parts = [f"<b>{k} " for k in range(300)]
+    assert pages.visible_text("".join(parts) + "".join(f"</b>{k} " for k in reversed(range(300)))) == " ".join(map(str, [*range(300), *reversed(range(300))]))
+
+
+def test_spanning_cells():
+    table = "<table><tr><td rowspan=2>tall<td>a<td>b<tr><td>c<td>d<tr><td colspan=2>wide cell<td>e<tr><td colspan=900>all<tr><td>x<td rowspan=0>y<td>z</table>"
+    assert pages.visible_text(table) == "tall  a    b\n      c    d\nwide cell  e\nall\nx     y    z"
+
+
 def test_text_between_table_cells():
     assert pages.visible_text("<table>one <b>two</b><caption>Cap</caption><tr>three<td>a<td>b<tr><form><td>c</form><td>d</table>e") == "one twothree\n\nCap\na  b\nc  d\n\ne"
     assert pages.visible_text("<table><tbody><tr><td>a</tbody><td>b<td>c<tr><div>x</div><td>d</table>") == "x\n\na\nb  c\nd"
@@ -231,6 +254,69 @@ def test_full_licence_texts(spark):
     assert {(k, line, name) for k, (name, line, _) in enumerate(texts)} <= got
 
 
+def test_licences_wrapped_anew(spark):
+    """Every known text, wrapped at other widths, by paragraph and as a whole."""
+    texts = []
+    for name in licences.TITLES:
+        body = (files("cpelens.llm") / "licence_texts" / f"{name}.txt").read_text()
+        for width in (40, 60, 72, 80, 1000):
+            texts.append((name, "\n\n".join(textwrap.fill(" ".join(p.split()), width) for p in re.split(r"\n\s*\n", body))))
+            texts.append((name, textwrap.fill(" ".join(body.split()), width)))
+    found = licences.scan(spark.createDataFrame([(k, t) for k, (_, t) in enumerate(texts)], "doc_id long, text string")).where("line = 0").collect()
+    assert {r["doc_id"]: r["licence"] for r in found} == {k: name for k, (name, _) in enumerate(texts)}
+
+
+def test_own_notices_need_no_certain_words(spark):
+    """A made-up notice; and each built-in text has a word by which texts are chosen."""
+    known = licences.known_licences(spark, (("House", "Free for all pupils of the school"),))
+    found = licences.scan(spark.createDataFrame([(1, "a\nfree for ALL pupils, of the school!\nb")], "doc_id long, text string"), known)
+    assert [(r["line"], r["licence"]) for r in found.collect() if r["licence"]] == [(2, "House")]
+    assert all(re.search(licences.HINT, text) for _, text in licences.KNOWN)
+
+
+def test_first_of_each_text_stays_when_ids_repeat(spark):
+    """Rows that share an id but not a text are documents of their own."""
+    a, b, c = made_up(3, seed=4)
+    rows = [(1, a), (5, a), (5, b), (5, b), (1, c), (None, a)]
+    kept = simhash.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (5, b), (1, c), (None, a)], key=str)
+
+
+def test_stop_words_judge_only_their_languages(spark):
+    """Ordinary sentences, made up for the test, in a script and in a language without stop words here."""
+    russian = " ".join("утром река была тихой и мы долго шли вдоль берега к старому мосту где нас ждали друзья с горячим чаем".split() * 1)
+    polish = "rano rzeka była cicha więc długo szliśmy wzdłuż brzegu do starego mostu gdzie czekali nasi przyjaciele z gorącą herbatą oraz chlebem"
+    docs = spark.createDataFrame([(1, russian, None), (2, polish, "pl"), (3, polish, "en")], "doc_id long, text string, lang string")
+    assert {r["doc_id"]: r["broken_rules"] for r in quality.judge(docs).collect()} == {1: [], 2: [], 3: ["stop_words"]}
+    assert {r["doc_id"] for r in quality.keep_good(docs).collect()} == {1, 2}
+
+
+def test_secrets_across_block_borders(monkeypatch):
+    """The password is made up for the test; the run that holds it lies across a border wherever it stands."""
+    monkeypatch.setattr(secrets, "BLOCK", 60_000)
+    prose = " ".join(made_up(40)).encode()
+    for size in (9000, 100_000):
+        for wrap in (False, True):
+            for before in range(48_000, 64_000, 3000):
+                inner = base64.b64encode((prose * 9)[: size // 2] + b" password=hunter2hunter2 " + (prose * 9)[: size // 4])
+                inner = base64.encodebytes(base64.b64decode(inner)) if wrap else inner
+                coded = base64.b64encode(gzip.compress((prose * 9)[:before] + b": " + inner + b" " + prose)).decode()
+                assert secrets.scan_text(coded) == [Span("assign", 0, len(coded), False)], (size, wrap, before)
+
+
+def test_memory_stays_level_however_far_data_expand(monkeypatch):
+    """The password is made up for the test."""
+    monkeypatch.setattr(secrets, "BLOCK", 100_000)
+    peaks = []
+    for times in (1, 6):
+        coded = base64.b64encode(zlib.compress(b"nothing to see here, " * (times * 50_000) + b"password=hunter2hunter2")).decode()
+        tracemalloc.start()
+        assert len(secrets.scan_text(coded)) == 1
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.2 * peaks[0]
+
+
 def test_secrets_under_encodings():
     """The password is made up for the test."""
     plain = "password=hunter2hunter2"
@@ -321,6 +407,15 @@ def test_source_mix_meets_its_targets(docs):
         assert abs(taken - wanted) <= largest / 2 + 1
 
 
+def test_longer_documents_are_likelier_to_be_taken_again(spark):
+    """Sizes of 50 and 150 words alternate; the hashes alone would take both alike."""
+    rows = [(k, "w " * (150 if k % 2 else 50), "ab"[k % 4 < 2]) for k in range(4000)]
+    found = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for source in "ab":
+        again = {size: [r["copies"] - min(q["copies"] for q in found if q["source"] == source) for r in found if r["source"] == source and r["size"] == size] for size in (50, 150)}
+        assert 1.3 * sum(again[50]) / len(again[50]) < sum(again[150]) / len(again[150]) < 1
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for found in (quality.judge(none), simhash.near_duplicates(none), packing.pack(none), personal.find(none, None), licences.scan(none), secrets.scan(none), attribution.count_tokens(none), mixing.mix(none)):
