@@ -136,10 +136,10 @@ def feed_item_changes(items: DataFrame) -> DataFrame:
     """Names added or removed between consecutive versions of each vulnerability.
 
     A version is a distinct last_modified of an id, represented by its row with the
-    largest ingested_at. Versions are numbered per id after that reduction, so the
+    largest ingested_at, ties by content. Versions are numbered per id after that reduction, so the
     window only orders an id's distinct versions, not its raw deliveries.
     """
-    versions = items.groupBy("cve_id", "last_modified").agg(F.max_by("nodes_json", "ingested_at").alias("nodes_json"))
+    versions = items.groupBy("cve_id", "last_modified").agg(F.max_by("nodes_json", F.struct("ingested_at", I.row_digest())).alias("nodes_json"))
     w = Window.partitionBy("cve_id").orderBy("last_modified")
     numbered = versions.withColumn("v", F.row_number().over(w))
     present = numbered.where(F.col("nodes_json").isNotNull())

@@ -301,6 +301,12 @@ def release_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.affected_releases(_dictionary(spark, data_dir), _items(spark, data_dir)).select("name", "cves", "worst_score")
 
 
+def safe_upgrades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every listed release with known vulnerabilities, the nearest newer one of the same kind without any."""
+    exposed = E.affected_releases(_dictionary(spark, data_dir), _items(spark, data_dir))
+    return E.upgrades(exposed.checkpoint())
+
+
 def cve_names_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Platform mentions of current versions with id, publication date and vulnerable flag."""
     return M.with_ids(N.current_mentions(_items(spark, data_dir)))
