@@ -5,7 +5,8 @@ form. The tagger learns from labelled spans how such data look and what surround
 and adds forms that the patterns miss. It reads overlapping windows; what they say is
 reconciled over the whole text, so no span is counted twice or cut at a window's edge.
 
-All these data hold a digit or an @. Text without either needs no closer look.
+All these data hold a digit, an @, or an @ and dots in words ("ann at mail dot example").
+Text without any of these needs no closer look.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ from cpelens.llm.spans import SPANS, Span, in_order, overlap
 from cpelens.llm.tagger import Tagger, encode
 
 KINDS = ("email", "ip", "card", "phone")
-MARK = re.compile(r"[0-9@]+")
+MARK = re.compile(r"[0-9@]+|[ (\[]at[ )\]]+[a-z0-9-]+[ (\[]+dot(?=[ )\]])", re.IGNORECASE)
+#: Texts without a match of this have no mark either.
+MARKED = r"[0-9@]|(?i:[ (\[]dot[ )\]])"
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 #: Each starts where a run of digits does, which is where a match from the left would.
@@ -72,28 +75,31 @@ def matches(text: str) -> tuple[list[Span], list[Span]]:
 
 
 def label(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``(text, spans)`` of the texts that hold a digit or an @, labelled by the patterns: examples to train on."""
+    """``(text, spans)`` of the texts that hold a mark, labelled by the patterns: examples to train on."""
 
     def of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans = [[s._asdict() for s in in_order(matches(t.as_py())[0], KINDS)] for t in batch.column(0)]
             yield pa.record_batch([batch.column(0), pa.array(spans, _SPAN_LIST)], ["text", "spans"])
 
-    return in_batches(docs.select(F.col(text).cast("string").alias("text")).where(F.col("text").rlike("[0-9@]")), of, f"text string, spans {SPANS}")
+    return in_batches(docs.select(F.col(text).cast("string").alias("text")).where(F.col("text").rlike(MARKED)), of, f"text string, spans {SPANS}")
 
 
 _SPAN_LIST = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("base", pa.bool_())]))
 
 
-def _other_form(kind: str, value: str) -> str:
-    """The same datum as people also write it: a number without country code, an address with spaces."""
+def _forms(kind: str, value: str) -> list[str]:
+    """The datum and how people also write it: a number without country code, an address with spaces or in words."""
     if kind == "phone":
-        return re.sub(r"^\+[0-9]{1,3}[ -]?", "", value)
-    return value.replace("@", " @ ") if kind == "email" else value
+        return [value, re.sub(r"^\+[0-9]{1,3}[ -]?", "", value)]
+    if kind == "email":
+        name, _, host = value.partition("@")
+        return [value, f"{name} @ {host}", f"{name} at {host.replace('.', ' dot ')}", f"{name} [at] {host.replace('.', ' [dot] ')}"]
+    return [value]
 
 
 def examples(text: str, spans: list[Span]) -> Iterator[tuple[str, list[int]]]:
-    """Windows around each span, as it is and in its other form, and around other digits, with a tag for each character.
+    """Windows around each span, in each of its forms, and around other digits, with a tag for each character.
 
     Tag 0 is none; each kind has one tag for its first character and one for the others.
     """
@@ -102,7 +108,7 @@ def examples(text: str, spans: list[Span]) -> Iterator[tuple[str, list[int]]]:
     alone = [m for m in marks if not any(overlap(Span("", *m), s) for s in by_start[max(0, bisect_right(by_start, m[0], key=lambda s: s.start) - 4) :][:8])]
     for start, end, kind in [(s.start, s.end, s.kind) for s in by_start] + [(*m, "") for m in alone]:
         lead = (start * 7919 + end) % (WIDTH // 2)  # so that spans lie anywhere in a window
-        for value in dict.fromkeys((text[start:end], _other_form(kind, text[start:end]))):
+        for value in dict.fromkeys(_forms(kind, text[start:end])):
             before, after = text[max(0, start - lead) : start], text[end : end + WIDTH]
             tags = [0] * WIDTH
             first = max(0, start - lead)
@@ -202,7 +208,7 @@ def find(docs: DataFrame, model: Tagger | None, text: str = "text", doc_id: str
             spans = [[s._asdict() for s in found] for found in spans_of(batch.column(1).to_pylist(), model)]
             yield pa.record_batch([batch.column(0), pa.array(spans, _SPAN_LIST)], ["doc_id", "spans"])
 
-    marked = F.when(F.col(text).rlike("[0-9@]"), F.col(text).cast("string"))
+    marked = F.when(F.col(text).rlike(MARKED), F.col(text).cast("string"))
     return in_batches(docs.select(F.col(doc_id).cast("long").alias("doc_id"), marked.alias("text")), of, f"doc_id long, spans {SPANS}")
 
 

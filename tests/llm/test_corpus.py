@@ -221,6 +221,25 @@ def test_national_phone_numbers_are_redacted(spark):
     assert [r["text"] for r, good in zip(clean, right, strict=True) if good] == [t.replace(value, "[PHONE]") for (t, value), good in zip(held_out, right, strict=True) if good]
 
 
+def test_addresses_in_words_are_found_in_whole_tables(spark):
+    """Made-up addresses: the tagger learns from plain ones, and must find others that are spelled out, and no other words."""
+    draw = random.Random(6)
+
+    def text(form):
+        before, after = " ".join(draw.choices(WORDS, k=8)), " ".join(draw.choices(WORDS, k=8))
+        name, host = ("".join(draw.choices("abcdefghijklmnop", k=draw.randint(4, 8))) for _ in range(2))
+        value = form.format(name, host)
+        return f"{before} {value} {after}", len(before) + 1, len(before) + 1 + len(value)
+
+    seen = spark.createDataFrame([(text("{}@{}.example")[0],) for _ in range(300)] + [(f"{' '.join(draw.choices(WORDS, k=20))} {k}",) for k in range(100)], "text string")
+    held_out = [text(("{} at {} dot example", "{} [at] {} [dot] example")[k % 2]) for k in range(60)]
+    clean = ["we met at noon and the dot on the map was red", "look at this dot here"] + made_up(40, seed=9)
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate([t for t, _, _ in held_out] + clean)], "doc_id long, text string")
+    found = {r["doc_id"]: [(s["kind"], s["start"], s["end"]) for s in r["spans"]] for r in personal.find(docs, personal.train(personal.label(seen))).collect()}
+    assert sum(found[k] == [("email", start, end)] for k, (_, start, end) in enumerate(held_out)) >= 54
+    assert not any(found[k] for k in range(61, docs.count()))
+
+
 def test_overlapping_windows_are_reconciled():
     whole, cut, other = Span("email", 10, 40, False), Span("email", 10, 25, False), Span("phone", 41, 50, False)
     assert [s for _, s in personal.reconcile([(0.5, cut), (0.9, whole), (0.9, other), (0.9, whole)])] == [whole, other]
