@@ -111,9 +111,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, vec_id: str = "
     asked = own(queries).where(F.size("v") == width)
     distinct = stored(asked.groupBy("v").agg(F.min("id").alias("q")))
 
-    total, n_queries = base.count(), distinct.count()
+    total = base.count()
     sample = base.select("v").orderBy(F.xxhash64("v"), "v").limit(SAMPLE).toArrow()
-    if not total or not n_queries:
+    if not total or distinct.isEmpty():
         return asked.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), F.col("id").alias("vec_id"), F.lit(0.0).alias("score")).where(F.lit(False))
     learned = _matrix(sample["v"]).astype(np.float32)
     middle = centres(learned, max(1, min(MOST_LISTS, len(learned) // 8, round(sqrt(total)))))
@@ -131,17 +131,34 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, vec_id: str = "
     sizes = np.zeros(len(middle), np.int64)
     for at, n in placed.groupBy("list").count().collect():
         sizes[at] = n
-    parts, blocks = np.maximum(1, -(-sizes // BLOCK)), ceil(n_queries * probed / len(middle) / BLOCK)
+
+    def visits(queries: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each query's row with each list it looks into; it goes on beyond the usual number until there are enough candidates."""
+        order = _squares(_matrix(queries).astype(np.float32), middle).argsort(1)
+        before = np.cumsum(sizes[order], axis=1) - sizes[order]
+        row, rank = np.nonzero((np.arange(len(middle)) < probed) | (before <= k))
+        return row, order[row, rank]
+
+    def counted(batches):
+        visitors = np.zeros(len(middle), np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                visitors += np.bincount(visits(batch.column(0))[1], minlength=len(middle))
+        used = np.flatnonzero(visitors)
+        yield pa.record_batch([pa.array(used), pa.array(visitors[used])], ["list", "n"])
 
     def probing(batches):
-        """A row for each list a query looks into; it goes on beyond the usual number until there are enough candidates."""
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            order = _squares(_matrix(batch.column(0)).astype(np.float32), middle).argsort(1)
-            before = np.cumsum(sizes[order], axis=1) - sizes[order]
-            row, rank = np.nonzero((np.arange(len(middle)) < probed) | (before <= k))
-            yield pa.record_batch([*[c.take(pa.array(row)) for c in batch.columns], pa.array(order[row, rank].astype(np.int32))], [*batch.schema.names, "list"])
+            if batch.num_rows:
+                row, at = visits(batch.column(0))
+                yield pa.record_batch([*[c.take(pa.array(row)) for c in batch.columns], pa.array(at.astype(np.int32))], [*batch.schema.names, "list"])
+
+    # Queries may crowd around one centre, so each list is cut by its own numbers of vectors and of queries.
+    visitors = np.zeros(len(middle), np.int64)
+    for at, n in in_batches(distinct.select("v"), counted, "list long, n long").groupBy("list").agg(F.sum("n")).collect():
+        visitors[at] = n
+    cut = lambda rows: F.element_at(F.lit(np.maximum(1, -(-rows // BLOCK)).tolist()), F.col("list") + 1).cast("int")
+    parts, blocks = cut(sizes), cut(visitors)
 
     def compared(left: pa.Table, right: pa.Table) -> pa.Table:
         out: list[tuple[int, int, float]] = []
@@ -155,10 +172,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, vec_id: str = "
         columns = list(zip(*out, strict=True)) or [(), (), ()]
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)], ["q", "vec_id", "score"])
 
-    part = F.pmod(F.xxhash64("v"), F.element_at(F.lit(parts.tolist()), F.col("list") + 1)).cast("int")
-    candidates = placed.withColumn("part", part).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    candidates = placed.withColumn("part", F.pmod(F.xxhash64("v"), parts).cast("int")).withColumn("block", every(blocks))
     looks = in_batches(distinct, probing, f"v {kind}, q long, list int")
-    looks = looks.withColumn("part", F.explode(F.sequence(F.lit(0), F.element_at(F.lit(parts.tolist()), F.col("list") + 1).cast("int") - 1))).withColumn("block", F.pmod(F.xxhash64("q"), F.lit(blocks)).cast("int"))
+    looks = looks.withColumn("part", every(parts)).withColumn("block", F.pmod(F.xxhash64("q"), blocks).cast("int"))
     keys = ["list", "part", "block"]
     found = candidates.groupBy(*keys).cogroup(looks.groupBy(*keys)).applyInArrow(compared, "q long, vec_id long, score double")
 

@@ -39,9 +39,15 @@ def _byte_of() -> dict[str, int]:
 
 
 class Vocabulary:
+    """A byte-level BPE tokenizer file. Files that change the text first, or split it in another way, are refused."""
+
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
+        split = spec.get("pre_tokenizer") or {}
+        usual = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space", True)
+        if spec["model"].get("type") != "BPE" or spec.get("normalizer") or not usual:
+            raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         byte_of, self._added = _byte_of(), {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self._add = re.compile("|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) or "(?!)")
         ranks = {bytes(byte_of[c] for c in token): k for token, k in spec["model"]["vocab"].items() if token not in self._added}

@@ -3,6 +3,7 @@
 import base64
 import bz2
 import gzip
+import json
 import lzma
 import os
 import random
@@ -11,6 +12,7 @@ import textwrap
 import tracemalloc
 import zlib
 from collections import Counter, defaultdict
+from hashlib import sha256
 from importlib.resources import files
 
 import numpy as np
@@ -20,7 +22,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from cpelens.llm import attribution, licences, mixing, nearest, packing, pages, personal, quality, queries, secrets, simhash
-from cpelens.llm.spans import Span
+from cpelens.llm.spans import Span, summary
 from cpelens.llm.vocabulary import Vocabulary, default_path
 
 WORDS = "the of and to in river stone light cloud garden winter paper music window table green silver quiet morning".split()
@@ -173,6 +175,17 @@ def test_nearest_vectors(spark):
     assert nearest.nearest(table.limit(0), table).count() == 0
 
 
+def test_crowded_queries_are_dealt_to_many_tasks(spark, monkeypatch):
+    """Nearly all queries and vectors lie around one centre; no task may get more than its share of either."""
+    draw = np.random.default_rng(4)
+    base = np.concatenate([0.01 * draw.standard_normal((900, 16)) + 5, draw.standard_normal((300, 16))]).astype(np.float32)
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(base)], "vec_id long, embedding array<float>")
+    wanted = {tuple(r) for r in nearest.nearest(table, table.where("vec_id < 600")).select("query_id", "rank", "vec_id").collect()}
+    monkeypatch.setattr(nearest, "BLOCK", 64)
+    got = {tuple(r) for r in nearest.nearest(table, table.where("vec_id < 600")).select("query_id", "rank", "vec_id").collect()}
+    assert len(got) == 6000 and len(got & wanted) >= 5700
+
+
 def test_personal_data_patterns():
     """The addresses and numbers are made up for the test."""
     text = "a.b@mail.example.com, 10.0.0.1 and 10.0.0.999; 4539 1488 0343 6467, +1 (555) 010-9999 x@y"
@@ -182,6 +195,56 @@ def test_personal_data_patterns():
     assert personal.matches("1" * 200_000)[0] == []
 
 
+def digits_in(value):
+    return re.sub("[^0-9]", "", value)
+
+
+def luhn(value):
+    total = 0
+    for k, digit in enumerate(reversed(digits_in(value))):
+        total += int(digit) if k % 2 == 0 else int(digit) * 2 - 9 * (int(digit) > 4)
+    return total % 10 == 0
+
+
+ASSIGNED = r"(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)"
+#: Kind, pattern, and the check that a match must pass.
+PERSONAL = [
+    ("email", re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), lambda m: True),
+    ("ip", re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"), lambda m: all(int(part) <= 255 for part in m[0].split("."))),
+    ("card", re.compile(r"[0-9]([\x20-]?[0-9])+"), lambda m: 14 <= len(digits_in(m[0])) <= 19 and luhn(m[0])),
+    ("phone", re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"), lambda m: 10 <= len(digits_in(m[0])) <= 15),
+]
+SECRET = [
+    ("assign", re.compile(ASSIGNED, re.IGNORECASE | re.ASCII), lambda m: len(m[1]) >= 8),
+    ("access", re.compile(r"AKIA[A-Z0-9]+"), lambda m: len(m[0]) >= 16),
+    ("hex", re.compile(r"[0-9a-f]+"), lambda m: len(m[0]) >= 32),
+]
+#: Made-up fragments of addresses, numbers and credentials; joined at random they give matches, near misses and overlaps.
+FRAGMENTS = {
+    "personal": "a b.c % + - @ @ . .. example x-y 1 12 255 256 007 10.0.0.1 . ( ) +1 +49 4539148803436467 4539-1488 0343 6467 555 0199 \u0663 \xe9 \n".split(" ") + [" ", "  "],
+    "secret": "password PassWd secret token api_key apikey API__KEY ' \" : = == hunter2 hunter2hunter2 a/b+c_d. AKIA AKIAABCDEFGH 12345678 0123456789abcdef deadbeefdeadbeef F \u017f \u212a \xe9 \n".split(" ") + [" ", "  "],
+}
+
+
+@pytest.mark.parametrize("name, rules, kinds", [("personal", PERSONAL, personal.KINDS), ("secret", SECRET, secrets.KINDS)])
+def test_base_matches_and_their_digest(spark, name, rules, kinds):
+    draw = random.Random(11)
+    texts = [None, ""] + ["".join(draw.choices(FRAGMENTS[name], k=draw.randint(1, 40))) for _ in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = personal.find(docs, None) if name == "personal" else secrets.scan(docs)
+    rows = found.select("doc_id", *summary(F.col("spans"), kinds)).collect()
+    assert len(rows) == len(texts)
+    seen = Counter()
+    for row in rows:
+        plain = [(m.start(), k, m.end()) for k, (_, pattern, good) in enumerate(rules) for m in pattern.finditer(texts[row["doc_id"]] or "") if good(m)]
+        written = ",".join(f"{rules[k][0]}:{start}:{end}" for start, k, end in sorted(plain))
+        assert row["base_sha256"] == sha256(written.encode()).hexdigest(), (texts[row["doc_id"]], written, row["spans"])
+        assert [row[f"n_{kind}"] for kind in kinds] == [sum(rules[k][0] == kind for _, k, _ in plain) for kind in kinds]
+        assert set(written.split(",")) <= {"", *row["spans"].split(",")}
+        seen.update(rules[k][0] for _, k, _ in plain)
+    assert all(seen[kind] > 20 for kind in kinds), seen
+
+
 def test_tagger_on_held_out_texts(spark):
     """Made-up addresses among words and years; the tagger must find them in texts it has not seen."""
     draw = random.Random(1)
@@ -406,6 +469,15 @@ def test_added_tokens_in_texts():
     assert np.frombuffer(vocab.ids(end), "<u4").tolist() == [plain.token_to_id(end)]
 
 
+@pytest.mark.parametrize("change", [{"normalizer": {"type": "Lowercase"}}, {"pre_tokenizer": {"type": "Whitespace"}}, {"pre_tokenizer": None}])
+def test_other_tokenizers_are_refused(tmp_path, change):
+    with open(default_path(), encoding="utf-8") as file:
+        spec = json.load(file) | change
+    (tmp_path / "other.json").write_text(json.dumps(spec))
+    with pytest.raises(ValueError, match="byte-level"):
+        Vocabulary(str(tmp_path / "other.json"))
+
+
 def test_source_mix_meets_its_targets(docs):
     rows = mixing.mix(docs).collect()
     assert len(rows) == docs.count() and mixing.mix(docs).select("doc_id", "copies").collect() == [(r["doc_id"], r["copies"]) for r in rows]
