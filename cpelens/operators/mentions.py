@@ -169,15 +169,15 @@ def case_variant_products(dict_catalog: DataFrame, cve_catalog: DataFrame) -> Da
 
 def version_coverage(dict_names: DataFrame, cve_names: DataFrame) -> DataFrame:
     """Per triple on both sides: feed versions (not '*' or '-') and those the dictionary lacks."""
-    both = dict_names.select(*TRIPLE).distinct().join(cve_names.select(*TRIPLE).distinct(), TRIPLE, "left_semi")
-    cv = cve_names.where(~F.col("version").isin("*", "-")).select(*TRIPLE, "version").distinct()
-    dv = dict_names.select(*TRIPLE, "version").distinct().withColumn("_listed", F.lit(1))
-    per = cv.join(dv, TRIPLE + ["version"], "left_outer").groupBy(*TRIPLE).agg(
-        F.count(F.lit(1)).alias("cve_versions"), F.count(F.when(F.col("_listed").isNull(), 1)).alias("unlisted")
+    sides = dict_names.select(*TRIPLE, "version", F.lit(True).alias("_d"), F.lit(False).alias("_c")).union(
+        cve_names.select(*TRIPLE, "version", F.lit(False), F.lit(True))
     )
-    out = both.join(per, TRIPLE, "left_outer")
-    return out.select(*TRIPLE, F.coalesce("cve_versions", F.lit(0)).alias("cve_versions"), F.coalesce("unlisted", F.lit(0)).alias("unlisted"))
-
+    versions = sides.groupBy(*TRIPLE, "version").agg(F.bool_or("_d").alias("_d"), F.bool_or("_c").alias("_c"))
+    stated = F.col("_c") & ~F.col("version").isin("*", "-")
+    out = versions.groupBy(*TRIPLE).agg(
+        F.count_if(stated).alias("cve_versions"), F.count_if(stated & ~F.col("_d")).alias("unlisted"), F.bool_or("_d").alias("_d"), F.bool_or("_c").alias("_c")
+    )
+    return out.where("_d AND _c").drop("_d", "_c")
 
 
 def vendor_name_clusters(dict_names: DataFrame, cve_names: DataFrame) -> DataFrame:
@@ -228,9 +228,10 @@ def platform_pairs(latest_walked: DataFrame) -> DataFrame:
         return F.array_distinct(F.transform(chosen, lambda m: triple(m["uri"])))
 
     positions = F.filter(F.sequence(F.lit(0), F.size("_roots") - 1), lambda r: F.get(F.col("_roots"), r) == F.lit("AND"))
+    sides = F.transform(positions, lambda r: F.struct(side(r, True).alias("products"), side(r, False).alias("platforms")))
     per_root = F.transform(
-        positions,
-        lambda r: F.flatten(F.transform(side(r, True), lambda a: F.transform(side(r, False), lambda b: F.struct(a.alias("a"), b.alias("b"))))),
+        sides,
+        lambda s: F.flatten(F.transform(s["products"], lambda a: F.transform(s["platforms"], lambda b: F.struct(a.alias("a"), b.alias("b"))))),
     )
     pairs = latest_walked.where(F.size("_roots") > 0).select("cve_id", F.explode(F.flatten(per_root)).alias("p"))
     flat = pairs.select(

@@ -24,7 +24,7 @@ from cpelens.operators import reconcile as R
 from cpelens.operators import trees
 from cpelens.plans import jobs
 from cpelens.schemas import NAME_COLUMNS, TRIPLE
-from cpelens.session import input_version, prepare, warehouse_for
+from cpelens.session import input_version, prepare, shared_dir, warehouse_for
 from cpelens.sinks import tables as S
 from cpelens.sinks.upsert import upsert_latest
 from cpelens.sources import tables as T
@@ -658,13 +658,27 @@ def severity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions
 
 
-def product_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dictionary entries that feed triples missing from the dictionary most likely denote.
-
-    Matches survive vendor company suffixes, letter case, escapes and up to two
-    spelling edits in the product; each row says which of these separates the names.
-    """
+def learned_matcher(spark: SparkSession, data_dir: str):
+    """Candidate pairs of feed and dictionary products, and a matcher that descriptions have taught to judge them."""
     from cpelens.operators import fuzzy as Z
+    from cpelens.operators import models
 
+    items = _items(spark, data_dir)
     d, c = _catalogs(spark, data_dir)
-    return Z.match_products(c, d, M.COMPANY_SUFFIXES)
+    shared_dir(spark)
+    pairs = Z.match_products(c, d, M.COMPANY_SUFFIXES, tau=Z.MAX_DISTANCE).checkpoint()
+    described = P.described(I.latest_items(items, ["cve_id", "description"]), d.union(c))
+    same = models.told_apart(pairs, N.current_mentions(items, []), described)
+    return pairs, models.Matcher(pairs, same.checkpoint())
+
+
+def product_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dictionary entries that feed triples missing from the dictionary denote, by a trained matcher.
+
+    Candidates agree in the vendor but for company suffixes, letter case and escapes, and
+    in the product but for these and up to three spelling edits; ``reason`` says which
+    separates the names. ``confidence`` is the learned chance that both are one product;
+    pairs that more likely differ are left out.
+    """
+    pairs, matcher = learned_matcher(spark, data_dir)
+    return matcher.score(pairs).where("confidence >= 0.5")
