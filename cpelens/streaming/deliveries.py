@@ -6,6 +6,9 @@ its result in tables under ``root``. ``checkpoint`` keeps the stream's progress,
 a stopped job resumes where it stopped, and a batch repeated after a stop neither
 loses nor repeats rows. Each job returns its final table after the stream has been
 processed to its end.
+
+Keys seen so far grow with the stream, and every batch is joined with them. Such joins are
+merge joins: a broadcast would send all keys through the driver again for each batch.
 """
 
 from __future__ import annotations
@@ -83,7 +86,7 @@ class Sightings:
         """Adds ``(key, cve_id, ingested_at)``. The report is made from what is stored, so the rows are computed once."""
         self.seen.write(rows.select(*self.key, F.col("ingested_at").alias("first_seen"), F.col("cve_id").alias("first_cve_id")), batch_id)
         here, known = self.seen.of(batch_id), self.seen.before(batch_id).select(*self.key)
-        new = here.join(known, [here[k].eqNullSafe(known[k]) for k in self.key], "left_anti")
+        new = here.join(known.hint("merge"), [here[k].eqNullSafe(known[k]) for k in self.key], "left_anti")
         self.reports.write(new, batch_id)
 
 
@@ -113,12 +116,12 @@ def stream_unknown_product_alerts(stream: DataFrame, dict_products: DataFrame, r
     def handle(batch: DataFrame, batch_id: int) -> None:
         named = _mention_names(batch.select("cve_id", "ingested_at", "nodes_json"))
         each = F.explode(F.array_distinct(F.transform("_names", lambda n: token(plain_tokens(n), 4))))
-        unknown = named.select("cve_id", "ingested_at", each.alias("product")).join(known, "product", "left_anti")
+        unknown = named.select("cve_id", "ingested_at", each.alias("product")).join(known.hint("merge"), "product", "left_anti")
         counts.write(unknown.select("product", F.lit(1).cast("long").alias("rows")), batch_id)
         products.add(unknown, batch_id)
 
     run_to_end(stream, checkpoint, [products.seen, products.reports, counts], handle)
-    return products.seen.merged().join(counts.merged(), "product").select("product", "first_seen", "first_cve_id", "rows")
+    return products.seen.merged().join(counts.merged().hint("merge"), "product").select("product", "first_seen", "first_cve_id", "rows")
 
 
 def stream_vendor_cve_counts(stream: DataFrame, root: str, checkpoint: str) -> DataFrame:

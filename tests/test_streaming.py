@@ -8,6 +8,7 @@ import tempfile
 import fixtures
 from cpelens.schemas import CVE_ITEMS
 from cpelens.streaming import deliveries as D
+from test_plans import plan
 
 
 def deliveries(spark, folder, rows):
@@ -86,3 +87,26 @@ def test_new_products_once_at_first_sighting(spark):
     src = deliveries(spark, tempfile.mkdtemp(prefix="run-"), rows())
     got = {r["product"]: (r["first_seen"], r["first_cve_id"]) for r in D.stream_new_products(stream(spark, src), f"{run}/out", f"{run}/cp").collect()}
     assert got == {"widget": (dt.datetime(2023, 1, 2), "CVE-2020-0001"), "gadget": (dt.datetime(2023, 1, 3), "CVE-2020-0001")}
+
+
+def test_known_products_are_not_broadcast_for_each_batch(spark, monkeypatch):
+    """Also where Spark takes every table for small enough."""
+    plans, write = [], D.Batches.write
+
+    def written(table, rows, batch_id):
+        plans.append(plan(rows))
+        write(table, rows, batch_id)
+
+    monkeypatch.setattr(D.Batches, "write", written)
+    run = tempfile.mkdtemp(prefix="run-")
+    src = deliveries(spark, tempfile.mkdtemp(prefix="run-"), rows())
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1g")
+    try:
+        alerts = D.stream_unknown_product_alerts(stream(spark, src), spark.createDataFrame([("widget",)], "product string"), f"{run}/out", f"{run}/cp")
+        plans.append(plan(alerts))
+        assert [tuple(r) for r in alerts.collect()] == [("gadget", dt.datetime(2023, 1, 3), "CVE-2020-0001", 2)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sum("SortMergeJoin" in p for p in plans) >= 9
+    assert not any("Broadcast" in p for p in plans)
