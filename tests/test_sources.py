@@ -9,10 +9,12 @@ import tempfile
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from cpelens.sources.archives import ArchiveError
 from cpelens.sources.dictionary_xml import read_dictionary
 from cpelens.sources.feeds import read_feed, read_feeds
+from test_plans import plan
 
 # A made-up dictionary: namespaced items, a nested deprecation record, an item
 # with two attributes, escaped characters and a legacy-only entry.
@@ -71,6 +73,18 @@ def test_plain_gzip_and_zip_dictionaries(spark, folder):
         assert uris(read_dictionary(spark, [path])) == EXPECTED
 
 
+def test_names_of_a_dictionary_are_dealt_out_unsorted(spark, folder):
+    """Dealt round-robin, all names of a file would first be sorted in the memory of one task."""
+    path = os.path.join(folder, "many.xml")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("<l>" + "".join(f'<cpe23-item name="{k % 7}"/>' for k in range(4000)) + "</l>")
+    names = read_dictionary(spark, [path], partitions=8)
+    assert "RoundRobinPartitioning" not in plan(names)
+    assert uris(names) == sorted(str(k % 7) for k in range(4000))
+    sizes = [r["count"] for r in names.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 750
+
+
 def test_truncated_dictionary_fails_unless_prefix_is_kept(spark, folder):
     cut = DICTIONARY[: DICTIONARY.index("<cpe-item><cpe-23:cpe23-item name=\"cpe:2.3:a:acme:foo")]
     path = os.path.join(folder, "cut.xml")
