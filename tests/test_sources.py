@@ -132,6 +132,16 @@ def test_feeds_by_explicit_years(spark):
         read_feeds(spark, folder, range(2002, 2007))
 
 
+def test_items_of_a_feed_are_dealt_out_unsorted(spark):
+    """As the names of a dictionary are; a repeated item stays repeated."""
+    folder = tempfile.mkdtemp(prefix="run-")
+    feed_zip(folder, 2002, {"CVE_Items": [item(f"CVE-2002-{k % 7}") for k in range(4000)]})
+    items, _ = read_feed(spark, [os.path.join(folder, "nvdcve-1.1-2002.json.zip")], partitions=8)
+    assert "RoundRobinPartitioning" not in plan(items)
+    sizes = [r["count"] for r in items.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 750 and sum(sizes) == 4000
+
+
 def test_invalid_json_fails(spark):
     folder = tempfile.mkdtemp(prefix="run-")
     feed_zip(folder, 2002, '{"CVE_Items": [ {"cve": ')
